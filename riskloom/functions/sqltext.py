@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ def array_of(items: Iterable[str], element_type: str) -> Column:
     return F.expr(f"CAST(array({', '.join(items)}) AS array<{element_type}>)")
 
 
-def constant(value: list, data_type: str) -> Column:
+def constant(value: list | dict, data_type: str) -> Column:
     """A nested constant of any length. It is parsed once, when the query is optimized."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
@@ -47,3 +47,8 @@ def number_array(values: Iterable[float]) -> Column:
 def text_array(values: Iterable[str]) -> Column:
     """A constant array of strings."""
     return constant(list(values), "array<string>")
+
+
+def text_map(values: Mapping[str, str]) -> Column:
+    """A constant map from strings to strings."""
+    return constant(dict(values), "map<string, string>")

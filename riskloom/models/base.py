@@ -15,6 +15,13 @@ from riskloom.sources.schemas import APPLICANT, TARGET
 from riskloom.sources.store import Store
 
 
+class MissingClassError(ValueError):
+    """Some rows that need both outcomes have only one."""
+
+    def __init__(self, rows: str):
+        super().__init__(f"{rows} must hold both repaid and defaulted applications")
+
+
 @dataclass(frozen=True)
 class Examples:
     """Prepared training rows ``(sk_id_curr, target, inputs)``, and the names of the inputs."""

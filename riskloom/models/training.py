@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.config import RunConfig
-from riskloom.models.base import Examples, Model
+from riskloom.models.base import Examples, MissingClassError, Model
 from riskloom.models.families import FAMILIES, LINEAR, Params, family
 from riskloom.operators.preparation import Packed, Preparation, fit_preparations
 from riskloom.operators.ranking import SCORE, score_metrics
@@ -61,11 +61,15 @@ class Contender:
 
     model: str
     best_params: Params
-    cv_roc_auc: float
+    cv_roc_auc: float | None
     val_roc_auc: float
     val_average_precision: float
     refit_seconds: float
 
+    @property
+    def measures(self) -> tuple[float | None, float, float]:
+        return self.cv_roc_auc, self.val_roc_auc, self.val_average_precision
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -90,7 +94,7 @@ def fit_scorers(
     preparation = preparation if learner.needs_scaling else preparation.unscaled()
     examples = Examples.count(preparation.apply(training), preparation.names)
     if not examples.has_both_classes:
-        raise ValueError(f"Training {kind} needs both repaid and defaulted applications")
+        raise MissingClassError("The training rows")
     models = learner.fit(examples, [learner.settings(**params) for params in candidates], seed)
     weight = examples.n_repaid / examples.n_default
     return [Scorer(kind, p, preparation, m, weight) for p, m in zip(candidates, models, strict=True)]
@@ -107,7 +111,7 @@ def measure(scorer: Scorer, held_out: Packed) -> Row:
     """The exact ranking metrics of a scorer on the rows of one split."""
     metrics = score_metrics(scorer.score(held_out), ["split"]).first()
     if metrics is None or metrics.roc_auc is None:
-        raise ValueError("The held-out rows need both repaid and defaulted applications")
+        raise MissingClassError("The held-out rows")
     return metrics
 
 
@@ -139,7 +143,7 @@ def cross_validate(
     def trial(kind: str, candidate: int, params: Params) -> Trial:
         folds = [results.get((kind, candidate, fold)) for fold in preparations]
         if None in folds:
-            raise ValueError("Every tuning fold needs both repaid and defaulted applications")
+            raise MissingClassError("Every tuning fold")
         return Trial(params, [fold.roc_auc for fold in folds], sum(fold.n_rows for fold in folds))
 
     return {k: [trial(k, *numbered) for numbered in enumerate(config.candidates(k))] for k in kinds}

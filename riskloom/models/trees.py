@@ -15,8 +15,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.udf import UserDefinedFunction
 
 from riskloom.functions.scalars import logistic
 from riskloom.runtime import collect_bounded, small_frame
@@ -90,7 +91,7 @@ class TreeEnsemble:
         def tree_margin(inputs: pa.Array) -> pa.Array:
             return pa.array(self._margins(by_input(inputs, len(self.names))))
 
-        return rows.withColumn(name, logistic(tree_margin("inputs")))
+        return rows.withColumn(name, logistic(_on_inputs(tree_margin)))
 
     def attributions(self, rows: DataFrame) -> DataFrame:
         """Exact path-dependent Shapley values (Lundberg et al., 2020), in the units of the leaves.
@@ -106,7 +107,7 @@ class TreeEnsemble:
             parts = self._shapley_values(by_input(inputs, width))
             return pa.ListArray.from_arrays(np.arange(len(inputs) + 1) * width, parts.T.ravel())
 
-        parts = {"attributions": tree_shapley("inputs"), "base_value": F.lit(self.base_value)}
+        parts = {"attributions": _on_inputs(tree_shapley), "base_value": F.lit(self.base_value)}
         return rows.withColumns(parts)
 
     def gains(self) -> Sequence[float]:
@@ -164,6 +165,11 @@ def by_input(inputs: pa.Array, width: int) -> np.ndarray:
     return np.ascontiguousarray(values.reshape(len(inputs), width).T)
 
 
+def _on_inputs(function: UserDefinedFunction) -> Column:
+    """Calling it nondeterministic keeps Spark from running it again in each later filter."""
+    return function.asNondeterministic()("inputs")
+
+
 def _leaf_shapley(value: float, shares: list[float], passed: list[np.ndarray]) -> np.ndarray:
     """One leaf's part of the Shapley values: a row per feature on its path, a column per data row.
 

@@ -72,13 +72,17 @@ class AggregateCache:
         return self._store.table(f"agg_{name}")
 
 
+def widen(applications: DataFrame, per_applicant: Iterable[DataFrame]) -> DataFrame:
+    """One row per applicant with all columns of the per-applicant tables, null where absent."""
+    # Each side grows with the applicants, and is far larger in memory than its files suggest.
+    sides = (features.hint("merge") for features in per_applicant)
+    return left_join_all(applications, sides, APPLICANT)
+
+
 def write_feature_matrix(
     applications: DataFrame, per_applicant: Iterable[DataFrame], table: StoredTable
 ) -> DataFrame:
-    """Store the applications with all columns of the per-applicant tables, null where absent.
-
-    The matrix is only published if it has each application exactly once.
-    """
+    """Store the result of :func:`widen`, but only if it has each application exactly once."""
 
     def check_rows(matrix: DataFrame) -> None:
         expected = applications.count()
@@ -89,6 +93,4 @@ def write_feature_matrix(
                 f"{APPLICANT} must be filled and unique"
             )
 
-    # Each side grows with the applicants, and is far larger in memory than its files suggest.
-    sides = (features.hint("merge") for features in per_applicant)
-    return table.replace(left_join_all(applications, sides, APPLICANT), check=check_rows)
+    return table.replace(widen(applications, per_applicant), check=check_rows)

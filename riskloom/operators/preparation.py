@@ -24,6 +24,7 @@ from riskloom.functions.naming import distinct_names
 from riskloom.functions.sqltext import array_of, constant, identifier, text
 from riskloom.operators.cleaning import add_ratios, clean_form
 from riskloom.operators.quantiles import exact_quantiles
+from riskloom.operators.reshape import elements
 from riskloom.runtime import in_parallel
 from riskloom.sources.schemas import APPLICANT, NOT_ON_FORM
 
@@ -44,6 +45,9 @@ class Packed:
     numeric: tuple[str, ...]
     text: tuple[str, ...]
 
+    def number(self, feature: str) -> Column:
+        return F.col("numbers")[self.numeric.index(feature)]
+
     def where(self, condition: Column) -> Packed:
         return replace(self, rows=self.rows.where(condition))
 
@@ -110,6 +114,10 @@ class Preparation:
         """The columns behind the inputs of some kinds, or behind all inputs."""
         return list(dict.fromkeys(i.feature for i in self.inputs if i.kind in kinds or not kinds))
 
+    def numbered(self, *kinds: str) -> list[tuple[int, ModelInput]]:
+        """The inputs of some kinds, each with its position in the array."""
+        return [(at, item) for at, item in enumerate(self.inputs) if item.kind in kinds]
+
     def unscaled(self) -> Preparation:
         """The same preparation without standardisation, which trees have no use for."""
         return Preparation(tuple(replace(item, center=0.0, scale=1.0) for item in self.inputs))
@@ -118,10 +126,6 @@ class Preparation:
         """What a fit on only these columns would have given."""
         return Preparation(tuple(item for item in self.inputs if item.feature in features))
 
-    def of_inputs(self, names: Collection[str]) -> Preparation:
-        """Only the named inputs, in their order here."""
-        return Preparation(tuple(item for item in self.inputs if item.name in names))
-
     def apply(self, packed: Packed) -> DataFrame:
         """The carried columns and ``inputs``, an array of fixed width without nulls."""
         numbers, texts = F.col("numbers"), F.col("texts")
@@ -179,7 +183,7 @@ def fit_preparations(packed: Packed, subsets: Mapping[Name, Column]) -> dict[Nam
     rows = packed.rows.select(F.explode(memberships).alias("subset"), "numbers", "texts")
     rows = rows.where(F.col("subset").isNotNull())
     sizes = list(packed.rows.agg(*(F.count_if(inside) for inside in subsets.values())).first())
-    cells = rows.select("subset", F.posexplode("numbers").alias("at", "value"))
+    cells = rows.select("subset", elements("numbers", "at", "value"))
     summaries = (
         lambda: exact_quantiles(cells, ["subset", "at"], {"median": 0.5}),
         lambda: _moments(cells),
@@ -229,7 +233,7 @@ def _moments(cells: DataFrame) -> DataFrame:
 def _common_levels(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
     is_common = is_common_level(F.col("count"), constant(sizes, "array<bigint>")[F.col("subset")])
     return (
-        rows.select("subset", F.posexplode("texts").alias("at", "level"))
+        rows.select("subset", elements("texts", "at", "level"))
         .groupBy("subset", "at", "level")
         .count()
         .groupBy("subset", "at")

@@ -87,7 +87,7 @@ def approximate_quantiles(
         "n_missing": "count(*) - count({})",
         "quantiles": f"percentile_approx(double({{}}), array({wanted}), {SKETCH_ACCURACY})",
     }
-    return summarize_columns(frame, dict.fromkeys(columns, measures))
+    return summarize_columns(frame, columns, measures)
 
 
 def _band(value: Column) -> Column:

@@ -29,9 +29,10 @@ def is_probability(score: Column) -> Column:
     return score.between(0, 1)
 
 
-def usable_scores(scores: DataFrame) -> DataFrame:
-    """The rows that have both a probability and a known outcome."""
-    return scores.where(is_probability(F.col(SCORE)) & F.col(TARGET).isin(0, 1))
+def usable_scores(scores: DataFrame, cohort: str | None = None) -> DataFrame:
+    """The rows that have both a probability and a known outcome, of one cohort or of all."""
+    usable = scores.where(is_probability(F.col(SCORE)) & F.col(TARGET).isin(0, 1))
+    return usable if cohort is None else usable.where(F.col("cohort") == cohort)
 
 
 def class_counts() -> list[Column]:
@@ -40,9 +41,9 @@ def class_counts() -> list[Column]:
     return [F.count_if(defaulted).alias("defaults"), F.count_if(~defaulted).alias("repaid")]
 
 
-def squared_error(probability: Column) -> Column:
+def squared_error() -> Column:
     """A row's part of the Brier score."""
-    return F.pow(probability - F.col(TARGET), 2)
+    return F.pow(F.col(SCORE) - F.col(TARGET), 2)
 
 
 def score_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -2,55 +2,88 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.sqltext import array_of, identifier, text, text_array
 from riskloom.runtime import small_frame
 
 
+def elements(array: Column | str, position: str, value: str) -> Column:
+    """One row per element of an array; an empty array gives a single row of nulls.
+
+    A plain ``posexplode`` makes Spark infer a filter on the array's size. For an array of many
+    derived columns, reasoning about that filter takes the optimizer exponential time.
+    """
+    return F.posexplode_outer(array).alias(position, value)
+
+
+def column_cells(
+    frame: DataFrame, columns: Sequence[str], data_type: str, keep: Sequence[Column | str] = ()
+) -> DataFrame:
+    """One row ``(*keep, feature, value)`` per row and column, nulls included."""
+    values = array_of((f"CAST({identifier(name)} AS {data_type})" for name in columns), data_type)
+    cells = frame.select(*keep, F.posexplode(values).alias("feature", "value"))
+    return cells.withColumn("feature", text_array(columns)[F.col("feature")])
+
+
 def numeric_cells(
     frame: DataFrame, columns: Sequence[str], keep: Sequence[Column | str] = ()
 ) -> DataFrame:
-    """One row ``(*keep, feature, value)`` per row and column, nulls included."""
-    return _cells(frame, columns, keep, "value", "double")
+    """:func:`column_cells` with each ``value`` as a double."""
+    return column_cells(frame, columns, "double", keep)
 
 
 def text_cells(
     frame: DataFrame, columns: Sequence[str], keep: Sequence[Column | str] = ()
 ) -> DataFrame:
-    """One row ``(*keep, feature, level)`` per row and column, nulls included."""
-    return _cells(frame, columns, keep, "level", "string")
+    """:func:`column_cells` of categories, whose value is called ``level``."""
+    return column_cells(frame, columns, "string", keep).withColumnRenamed("value", "level")
 
 
-def summarize_columns(frame: DataFrame, measures: Mapping[str, Mapping[str, str]]) -> DataFrame:
-    """One row ``(feature, ...)`` per column, all from a single pass, even over an empty table.
+def summarize_columns(
+    frame: DataFrame, columns: Sequence[str], measures: Mapping[str, str]
+) -> DataFrame:
+    """One row ``(feature, *measures)`` per column, from a single pass, even over an empty table.
 
-    ``measures`` maps each column to the same names of SQL aggregates, in which ``{}`` stands for
-    the column.
+    A measure is a SQL aggregate in which ``{}`` stands for the column.
     """
     records = []
-    for column, aggregates in measures.items():
+    for column in columns:
         quoted = identifier(column)
-        fields = [f"{sql.replace('{}', quoted)} AS {name}" for name, sql in aggregates.items()]
+        fields = [f"{sql.replace('{}', quoted)} AS {name}" for name, sql in measures.items()]
         records.append(f"struct({text(column)} AS feature, {', '.join(fields)})")
     summary = frame.agg(F.expr(f"array({', '.join(records)})").alias("records"))
-    return summary.select(F.inline("records"))
+    return summary.select(F.inline_outer("records"))
 
 
 def for_every_feature(
     results: DataFrame, features: Sequence[str], zero: Sequence[str] = ()
 ) -> DataFrame:
-    """Add a row for each feature that ``results`` lacks: 0 in the ``zero`` columns, else null."""
+    """Add a row for each feature that ``results`` lacks: 0 in the ``zero`` columns, else null.
+
+    ``results`` has at most one row per feature.
+    """
     names = small_frame(results.sparkSession, ([name] for name in features), "feature string")
-    return names.join(results, "feature", "left").fillna(0, subset=list(zero))
+    return names.join(F.broadcast(results), "feature", "left").fillna(0, subset=list(zero))
 
 
-def _cells(
-    frame: DataFrame, columns: Sequence[str], keep: Sequence[Column | str], name: str, kind: str
-) -> DataFrame:
-    values = array_of((f"CAST({identifier(column)} AS {kind})" for column in columns), kind)
-    cells = frame.select(*keep, F.posexplode(values).alias("feature", name))
-    return cells.withColumn("feature", text_array(columns)[F.col("feature")])
+def feature_rank(strength: Column | str) -> Column:
+    """Places from 1, strongest first and ties by name, in a table with one row per ``feature``.
+
+    Such a table is only as long as its source is wide, so one task can sort it.
+    """
+    return F.row_number().over(Window.orderBy(F.desc(strength), "feature"))
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, which have the same columns."""
+    return reduce(DataFrame.unionByName, frames)
+
+
+def stack_named(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """:func:`stack` with each frame's name in a first column ``label``."""
+    return stack(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())

@@ -16,7 +16,7 @@ from riskloom.functions.columns import numeric_columns
 from riskloom.functions.naming import distinct_names, slug
 from riskloom.functions.sqltext import array_of, identifier, text, text_array
 from riskloom.operators.joins import attach
-from riskloom.operators.reshape import text_cells
+from riskloom.operators.reshape import elements, text_cells
 from riskloom.runtime import collect_bounded
 from riskloom.sources.schemas import ID_COLUMNS
 
@@ -92,7 +92,7 @@ def top_levels(rows: DataFrame, key: str, columns: Sequence[str], n_levels: int)
     sized = attach(rows, [rows.groupBy(key).agg(sizes.alias("sizes"))], key)
     position = F.col("position")
     totals = (
-        sized.select("sizes", F.posexplode("levels").alias("position", "level"))
+        sized.select("sizes", elements("levels", "position", "level"))
         .where(F.col("level").isNotNull())
         .groupBy("position", "level")
         .agg(F.sum(1 / F.col("sizes")[position]).alias("share_sum"), F.count("*").alias("n_rows"))

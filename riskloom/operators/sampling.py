@@ -19,7 +19,7 @@ from riskloom.operators.running import running_totals_by_slab, slab_count
 from riskloom.runtime import collect_bounded
 from riskloom.sources.schemas import APPLICANT, TARGET
 
-TRAIN, VALIDATION, TEST = "train", "validation", "test"
+SPLITS = TRAIN, VALIDATION, TEST = "train", "validation", "test"
 DEFAULT_SEED = 42
 MAX_CLASSES = 100
 
@@ -90,7 +90,24 @@ def check_splits(assignment: DataFrame, labelled: DataFrame) -> None:
         raise ValueError(f"{n_wrong:,} applicants are not in exactly one split")
 
 
-def assign_folds(labelled: DataFrame, folds: Mapping[str, int], seed: int = DEFAULT_SEED) -> DataFrame:
+def split_census(assignment: DataFrame) -> tuple[dict[str, int], int]:
+    """The size of each split, and a digest that changes if any id, target or split does.
+
+    A repeated id fails, since it could carry a training row into the test split.
+    """
+    n_applicants, digest, *sizes = assignment.agg(
+        F.count_distinct(APPLICANT),
+        F.bit_xor(F.xxhash64(APPLICANT, TARGET, "split")),
+        *(F.count_if(in_split(name)) for name in SPLITS),
+    ).first()
+    if n_applicants != sum(sizes):
+        raise ValueError(f"{APPLICANT} must be filled and unique in the labelled applications")
+    return dict(zip(SPLITS, sizes, strict=True)), digest or 0
+
+
+def assign_folds(
+    labelled: DataFrame, folds: Mapping[str, int], seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Each applicant's id and target, and for each entry of ``folds`` a column of fold numbers.
 
     Rows are dealt out in turn, one class after the other, so the folds' sizes differ by at most
@@ -117,7 +134,9 @@ def draw_samples(
     return shuffled.select(sample_size, APPLICANT, TARGET)
 
 
-def _shuffle(labelled: DataFrame, order: Column, stratify: bool) -> tuple[DataFrame, dict[int, int]]:
+def _shuffle(
+    labelled: DataFrame, order: Column, stratify: bool
+) -> tuple[DataFrame, dict[int, int]]:
     """Each row's ``place`` from 1 in its ``stratum``, and the size of each stratum."""
     if TARGET not in labelled.columns:
         raise ValueError(f"The applications have no '{TARGET}' column")

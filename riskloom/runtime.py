@@ -6,7 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 from uuid import uuid4
 
 import pyarrow as pa
@@ -96,3 +96,8 @@ def in_parallel(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in running]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """:func:`in_parallel` for steps that differ: the result of each."""
+    return in_parallel(spark, lambda step: step(), steps)

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.functions.columns import nan_as_null
+from riskloom.runtime import checkpoint, in_parallel
 from riskloom.sources.csv_files import read_csv
 from riskloom.sources.files import Location
-from riskloom.sources.schemas import NOT_ON_FORM, SCHEMAS
+from riskloom.sources.schemas import APPLICANT, NOT_ON_FORM, SCHEMAS, SUBMISSION, TARGET
 from riskloom.sources.store import StoredTable
 
 _ENDINGS = (".parquet", "", ".csv", ".csv.gz")
@@ -41,8 +43,17 @@ def read_table(
 
 
 def read_applications(spark: SparkSession, path: str) -> DataFrame:
-    """Read applications to be scored. They need the form's columns; ids and target are optional."""
-    return read_table(spark, path, SCHEMAS["new_applications"], optional=NOT_ON_FORM)
+    """Read applications to be scored, which need only the form's columns.
+
+    A target is left out. Without applicant ids, everyone counts as having no history. Without
+    submission ids, the rows get numbers that rise in the order of each file.
+    """
+    rows = read_table(spark, path, SCHEMAS["new_applications"], optional=NOT_ON_FORM).drop(TARGET)
+    if APPLICANT not in rows.columns:
+        rows = rows.withColumn(APPLICANT, F.lit(None).cast("long"))
+    if SUBMISSION not in rows.columns:
+        rows = checkpoint(rows.withColumn(SUBMISSION, F.monotonically_increasing_id()))
+    return rows
 
 
 class Tables:
@@ -62,6 +73,14 @@ class Tables:
             self._opened[name] = read_table(self.spark, path, SCHEMAS.get(name))
         return self._opened[name]
 
+    def many(self, *names: str) -> dict[str, DataFrame]:
+        """Several tables by name, whose files are listed side by side."""
+        return dict(zip(names, in_parallel(self.spark, self.__getitem__, names), strict=True))
+
+    def or_empty(self, name: str) -> DataFrame:
+        """A table that the folder need not have: no rows if it is absent."""
+        return self[name] if name in self else self.spark.createDataFrame([], SCHEMAS[name])
+
     def locate(self, name: str) -> Location:
         """The file or folder of a table, whatever the case of its name."""
         location = self._find(name)

@@ -58,9 +58,10 @@ def read_csv(
     return nan_as_null(raw.select(*(_typed(fields[name], name, types[name]) for name in types)))
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files that :func:`read_csv` reads back; null is an empty field."""
+def write_csv(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new folder of CSV files, null as an empty field, and return the rows as written."""
     rows.write.csv(path, **_DIALECT)
+    return rows.sparkSession.read.csv(path, rows.schema, multiLine=True, **_DIALECT)
 
 
 def _infer_types(raw: DataFrame, fields: dict[str, Column]) -> dict[str, DataType]:

@@ -36,6 +36,8 @@ def _schema(*runs: tuple[DataType, str]) -> StructType:
     return StructType([StructField(name, kind) for kind, names in runs for name in names.split()])
 
 
+# The ratings that are bought from agencies; higher is safer.
+RATINGS = ("ext_source_1", "ext_source_2", "ext_source_3")
 HOUSING_MEASURES = (
     "apartments",
     "years_build",
