@@ -32,6 +32,8 @@ from riskloom.sources.schemas import TARGET
 
 # A block holds at most this many binned inputs, of one byte each.
 BLOCK_CELLS = 2**26
+# Where cores would be idle, blocks are made up to this many times smaller.
+MAX_BLOCK_SPLIT = 8
 MAX_BINS = 64
 # Where to cut each input is read from about this many rows. The trees learn from all rows.
 BINNING_ROWS = 10_000
@@ -66,10 +68,10 @@ def fit_boosted(
     shared_folder(spark)
     binning = _find_binning(examples, seed)
     n_blocks = math.ceil(examples.n_rows / _rows_per_block(binning))
-    n_partitions = 1
     if n_blocks > 1:
-        n_partitions = max(n_blocks, min(spark.sparkContext.defaultParallelism, examples.tasks_of(BLOCK_CELLS // 8)))
-    blocks = _binned_blocks(examples, binning, n_partitions, seed).persist(StorageLevel.MEMORY_AND_DISK)
+        n_useful = min(spark.sparkContext.defaultParallelism, n_blocks * MAX_BLOCK_SPLIT)
+        n_blocks = max(n_blocks, n_useful)
+    blocks = _binned_blocks(examples, binning, n_blocks, seed).persist(StorageLevel.MEMORY_AND_DISK)
 
     def fit(settings: BoostSettings) -> TreeEnsemble:
         if n_blocks == 1:
@@ -128,18 +130,28 @@ class _SpreadBlocks:
 
 
 def _find_binning(examples: Examples, seed: int) -> Binning:
-    """Cuts from a sample of fixed size that the seed alone decides."""
+    """Cuts from a sample of fixed size that the seed alone decides, regrouped by input."""
     width = len(examples.names)
 
-    def cuts_of_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = np.hstack([by_input(batch["inputs"], width) for batch in batches])
-        cuts, fullest = zip(*(choose_cuts(row, MAX_BINS) for row in values), strict=True)
-        yield pa.record_batch({"cuts": pa.array(cuts, pa.list_(pa.float64())), "fullest": fullest})
+    def transposed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = [row.tobytes() for row in by_input(batch["inputs"], width)]
+            yield pa.record_batch({"at": range(width), "values": values})
+
+    @F.arrow_udf("struct<cuts array<double>, fullest bigint>")
+    def cuts_of(parts: pa.Array) -> pa.Array:
+        found = [choose_cuts(np.frombuffer(b"".join(p)), MAX_BINS) for p in parts.to_pylist()]
+        return pa.array(found, pa.struct({"cuts": pa.list_(pa.float64()), "fullest": pa.int64()}))
 
     is_drawn = F.pmod(lot(seed, "binning"), F.lit(examples.n_rows)) < BINNING_ROWS
-    sample = examples.rows.where(is_drawn).select("inputs").repartition(1)
-    found = sample.mapInArrow(cuts_of_sample, "cuts array<double>, fullest bigint").collect()
-    return Binning.of(*zip(*found, strict=True))
+    per_input = (
+        examples.rows.where(is_drawn)
+        .select("inputs")
+        .mapInArrow(transposed, "at bigint, values binary")
+        .groupBy("at")
+        .agg(cuts_of(F.collect_list("values")).alias("found"))
+    )
+    return Binning.of(*zip(*(row.found for row in sorted(per_input.collect())), strict=True))
 
 
 def _rows_per_block(binning: Binning) -> int:

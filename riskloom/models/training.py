@@ -20,7 +20,7 @@ from riskloom.models.families import FAMILIES, LINEAR, Params, family
 from riskloom.operators.preparation import Packed, Preparation, fit_preparations
 from riskloom.operators.ranking import SCORE, score_metrics
 from riskloom.operators.sampling import TEST, TRAIN, VALIDATION, assign_folds, draw_samples, in_split
-from riskloom.runtime import checkpoint, in_parallel
+from riskloom.runtime import checkpoint, in_parallel, side_by_side
 from riskloom.sources.schemas import APPLICANT, TARGET
 
 # A lead in validation ROC-AUC under this is too small to rule out the more transparent linear model.
@@ -155,20 +155,30 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
 
 
 def select_model(labelled: Packed, config: RunConfig) -> Selection:
-    """Tune each kind on the training split, compare them on validation and refit the winner."""
+    """Tune each kind on the training split, compare them on validation and refit the winner.
+
+    A kind with a single candidate has nothing to tune, and so gets no cross-validated ROC-AUC.
+    """
     spark = labelled.rows.sparkSession
     kinds = [kind for kind in FAMILIES if kind in config.compare]
     subsets = {"comparison": in_split(TRAIN), "final": ~in_split(TEST)}
     training = labelled.where(subsets["comparison"])
-    steps = (lambda: cross_validate(training, kinds, config), lambda: fit_preparations(labelled, subsets))
-    trials, preparations = in_parallel(spark, lambda step: step(), steps)
+    tunable = [kind for kind in kinds if len(config.candidates(kind)) > 1]
+    trials, preparations = side_by_side(
+        spark,
+        lambda: cross_validate(training, tunable, config) if tunable else {},
+        lambda: fit_preparations(labelled, subsets),
+    )
 
     def contend(kind: str) -> Contender:
-        best, started = best_trial(trials[kind]), time.monotonic()
-        scorer = fit_scorer(kind, best.params, preparations["comparison"], training, config.seed)
+        params, cv_auc, started = config.candidates(kind)[0], None, time.monotonic()
+        if kind in trials:
+            best = best_trial(trials[kind])
+            params, cv_auc = best.params, best.mean_auc
+        scorer = fit_scorer(kind, params, preparations["comparison"], training, config.seed)
         seconds = time.monotonic() - started
         found = measure(scorer, labelled.where(in_split(VALIDATION)))
-        return Contender(kind, best.params, best.mean_auc, found.roc_auc, found.average_precision, seconds)
+        return Contender(kind, params, cv_auc, found.roc_auc, found.average_precision, seconds)
 
     contenders = in_parallel(spark, contend, kinds)
     winner = max(contenders, key=lambda contender: contender.val_roc_auc)

@@ -12,6 +12,7 @@ from riskloom.operators.decisions import confusion_counts
 from riskloom.operators.preparation import MISSING_LEVEL, is_common_level
 from riskloom.operators.ranking import SCORE, score_metrics
 from riskloom.operators.reshape import stack_named, text_cells
+from riskloom.runtime import checkpoint
 from riskloom.sources.schemas import TARGET
 
 # The form's categories by which customers are grouped in reports.
@@ -60,7 +61,7 @@ def decision_parity(
 
     ``approval_ratio`` compares a group's approval rate with that of the attribute's largest group.
     """
-    groups = (
+    groups = checkpoint(
         text_cells(scored, columns, [TARGET, SCORE])
         .fillna({"level": MISSING_LEVEL})
         .groupBy("feature", "level")
@@ -88,7 +89,7 @@ def uncommon_levels(training: DataFrame, new: DataFrame, columns: Sequence[str])
     ``pooled`` says whether the column's encoding has a slot for such levels.
     """
     sides = {"train": text_cells(training, columns), "new": text_cells(new, columns)}
-    uncommon = (
+    uncommon = checkpoint(
         stack_named(sides, "side")
         .fillna({"level": MISSING_LEVEL})
         .groupBy("feature", "level")

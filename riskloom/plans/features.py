@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from riskloom.operators.cleaning import FORM_RATIOS, NOT_EMPLOYED_FLAG, add_ratios, clean_form
 from riskloom.operators.history import DEFAULT_HISTORY, credits_with_months, rank_request_levels
 from riskloom.operators.matrix import AggregateCache, write_feature_matrix
-from riskloom.operators.repayment import add_payment_behaviour, recent_repayment
+from riskloom.operators.repayment import RepaymentLedger, add_payment_behaviour, recent_repayment
 from riskloom.operators.rollup import feature_rows
-from riskloom.sources.catalog import Tables
-from riskloom.sources.schemas import APPLICANT, CREDIT, LOAN, TARGET
+from riskloom.sources.catalog import Tables, read_table
+from riskloom.sources.files import Location
+from riskloom.sources.schemas import APPLICANT, CREDIT, LOAN, SCHEMAS, TARGET
 from riskloom.sources.store import Store
 
 # A credit's state in a month: on time, one to five months behind, closed, or not reported.
@@ -132,6 +133,21 @@ def recent_installment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def merge_payment_delivery(
+    spark: SparkSession, data_dir: str, out_dir: str, input_path: str | None = None
+) -> DataFrame:
+    """Fold a delivery of payments into ``repayment_totals``, and return everyone's features.
+
+    A delivery is known by its path, by default that of ``installments_payments``, and counts once
+    however often it is offered.
+    """
+    name = "installments_payments"
+    source = Location(spark, input_path) if input_path else Tables(spark, data_dir).locate(name)
+    ledger = RepaymentLedger(Store(spark, out_dir).table("repayment_totals"))
+    ledger.merge(read_table(spark, source.path, SCHEMAS[name]), source.uri)
+    return ledger.features(source.uri)
+
+
 def build_feature_matrix(
     spark: SparkSession,
     data_dir: str,

@@ -32,7 +32,7 @@ def data_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_quality_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store :func:`column_audit` and :func:`application_rule_checks`, and return the audit."""
+    """Store the column audit and the rule checks of the applications, and return the audit."""
     store = Store(spark, out_dir)
     audit, _ = side_by_side(
         spark,

@@ -44,7 +44,10 @@ def score_with_trained_model(
     output_path: str | None = None,
     config: RunConfig = RunConfig(),
 ) -> DataFrame:
-    """Like :func:`score_with_saved_model`, but with the model that a run saved in ``out_dir``."""
+    """Decide with the model and the threshold that a run saved in ``out_dir``.
+
+    Input and output are as for the inherited model.
+    """
     run = ModelRun(spark, data_dir, out_dir, config)
     decided = run.score(run.bundles.load(), _applications(run.tables, input_path))
     return _deliver(decided, output_path)

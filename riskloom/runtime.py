@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS = 200_000
 MAX_CONCURRENT_JOBS = 16
 
 Item = TypeVar("Item")
@@ -69,9 +69,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow join side once, and mark it for broadcast only if its row count allows."""
-    computed = checkpoint(frame)
-    return F.broadcast(computed) if computed.count() <= max_rows else computed
+    """A narrow join side, computed now: broadcast if it has at most ``max_rows``, else stored."""
+    head = frame.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows:
+        return checkpoint(frame)
+    return F.broadcast(frame.sparkSession.createDataFrame(head))
 
 
 def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[Row]:

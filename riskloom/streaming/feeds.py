@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from riskloom.functions.columns import nan_as_null
-from riskloom.runtime import cached
+from riskloom.runtime import checkpoint
 from riskloom.sources.catalog import Tables
 from riskloom.sources.schemas import SCHEMAS
 from riskloom.sources.store import Batch, Store
@@ -53,9 +53,7 @@ def consume(
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        with cached(rows):
-            rows.count()
-            handle(rows, Batch(name, number))
+        handle(checkpoint(rows), Batch(name, number))
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
