@@ -35,4 +35,5 @@ def text_columns(frame: DataFrame, exclude: Collection[str] = ()) -> list[str]:
 def nan_as_null(frame: DataFrame) -> DataFrame:
     """Make null the only way to be missing: Spark sorts and sums NaN as if it were a value."""
     floating = columns_of_type(frame, (DoubleType, FloatType))
-    return frame.withColumns({name: F.expr(f"nanvl({identifier(name)}, NULL)") for name in floating})
+    nulled = {name: F.expr(f"nanvl({identifier(name)}, NULL)") for name in floating}
+    return frame.withColumns(nulled)

@@ -44,6 +44,11 @@ class Examples:
     def has_both_classes(self) -> bool:
         return self.n_default > 0 and self.n_repaid > 0
 
+    @property
+    def default_weight(self) -> float:
+        """The weight at which the defaults together count as much as the repaid loans."""
+        return self.n_repaid / self.n_default
+
     def tasks_of(self, n_cells: int) -> int:
         """How many tasks it takes for each to get at most ``n_cells`` input values."""
         return max(1, math.ceil(self.n_rows * len(self.names) / n_cells))

@@ -5,7 +5,7 @@ aggregation: every block sums its gradients per bin, Spark adds the sums up, and
 read from the result, whose size doesn't depend on the number of rows.
 
 Spark ML's ``GBTClassifier`` is another model: it takes first-order steps, doesn't penalise leaf
-values and can't sample inputs per tree.
+values and can't sample inputs per tree. :mod:`riskloom.models.stages` prepares the rows for it.
 """
 
 from __future__ import annotations
@@ -23,7 +23,15 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.scalars import flag
 from riskloom.models.base import Examples
-from riskloom.models.histograms import ROOT, Binning, Block, Fork, Tree, choose_cuts
+from riskloom.models.histograms import (
+    MAX_SLOPE_UNITS,
+    ROOT,
+    Binning,
+    Block,
+    Fork,
+    Tree,
+    choose_cuts,
+)
 from riskloom.models.trees import Check, Leaf, TreeEnsemble, by_input
 from riskloom.operators.sampling import lot
 from riskloom.runtime import in_parallel, shared_folder
@@ -39,6 +47,8 @@ MAX_BINS = 64
 BINNING_ROWS = 10_000
 TREES_PER_MARGIN_UPDATE = 10
 UPDATES_PER_CHECKPOINT = 10
+# How many tasks' sums are added up in one place.
+MERGE_FAN_IN = 32
 MIN_GAIN = 1e-6
 
 
@@ -54,6 +64,10 @@ class BoostSettings:
     leaf_penalty: float = 1.0
     min_leaf_curvature: float = 1.0
 
+    def __post_init__(self) -> None:
+        if min(vars(self).values()) <= 0 or max(self.row_share, self.input_share) > 1:
+            raise ValueError(f"Settings must be positive, and shares at most 1: {self}")
+
 
 def fit_boosted(
     examples: Examples, candidates: Sequence[BoostSettings], seed: int
@@ -61,28 +75,25 @@ def fit_boosted(
     """One ensemble per candidate, all from the same blocks. Defaults weigh repaid ÷ defaults.
 
     Rows that fill no more than one block, as a tuning sample does, have no sums to exchange. Each
-    candidate is then grown where the block lies, which gives the same trees without a job per level.
+    candidate is then a task on that block, which gives the same trees without a job per level.
     """
     spark = examples.rows.sparkSession
     ship_package(spark)
     shared_folder(spark)
     binning = _find_binning(examples, seed)
-    n_blocks = math.ceil(examples.n_rows / _rows_per_block(binning))
-    if n_blocks > 1:
-        n_useful = min(spark.sparkContext.defaultParallelism, n_blocks * MAX_BLOCK_SPLIT)
-        n_blocks = max(n_blocks, n_useful)
-    blocks = _binned_blocks(examples, binning, n_blocks, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    unit = max(examples.default_weight, 1.0) / MAX_SLOPE_UNITS
+    blocks = _binned_blocks(examples, binning, unit, seed).persist(StorageLevel.MEMORY_AND_DISK)
 
     def fit(settings: BoostSettings) -> TreeEnsemble:
-        if n_blocks == 1:
-            (trees,) = blocks.map(lambda block: _boost(block, binning, settings, seed)).collect()
+        grower = _Grower(binning, settings, unit, seed)
+        if blocks.getNumPartitions() == 1:
+            (trees,) = blocks.map(grower.boost).collect()
         else:
             with _SpreadBlocks(blocks) as spread:
-                trees = _boost(spread, binning, settings, seed)
+                trees = grower.boost(spread)
         return _as_ensemble(trees, binning, examples.names)
 
     try:
-        blocks.count()
         return in_parallel(spark, fit, candidates)
     finally:
         blocks.unpersist()
@@ -107,9 +118,9 @@ class _SpreadBlocks:
         self._move_to(self._initial)
 
     def histograms(self, tree: Tree, nodes: Sequence[int]) -> np.ndarray:
-        pending = self._pending
-        sums = self._blocks.map(lambda block: block.with_trees(pending).histograms(tree, nodes))
-        return sums.treeReduce(add, depth=max(1, math.ceil(math.log(sums.getNumPartitions(), 32))))
+        pending, n_tasks = self._pending, self._blocks.getNumPartitions()
+        sums = self._blocks.map(lambda b: np.array(b.with_trees(pending).histograms(tree, nodes)))
+        return sums.treeReduce(add, depth=math.ceil(math.log(n_tasks, MERGE_FAN_IN)))
 
     def with_trees(self, trees: Iterable[Tree]) -> _SpreadBlocks:
         self._pending = pending = [*self._pending, *trees]
@@ -129,6 +140,72 @@ class _SpreadBlocks:
         self._blocks, self._pending = blocks, []
 
 
+@dataclass(frozen=True)
+class _Grower:
+    """Chooses forks and leaf values from summed gradients, which count in steps of ``unit``."""
+
+    binning: Binning
+    settings: BoostSettings
+    unit: float
+    seed: int
+
+    def boost(self, rows: Block | _SpreadBlocks) -> list[Tree]:
+        """Margins start at 0, which is the best constant once the classes weigh the same."""
+        random, n_inputs = np.random.default_rng(self.seed), len(self.binning.cuts)
+        n_offered, trees = max(1, int(self.settings.input_share * n_inputs)), []
+        for _ in range(self.settings.n_trees):
+            is_offered = random.permutation(n_inputs) < n_offered
+            tree = Tree(int(random.integers(2**63)), self.settings.row_share)
+            self._grow(tree, rows, np.flatnonzero(is_offered[self.binning.input_of_slot]))
+            rows = rows.with_trees([tree])
+            trees.append(tree)
+        return trees
+
+    def _grow(self, tree: Tree, rows: Block | _SpreadBlocks, offered: np.ndarray) -> None:
+        """Grow level by level. Only the lighter child is summed; its sibling has the rest."""
+        level, totals, lighter = {}, {}, [ROOT]
+        for _ in range(self.settings.max_depth):
+            parents, level = level, {}
+            for node, histogram in zip(lighter, rows.histograms(tree, lighter), strict=True):
+                level[node] = self.binning.running_sums(histogram).take(offered, axis=1)
+                if node != ROOT:
+                    level[node ^ 1] = parents.pop(node // 2) - level[node]
+            lighter = []
+            for node, units in level.items():
+                lefts = units * self.unit
+                totals[node] = total = lefts[:, -1].copy()
+                best, gain = self._best_cut(lefts, total)
+                if gain > MIN_GAIN:
+                    left = lefts[:, best].copy()
+                    totals[2 * node], totals[2 * node + 1] = left, total - left
+                    tree.forks[node] = self._fork(offered[best], gain, left[1] / total[1])
+                    lighter.append(2 * node + (tree.forks[node].left_share > 0.5))
+            if not lighter:
+                break
+        for node, (slope, curvature) in totals.items():
+            if node not in tree.forks:
+                step = -slope / (curvature + self.settings.leaf_penalty)
+                tree.leaf_values[node] = float(self.settings.learning_rate * step)
+
+    def _best_cut(self, lefts: np.ndarray, total: np.ndarray) -> tuple[int, float]:
+        """Which of the sums to send left so that the loss falls most, and that gain."""
+        penalty, least = self.settings.leaf_penalty, self.settings.min_leaf_curvature
+        if total[1] < 2 * least:
+            return 0, 0.0
+
+        def worth(slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+            return slope * slope / (curvature + penalty)
+
+        rights = total[:, None] - lefts
+        after = (worth(*lefts) + worth(*rights)) * (np.minimum(lefts[1], rights[1]) >= least)
+        best = int(after.argmax())
+        return best, float(after[best] - worth(*total))
+
+    def _fork(self, slot: int, gain: float, left_share: float) -> Fork:
+        chosen = int(self.binning.input_of_slot[slot])
+        return Fork(chosen, int(slot - self.binning.first_slots[chosen]), gain, float(left_share))
+
+
 def _find_binning(examples: Examples, seed: int) -> Binning:
     """Cuts from a sample of fixed size that the seed alone decides, regrouped by input."""
     width = len(examples.names)
@@ -154,17 +231,18 @@ def _find_binning(examples: Examples, seed: int) -> Binning:
     return Binning.of(*zip(*(row.found for row in sorted(per_input.collect())), strict=True))
 
 
-def _rows_per_block(binning: Binning) -> int:
-    return max(1, BLOCK_CELLS // len(binning.cuts))
-
-
-def _binned_blocks(examples: Examples, binning: Binning, n_partitions: int, seed: int) -> RDD[Block]:
+def _binned_blocks(examples: Examples, binning: Binning, unit: float, seed: int) -> RDD[Block]:
     """The rows are binned before they are shuffled, which shrinks them to an eighth."""
-    width, rows_per_block = len(examples.names), _rows_per_block(binning)
+    width = len(examples.names)
+    rows_per_block = max(1, BLOCK_CELLS // width)
+    n_blocks = math.ceil(examples.n_rows / rows_per_block)
+    if n_blocks > 1:
+        n_cores = examples.rows.sparkSession.sparkContext.defaultParallelism
+        n_blocks = max(n_blocks, min(n_cores, n_blocks * MAX_BLOCK_SPLIT))
 
     @F.arrow_udf("binary")
     def bin_codes(inputs: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for row in binning.bins(by_input(inputs, width)).T], pa.binary())
+        return pa.array(map(bytes, binning.bins(by_input(inputs, width)).T.copy()), pa.binary())
 
     def as_blocks(rows: Iterator[tuple]) -> Iterator[Block]:
         while some := list(islice(rows, rows_per_block)):
@@ -174,82 +252,10 @@ def _binned_blocks(examples: Examples, binning: Binning, n_partitions: int, seed
     binned = examples.rows.select(
         lot(seed, "boosting").alias("lot"),
         flag(defaulted).alias("label"),
-        F.when(defaulted, examples.n_repaid / examples.n_default).otherwise(1.0).alias("weight"),
+        (F.when(defaulted, examples.default_weight).otherwise(1.0) / unit).alias("weight"),
         bin_codes("inputs").alias("bins"),
     )
-    return binned.repartition(n_partitions, "lot").rdd.mapPartitions(as_blocks)
-
-
-def _boost(
-    rows: Block | _SpreadBlocks, binning: Binning, settings: BoostSettings, seed: int
-) -> list[Tree]:
-    """Margins start at 0, which is the best constant once the classes weigh the same."""
-    random = np.random.default_rng(seed)
-    n_inputs = len(binning.cuts)
-    input_of_slot = np.arange(n_inputs).repeat([len(cuts) + 1 for cuts in binning.cuts])
-    trees = []
-    for _ in range(settings.n_trees):
-        is_offered = random.permutation(n_inputs) < max(1, int(settings.input_share * n_inputs))
-        tree = Tree(int(random.integers(2**63)), settings.row_share)
-        _grow(tree, rows, binning, np.flatnonzero(is_offered[input_of_slot]), settings)
-        rows = rows.with_trees([tree])
-        trees.append(tree)
-    return trees
-
-
-def _grow(
-    tree: Tree,
-    rows: Block | _SpreadBlocks,
-    binning: Binning,
-    offered: np.ndarray,
-    settings: BoostSettings,
-) -> None:
-    """Grow level by level. Only the lighter child is summed; its sibling is the parent's rest."""
-    (root,) = rows.histograms(tree, [ROOT])
-    tree.sums[ROOT] = complex(root[-1])
-    level = {ROOT: root}
-    for depth in range(1, settings.max_depth + 1):
-        lighter = []
-        for node, histogram in level.items():
-            if found := _best_fork(histogram, binning, offered, settings):
-                tree.forks[node], left = found
-                tree.sums[2 * node], tree.sums[2 * node + 1] = left, tree.sums[node] - left
-                lighter.append(min(2 * node, 2 * node + 1, key=lambda child: tree.sums[child].imag))
-        if not lighter or depth == settings.max_depth:
-            break
-        summed = dict(zip(lighter, rows.histograms(tree, lighter), strict=True))
-        level = summed | {node ^ 1: level[node // 2] - summed[node] for node in lighter}
-    for node, total in tree.sums.items():
-        if node not in tree.forks:
-            step = -total.real / (total.imag + settings.leaf_penalty)
-            tree.leaf_values[node] = settings.learning_rate * step
-
-
-def _best_fork(
-    histogram: np.ndarray, binning: Binning, offered: np.ndarray, settings: BoostSettings
-) -> tuple[Fork, complex] | None:
-    """The cut after an ``offered`` slot that lowers the loss most, and the sums left of it."""
-    sums, total = histogram[:-1].copy(), histogram[-1]
-    if total.imag < 2 * settings.min_leaf_curvature:
-        return None
-    first = binning.first_slots
-    sums[first + binning.fullest_bins] = total - np.add.reduceat(sums, first)
-    # Each input's bins add up to the total, so this restarts the running sum at every input.
-    sums[first[1:]] -= total
-    left = sums.cumsum(out=sums).take(offered)
-    right = total - left
-
-    def worth(side: np.ndarray) -> np.ndarray:
-        return side.real**2 / (side.imag + settings.leaf_penalty)
-
-    is_allowed = np.minimum(left.imag, right.imag) >= settings.min_leaf_curvature
-    worth_after = (worth(left) + worth(right)) * is_allowed
-    best = worth_after.argmax()
-    gain = float(worth_after[best] - worth(total))
-    if gain <= MIN_GAIN:
-        return None
-    chosen = int(first.searchsorted(offered[best], "right")) - 1
-    return Fork(chosen, int(offered[best] - first[chosen]), gain), complex(left[best])
+    return binned.repartition(n_blocks, "lot").rdd.mapPartitions(as_blocks)
 
 
 def _as_ensemble(trees: Sequence[Tree], binning: Binning, names: Sequence[str]) -> TreeEnsemble:
@@ -258,9 +264,8 @@ def _as_ensemble(trees: Sequence[Tree], binning: Binning, names: Sequence[str])
         paths: dict[int, tuple[Check, ...]] = {ROOT: ()}
         for node, fork in tree.forks.items():
             gains[fork.input] += fork.gain
-            cut = float(binning.cuts[fork.input][fork.last_left_bin])
-            for child, below in ((2 * node, True), (2 * node + 1, False)):
-                share = tree.sums[child].imag / tree.sums[node].imag
-                paths[child] = (*paths[node], Check(names[fork.input], cut, below, not below, share))
+            name, cut = names[fork.input], float(binning.cuts[fork.input][fork.last_left_bin])
+            paths[2 * node] = (*paths[node], Check(name, cut, True, False, fork.left_share))
+            paths[2 * node + 1] = (*paths[node], Check(name, cut, False, True, 1 - fork.left_share))
         leaves += [Leaf(tree_no, value, paths[node]) for node, value in tree.leaf_values.items()]
     return TreeEnsemble(names, leaves, gains)

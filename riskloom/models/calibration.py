@@ -122,7 +122,7 @@ class Calibration:
 
     @property
     def method(self) -> str | None:
-        """The kind of map with the lower error."""
+        """The kind of map with the lower error; rounding noise doesn't decide."""
         return min(self.maps, key=lambda method: round(self.fit_errors[method], 14), default=None)
 
     def apply(self, rows: DataFrame, name: str) -> DataFrame:

@@ -92,3 +92,8 @@ def family(name: str) -> Family:
     if name not in FAMILIES:
         raise ValueError(f"Unknown model '{name}'; choose from {list(FAMILIES)}")
     return FAMILIES[name]
+
+
+def needs_scaling(kinds: Sequence[str]) -> bool:
+    """Whether any of these kinds of model needs standardised inputs."""
+    return any(family(kind).needs_scaling for kind in kinds)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from riskloom.models.base import Examples
 from riskloom.models.linear import as_vectors
 from riskloom.models.trees import MAX_LEAVES, Check, Leaf, TreeEnsemble
-from riskloom.runtime import cached, collect_bounded, fresh_folder
+from riskloom.runtime import collect_bounded, fresh_folder
 from riskloom.sources.schemas import APPLICANT
 from riskloom.sources.store import Store
 
@@ -63,7 +63,7 @@ class ForestModel:
         path = fresh_folder(spark, "forest")
         self.forest.save(path)
         trees: dict[int, dict[int, Row]] = {}
-        for row in collect_bounded(spark.read.parquet(f"{path}/data"), 2 * MAX_LEAVES, "tree nodes"):
+        for row in collect_bounded(spark.read.parquet(f"{path}/data"), 2 * MAX_LEAVES, "nodes"):
             trees.setdefault(row.treeID, {})[row.nodeData.id] = row.nodeData
         leaves = [
             Leaf(tree_no, default_rate / len(trees), tests)
@@ -88,24 +88,26 @@ class ForestModel:
             yield from self._paths(nodes, child, (*tests, test))
 
 
-def fit_forest(examples: Examples, candidates: Sequence[ForestSettings], seed: int) -> list[ForestModel]:
+def fit_forest(
+    examples: Examples, candidates: Sequence[ForestSettings], seed: int
+) -> list[ForestModel]:
     """One forest per candidate.
 
     Spark ML draws its bootstrap samples by position, so the rows are put in a fixed order first. A
     seed then gives the same forest for any file layout, and after losing an executor.
     """
     n_partitions = max(MIN_PARTITIONS, examples.tasks_of(PARTITION_CELLS))
-    ordered = examples.balanced().repartition(n_partitions, APPLICANT).sortWithinPartitions(APPLICANT)
-    with cached(as_vectors(ordered)) as vectors:
-        learners = (
-            RandomForestClassifier(
-                numTrees=settings.n_trees,
-                maxDepth=settings.max_depth,
-                minInstancesPerNode=settings.min_leaf_rows,
-                featureSubsetStrategy=str(settings.inputs_per_split),
-                weightCol="weight",
-                seed=seed,
-            )
-            for settings in candidates
+    spread = examples.balanced().repartition(n_partitions, APPLICANT)
+    vectors = as_vectors(spread.sortWithinPartitions(APPLICANT))
+    learners = (
+        RandomForestClassifier(
+            numTrees=settings.n_trees,
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=settings.min_leaf_rows,
+            featureSubsetStrategy=str(settings.inputs_per_split),
+            weightCol="weight",
+            seed=seed,
         )
-        return [ForestModel(examples.names, learner.fit(vectors)) for learner in learners]
+        for settings in candidates
+    )
+    return [ForestModel(examples.names, learner.fit(vectors)) for learner in learners]

@@ -1,7 +1,7 @@
 """What a task does for gradient boosting: bin its rows, and sum their gradients per bin.
 
-A gradient and its curvature travel together as the real and imaginary part of one complex number,
-so that a single pass sums both.
+A gradient is the slope and the curvature of a row's loss. Both are counted in whole units, so their
+sums are exact, and the same whichever way the rows are divided among tasks.
 """
 
 from __future__ import annotations
@@ -12,10 +12,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Gradients are multiples of this. Their sums are then exact, whichever way the rows are divided.
-GRADIENT_UNIT = 2.0**-20
-# So many rows' bins fit the processor's cache while they are added up.
-ROWS_PER_STEP = 128
+# The steepest possible slope, that of a wholly mistaken row of the heavier class, in units.
+MAX_SLOPE_UNITS = 2**20
+# The sums over so many rows fit 32 bits, so one 64-bit addition serves slope and curvature.
+ROWS_PER_STEP = 1024
 ROOT = 1
 
 
@@ -23,19 +23,28 @@ class Binning(NamedTuple):
     """Where each input is cut into bins. A histogram has one slot per input and bin."""
 
     cuts: list[np.ndarray]
-    first_slots: np.ndarray
     fullest_bins: np.ndarray
-    n_slots: int
+    first_slots: np.ndarray
+    input_of_slot: np.ndarray
 
     @classmethod
     def of(cls, cuts: Sequence[Sequence[float]], fullest_bins: Sequence[int]) -> Binning:
-        borders = np.cumsum([0, *(len(of_input) + 1 for of_input in cuts)])
-        return cls(list(map(np.array, cuts)), borders[:-1], np.array(fullest_bins), borders[-1])
+        n_bins = np.array([len(of_input) + 1 for of_input in cuts])
+        slots = (n_bins.cumsum() - n_bins, np.arange(len(cuts)).repeat(n_bins))
+        return cls(list(map(np.array, cuts)), np.array(fullest_bins), *slots)
 
     def bins(self, values: np.ndarray) -> np.ndarray:
         """The bin of each value, for a matrix with one row per input."""
-        found = [cuts.searchsorted(row, "right") for cuts, row in zip(self.cuts, values, strict=True)]
-        return np.array(found, np.uint8)
+        pairs = zip(self.cuts, values, strict=True)
+        return np.array([cuts.searchsorted(row, "right") for cuts, row in pairs], np.uint8)
+
+    def running_sums(self, histogram: np.ndarray) -> np.ndarray:
+        """Per slot of a :meth:`Block.histogram`, the sums over its input's bins up to that one."""
+        sums, total, first = histogram[:, :-1].copy(), histogram[:, -1:], self.first_slots
+        sums[:, first + self.fullest_bins] = total - np.add.reduceat(sums, first, axis=1)
+        # Each input's bins add up to the total, so this restarts the running sum at every input.
+        sums[:, first[1:]] -= total
+        return sums.cumsum(axis=1, out=sums)
 
 
 def choose_cuts(values: np.ndarray, max_bins: int) -> tuple[list[float], int]:
@@ -58,6 +67,7 @@ class Fork(NamedTuple):
     input: int
     last_left_bin: int
     gain: float
+    left_share: float
 
 
 @dataclass
@@ -70,7 +80,6 @@ class Tree:
     salt: int
     row_share: float
     forks: dict[int, Fork] = field(default_factory=dict)
-    sums: dict[int, complex] = field(default_factory=dict)
     leaf_values: dict[int, float] = field(default_factory=dict)
 
 
@@ -78,34 +87,41 @@ class Tree:
 class Block:
     """Some training rows in binned form, with their margins under the trees so far.
 
-    ``slots`` holds each row's histogram slots as bytes. It leaves out each input's fullest bin,
-    where most values fall, since that bin's sum follows from the others.
+    ``slots`` lists each row's histogram slots as bytes. It leaves out each input's fullest bin,
+    whose sums follow from the others, and inputs that repeat an earlier one, as most missing flags
+    do. ``slot_sources`` names the slot that each one takes its sums from.
     """
 
     lots: np.ndarray
     labels: np.ndarray
     weights: np.ndarray
     margins: np.ndarray
-    bins: np.ndarray
+    bins: Sequence[np.ndarray]
     slots: np.ndarray
     slot_counts: np.ndarray
-    n_slots: int
+    slot_sources: np.ndarray
 
     @classmethod
     def of(cls, rows: Sequence[tuple[int, int, float, bytes]], binning: Binning) -> Block:
+        """From each row's lot, label, weight in units, and bins."""
         lots, labels, weights, coded = zip(*rows, strict=True)
         bins = np.frombuffer(b"".join(coded), np.uint8).reshape(len(rows), -1)
-        listed = bins != binning.fullest_bins
-        slots = bins + binning.first_slots.astype(np.min_scalar_type(binning.n_slots))
+        columns, seen = list(np.ascontiguousarray(bins.T)), {}
+        keys = zip(map(bytes, columns), map(len, binning.cuts), binning.fullest_bins, strict=True)
+        originals = np.array([seen.setdefault(key, n) for n, key in enumerate(keys)])
+        listed = (bins != binning.fullest_bins) & (originals == np.arange(len(originals)))
+        first, n_slots = binning.first_slots, len(binning.input_of_slot)
+        slots = zip(bins + first.astype(np.min_scalar_type(n_slots)), listed, strict=True)
+        shifts = (first[originals] - first)[binning.input_of_slot]
         return cls(
             lots=np.array(lots, np.int64).view(np.uint64),
             labels=np.array(labels, np.int8),
             weights=np.array(weights),
             margins=np.zeros(len(rows)),
-            bins=np.ascontiguousarray(bins.T),
-            slots=np.array([s[keep].tobytes() for s, keep in zip(slots, listed, strict=True)], object),
+            bins=[columns[original] for original in originals],
+            slots=np.array([of_row[keep].tobytes() for of_row, keep in slots], object),
             slot_counts=listed.sum(axis=1),
-            n_slots=binning.n_slots,
+            slot_sources=np.arange(n_slots + 1) + np.append(shifts, 0),
         )
 
     def with_trees(self, trees: Iterable[Tree]) -> Block:
@@ -116,32 +132,37 @@ class Block:
                 margins[rows] += tree.leaf_values[leaf]
         return replace(self, margins=margins)
 
-    def histograms(self, tree: Tree, nodes: Sequence[int]) -> np.ndarray:
-        """For each open node of ``tree``, the gradient sum per slot, followed by the node's total."""
+    def histograms(self, tree: Tree, nodes: Sequence[int]) -> list[np.ndarray]:
+        """The :meth:`histogram` of the drawn rows at each of the open ``nodes`` of a tree."""
         drawn = self.lots * np.uint64(tree.salt | 1) <= tree.row_share * 2.0**64
         rows_at = self._route(tree, np.flatnonzero(drawn))
-        slot_type = np.min_scalar_type(self.n_slots)
-        histograms = np.zeros((len(nodes), self.n_slots + 1), complex)
-        for histogram, node in zip(histograms, nodes, strict=True):
-            rows = rows_at[node]
-            gradients, slots, counts = self._gradients(rows), self.slots[rows], self.slot_counts[rows]
-            histogram[-1] = gradients.sum()
-            for start in range(0, len(rows), ROWS_PER_STEP):
-                step = slice(start, start + ROWS_PER_STEP)
-                places = np.frombuffer(b"".join(slots[step]), slot_type).astype(np.intp)
-                np.add.at(histogram, places, gradients[step].repeat(counts[step]))
-        return histograms
+        return [self.histogram(rows_at[node]) for node in nodes]
+
+    def histogram(self, rows: np.ndarray) -> np.ndarray:
+        """A row of summed slopes and one of curvatures: per slot, followed by the total."""
+        slopes, curvatures = gradients = self._gradients(rows)
+        both, slots, counts = (slopes << 32) + curvatures, self.slots[rows], self.slot_counts[rows]
+        slot_type = np.min_scalar_type(self.slot_sources[-1])
+        sums = np.zeros((2, len(self.slot_sources)), np.int64)
+        for start in range(0, len(rows), ROWS_PER_STEP):
+            step, packed = slice(start, start + ROWS_PER_STEP), np.zeros_like(sums[0])
+            places = np.frombuffer(b"".join(slots[step]), slot_type)
+            np.add.at(packed, places, both[step].repeat(counts[step]))
+            sums[0] += packed >> 32
+            sums[1] += packed & 0xFFFF_FFFF
+        sums[:, -1] = gradients.sum(axis=1)
+        return sums.take(self.slot_sources, axis=1)
 
     def _gradients(self, rows: np.ndarray) -> np.ndarray:
-        """The slope and curvature of each row's weighted logistic loss."""
+        """The slopes and the curvatures of the rows' weighted logistic losses."""
         chance = 1 / (1 + np.exp(-self.margins[rows]))
-        both = self.weights[rows] * (chance - self.labels[rows] + 1j * chance * (1 - chance))
-        return np.rint(both / GRADIENT_UNIT) * GRADIENT_UNIT
+        gradients = self.weights[rows] * (chance - self.labels[rows], chance * (1 - chance))
+        return np.rint(gradients).astype(np.int64)
 
     def _route(self, tree: Tree, rows: np.ndarray) -> dict[int, np.ndarray]:
         rows_at = {ROOT: rows}
         for node, fork in tree.forks.items():
             here = rows_at.pop(node)
-            goes_left = self.bins[fork.input].take(here) <= fork.last_left_bin
-            rows_at[2 * node], rows_at[2 * node + 1] = here.compress(goes_left), here.compress(~goes_left)
+            left = self.bins[fork.input].take(here) <= fork.last_left_bin
+            rows_at[2 * node], rows_at[2 * node + 1] = here.compress(left), here.compress(~left)
         return rows_at

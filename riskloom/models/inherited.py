@@ -13,9 +13,11 @@ from riskloom.models.trees import TreeEnsemble
 from riskloom.operators.cleaning import FORM_RATIOS, add_ratios, clean_form
 from riskloom.operators.decisions import PROBABILITY, add_decision
 from riskloom.operators.history import roll_up_credits, roll_up_payments
-from riskloom.operators.joins import attach
+from riskloom.operators.joins import look_up
+from riskloom.runtime import in_parallel
 from riskloom.sources.catalog import Tables
 from riskloom.sources.schemas import APPLICANT, NOT_ON_FORM
+from riskloom.sources.store import Store
 
 # What the model knows besides the form's numbers: one ratio and two history features.
 KNOWN_RATIOS = tuple(ratio for ratio in FORM_RATIOS if ratio.name == "credit_term")
@@ -45,6 +47,19 @@ class InheritedModel:
         }
         return cls(trees, history)
 
+    def with_stored_history(self, tables: Tables, store: Store) -> InheritedModel:
+        """The same model over stored history features, which are rebuilt if their files changed."""
+
+        def stored(feature: str) -> DataFrame:
+            table, (source, _) = store.table(f"feature_{feature}"), KNOWN_HISTORY[feature]
+            notes = {"version": tables.locate(source).fingerprint()}
+            if table.notes == notes:
+                return table.read()
+            return table.replace(self.history[feature], notes)
+
+        features = in_parallel(store.spark, stored, self.history)
+        return InheritedModel(self.trees, dict(zip(self.history, features, strict=True)))
+
     @property
     def names(self) -> Sequence[str]:
         return self.trees.names
@@ -57,7 +72,7 @@ class InheritedModel:
             *self.history,
         }
         form = add_ratios(clean_form(applications, flag_not_employed=False), KNOWN_RATIOS)
-        rows = attach(form, list(self.history.values()), APPLICANT)
+        rows = look_up(form, self.history.values(), APPLICANT)
         known &= set(rows.columns)
         values = (f"double({identifier(name) if name in known else 'NULL'})" for name in self.names)
         return rows.select(*keep, array_of(values, "double").alias("inputs"))

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import asdict, replace
+from dataclasses import asdict
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -18,7 +18,7 @@ from riskloom.config import RunConfig
 from riskloom.models.bundle import Bundle, BundleFolder, Recipe
 from riskloom.models.calibration import Calibration, reliability_bins
 from riskloom.models.evaluation import evaluate_scores, operating_threshold
-from riskloom.models.families import BOOSTED
+from riskloom.models.families import BOOSTED, needs_scaling
 from riskloom.models.training import Scorer, fit_scorer, score_out_of_fold, select_model
 from riskloom.operators.attributions import (
     add_gain_ranks,
@@ -27,7 +27,7 @@ from riskloom.operators.attributions import (
     rank_inputs,
 )
 from riskloom.operators.decisions import PROBABILITY, add_decision
-from riskloom.operators.joins import attach, restrict_to_keys
+from riskloom.operators.joins import look_up
 from riskloom.operators.matrix import Aggregate, AggregateCache, widen
 from riskloom.operators.preparation import FLAG_PREFIX, Packed, fit_preparation, pack_applications
 from riskloom.operators.ranking import SCORE
@@ -36,14 +36,14 @@ from riskloom.operators.sampling import (
     TEST,
     TRAIN,
     VALIDATION,
-    assign_splits,
-    draw_samples,
+    in_samples,
     in_split,
     split_census,
+    split_of,
 )
 from riskloom.runtime import checkpoint, side_by_side, small_frame
 from riskloom.sources.catalog import Tables
-from riskloom.sources.schemas import APPLICANT, NOT_ON_FORM, TARGET
+from riskloom.sources.schemas import APPLICANT, TARGET
 from riskloom.sources.store import Store
 
 # How many inputs are reported, how many get their points written, and how many a dependence table.
@@ -86,21 +86,23 @@ class ModelRun:
         applications, origin = self.tables["application_train"], recipe or self.config
         if TARGET not in applications.columns:
             raise ValueError(f"The applications have no '{TARGET}' column to learn from")
-        aggregates, splits = side_by_side(
-            self.spark,
-            lambda: self._aggregates(recipe),
-            lambda: checkpoint(assign_splits(applications, origin.split, origin.seed)),
-        )
+
+        def split() -> tuple[DataFrame, tuple]:
+            column = split_of(applications, origin.split, origin.seed)
+            assigned = applications.withColumn("split", column)
+            return assigned, split_census(assigned)
+
+        aggregates, (rows, census) = side_by_side(self.spark, lambda: self._history(recipe), split)
         levels = {name: aggregate.levels for name, aggregate in aggregates.items()}
-        found = Recipe(levels, origin.split, origin.seed, *split_census(splits))
+        found = Recipe(levels, origin.split, origin.seed, *census)
         if recipe and found != recipe:
             raise ValueError(
                 "The labelled applications have changed since the model was trained, so its test "
                 "rows can't be told apart any more; train again"
             )
-        sides = [splits.drop(TARGET), *(aggregate.features for aggregate in aggregates.values())]
-        packed = pack_applications(widen(applications, sides), carry=["split"])
-        self._dataset = Dataset(replace(packed, rows=checkpoint(packed.rows)), aggregates, found)
+        matrix = widen(rows, (aggregate.features for aggregate in aggregates.values()))
+        labelled = pack_applications(matrix, carry=["split"]).checkpointed()
+        self._dataset = Dataset(labelled, aggregates, found)
         return self._dataset
 
     def train(self) -> DataFrame:
@@ -125,12 +127,13 @@ class ModelRun:
         """Save a model with its usual settings, fitted on some splits; also return all rows."""
         labelled, _, recipe = self.dataset()
         training = labelled.where(F.col("split").isin(*splits))
-        scorer = fit_scorer(kind, {}, fit_preparation(training), training, recipe.seed)
+        preparation = fit_preparation(training, needs_scaling([kind]))
+        scorer = fit_scorer(kind, {}, preparation, training, recipe.seed)
         self.bundles.save(scorer, recipe)
         return scorer, labelled
 
     def train_if_absent(self) -> None:
-        """Give a folder without a model the usual boosted trees, fitted on all but the test rows."""
+        """If no model is saved, save the usual boosted trees, fitted on all but the test rows."""
         if not self.bundles.exists():
             self.train_untuned(BOOSTED, TRAIN, VALIDATION)
 
@@ -175,8 +178,8 @@ class ModelRun:
         """Rank the model's inputs by their attributions on the test rows, and store the leaders."""
         test = self.dataset(bundle.recipe).labelled.where(in_split(TEST))
         if self.config.explain_rows:
-            sample = draw_samples(test.rows, (self.config.explain_rows,), False, bundle.recipe.seed)
-            test = test.tagged(sample, "sample_size")
+            sizes = [self.config.explain_rows]
+            test = test.where(*in_samples(test.rows, sizes, False, bundle.recipe.seed))
         model, names = bundle.scorer.model, bundle.scorer.preparation.names
         explained = checkpoint(model.attributions(bundle.scorer.preparation.apply(test)))
         ranking = add_gain_ranks(rank_inputs(explained, names), names, model.gains())
@@ -198,10 +201,10 @@ class ModelRun:
 
     def score(self, bundle: Bundle, applications: DataFrame) -> DataFrame:
         """:meth:`decide` on raw applications, whose applicants may repeat, be new or be unknown."""
-        stored = (aggregate.features for aggregate in self._aggregates(bundle.recipe).values())
-        wide = attach(applications, restrict_to_keys(stored, applications, APPLICANT), APPLICANT)
+        stored = (aggregate.features for aggregate in self._history(bundle.recipe).values())
+        wide = look_up(applications.drop(TARGET), stored, APPLICANT)
         used = set(bundle.scorer.preparation.features())
-        return self.decide(bundle, pack_applications(wide.drop(TARGET), NOT_ON_FORM, only=used))
+        return self.decide(bundle, pack_applications(wide, only=used))
 
     def decide(self, bundle: Bundle, packed: Packed) -> DataFrame:
         """Each row's ids, ``probability_default``, operating ``threshold`` and ``decision``."""
@@ -209,7 +212,7 @@ class ModelRun:
         scored = bundle.probabilities(packed).drop(SCORE).withColumn("threshold", F.lit(threshold))
         return add_decision(scored, threshold)
 
-    def _aggregates(self, recipe: Recipe | None) -> dict[str, Aggregate]:
+    def _history(self, recipe: Recipe | None) -> dict[str, Aggregate]:
         if recipe is None:
             return self._cache.get_current(self.config.history, self.tables)
         return self._cache.get_current(list(recipe.levels), self.tables, recipe.levels)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.scalars import flag, logistic
 from riskloom.functions.sqltext import number_array
 from riskloom.models.base import Examples
-from riskloom.runtime import cached, in_parallel
+from riskloom.runtime import checkpoint, in_parallel
 from riskloom.sources.schemas import TARGET
 from riskloom.sources.store import Store
 
@@ -72,9 +72,12 @@ class LinearModel:
 
 
 def as_vectors(weighted: DataFrame) -> DataFrame:
-    """Rows ``(inputs, target, weight)`` in the columns that Spark ML's learners read."""
-    label = flag(F.col(TARGET) == 1).cast("double")
-    return weighted.select(array_to_vector("inputs").alias("features"), label.alias("label"), "weight")
+    """Rows ``(inputs, target, weight)`` in the columns that Spark ML's learners read.
+
+    They are checkpointed, or each of a learner's many jobs would carry the whole plan along.
+    """
+    label = flag(F.col(TARGET) == 1).cast("double").alias("label")
+    return checkpoint(weighted.select(array_to_vector("inputs").alias("features"), label, "weight"))
 
 
 def fit_logistic(
@@ -95,11 +98,14 @@ def fit_logistic(
     return fitted.coefficients.toArray().tolist(), fitted.intercept
 
 
-def fit_linear(examples: Examples, candidates: Sequence[LinearSettings], seed: int) -> list[LinearModel]:
+def fit_linear(
+    examples: Examples, candidates: Sequence[LinearSettings], seed: int
+) -> list[LinearModel]:
     """One model per candidate. The optimum is unique, so ``seed`` plays no part."""
-    with cached(as_vectors(examples.balanced()).coalesce(examples.tasks_of(TASK_CELLS))) as vectors:
-        means = vectors.agg(Summarizer.mean(F.col("features"))).first()[0].toArray().tolist()
-        fits = in_parallel(
-            vectors.sparkSession, lambda s: fit_logistic(vectors, examples.n_rows, s), candidates
-        )
-    return [LinearModel(examples.names, *fit, means) for fit in fits]
+    vectors = as_vectors(examples.balanced()).coalesce(examples.tasks_of(TASK_CELLS))
+    means = vectors.agg(Summarizer.mean(F.col("features"))).first()[0].toArray().tolist()
+
+    def fit(settings: LinearSettings) -> LinearModel:
+        return LinearModel(examples.names, *fit_logistic(vectors, examples.n_rows, settings), means)
+
+    return in_parallel(vectors.sparkSession, fit, candidates)

@@ -75,8 +75,7 @@ class InputPreparation(Estimator, DefaultParamsReadable, DefaultParamsWritable):
         self._set(scale=scale)
 
     def _fit(self, dataset: DataFrame) -> PreparedInputs:
-        fitted = fit_preparation(pack(dataset))
-        return PreparedInputs(fitted if self.getOrDefault(self.scale) else fitted.unscaled())
+        return PreparedInputs(fit_preparation(pack(dataset), self.getOrDefault(self.scale)))
 
 
 def preparation_stages(scale: bool = True) -> list[Transformer | Estimator]:

@@ -8,7 +8,7 @@ from __future__ import annotations
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from itertools import product
 from statistics import fmean
 
 from pyspark.sql import DataFrame, Row
@@ -16,15 +16,18 @@ from pyspark.sql import functions as F
 
 from riskloom.config import RunConfig
 from riskloom.models.base import Examples, MissingClassError, Model
-from riskloom.models.families import FAMILIES, LINEAR, Params, family
-from riskloom.operators.preparation import Packed, Preparation, fit_preparations
+from riskloom.models.families import FAMILIES, LINEAR, Params, family, needs_scaling
+from riskloom.operators.preparation import Packed, Preparation, fit_preparation, fit_preparations
 from riskloom.operators.ranking import SCORE, score_metrics
-from riskloom.operators.sampling import TEST, TRAIN, VALIDATION, assign_folds, draw_samples, in_split
+from riskloom.operators.reshape import stack
+from riskloom.operators.sampling import TEST, TRAIN, VALIDATION, fold_of, in_samples, in_split
 from riskloom.runtime import checkpoint, in_parallel, side_by_side
 from riskloom.sources.schemas import APPLICANT, TARGET
 
-# A lead in validation ROC-AUC under this is too small to rule out the more transparent linear model.
+# A lead in validation ROC-AUC under this doesn't rule out the more transparent linear model.
 CLOSE_ROC_AUC = 0.01
+# A task has to load all candidates' models, which is only worth it for about this many rows.
+ROWS_PER_SCORING_TASK = 3_000
 
 
 @dataclass(frozen=True)
@@ -96,8 +99,10 @@ def fit_scorers(
     if not examples.has_both_classes:
         raise MissingClassError("The training rows")
     models = learner.fit(examples, [learner.settings(**params) for params in candidates], seed)
-    weight = examples.n_repaid / examples.n_default
-    return [Scorer(kind, p, preparation, m, weight) for p, m in zip(candidates, models, strict=True)]
+    return [
+        Scorer(kind, params, preparation, model, examples.default_weight)
+        for params, model in zip(candidates, models, strict=True)
+    ]
 
 
 def fit_scorer(
@@ -119,26 +124,25 @@ def cross_validate(
     training: Packed, kinds: Sequence[str], config: RunConfig
 ) -> dict[str, list[Trial]]:
     """Try each kind's candidates on the same stratified folds of a sample of the training rows."""
-    members = training.rows
-    if config.tune_rows:
-        members = checkpoint(draw_samples(members, (config.tune_rows,), True, config.seed))
-    sample, preparations = _prepare_folds(training, members, config.tune_folds, config.seed)
+    sample, spark = _tuning_sample(training, config), training.rows.sparkSession
+    sample, preparations = _prepare_folds(sample, kinds, config.tune_folds, config.seed)
+    n_scoring_tasks = sample.rows.count() // (config.tune_folds * ROWS_PER_SCORING_TASK) + 1
 
     def held_out_scores(job: tuple[str, int]) -> DataFrame:
         kind, fold = job
-        others = sample.where(F.col("fold") != fold)
-        scorers = fit_scorers(kind, config.candidates(kind), preparations[fold], others, config.seed)
+        candidates, others = config.candidates(kind), sample.where(F.col("fold") != fold)
+        scorers = fit_scorers(kind, candidates, preparations[fold], others, config.seed)
         rows = scorers[0].preparation.apply(sample.where(F.col("fold") == fold))
+        rows = rows.repartition(n_scoring_tasks, APPLICANT)
         names = [f"score_{number}" for number in range(len(scorers))]
         for name, scorer in zip(names, scorers, strict=True):
             rows = scorer.model.score(rows, name)
         each = F.posexplode(F.array(*names)).alias("candidate", SCORE)
         return checkpoint(rows.select(F.lit(kind).alias("kind"), "fold", TARGET, each))
 
-    jobs = [(kind, fold) for kind in kinds for fold in preparations]
-    scores = reduce(DataFrame.union, in_parallel(members.sparkSession, held_out_scores, jobs))
-    metrics = score_metrics(scores, ["kind", "candidate", "fold"]).collect()
-    results = {(row.kind, row.candidate, row.fold): row for row in metrics if row.roc_auc is not None}
+    scores = stack(in_parallel(spark, held_out_scores, product(kinds, preparations)))
+    metrics = score_metrics(scores, ["kind", "candidate", "fold"]).dropna(subset="roc_auc")
+    results = {(row.kind, row.candidate, row.fold): row for row in metrics.collect()}
 
     def trial(kind: str, candidate: int, params: Params) -> Trial:
         folds = [results.get((kind, candidate, fold)) for fold in preparations]
@@ -167,7 +171,7 @@ def select_model(labelled: Packed, config: RunConfig) -> Selection:
     trials, preparations = side_by_side(
         spark,
         lambda: cross_validate(training, tunable, config) if tunable else {},
-        lambda: fit_preparations(labelled, subsets),
+        lambda: fit_preparations(labelled, subsets, needs_scaling(kinds)),
     )
 
     def contend(kind: str) -> Contender:
@@ -187,16 +191,18 @@ def select_model(labelled: Packed, config: RunConfig) -> Selection:
     return Selection(contenders, winner, scorer)
 
 
-def score_out_of_fold(labelled: Packed, kind: str, params: Params, n_folds: int, seed: int) -> DataFrame:
+def score_out_of_fold(
+    labelled: Packed, kind: str, params: Params, n_folds: int, seed: int
+) -> DataFrame:
     """Each row's ``fold``, and its ``score`` from a model fitted on the other folds."""
-    folded, preparations = _prepare_folds(labelled, labelled.rows, n_folds, seed)
+    folded, preparations = _prepare_folds(labelled, [kind], n_folds, seed)
 
     def score_fold(fold: int) -> DataFrame:
         held_out = F.col("fold") == fold
         scorer = fit_scorer(kind, params, preparations[fold], folded.where(~held_out), seed)
         return checkpoint(scorer.score(folded.where(held_out)))
 
-    return reduce(DataFrame.union, in_parallel(labelled.rows.sparkSession, score_fold, preparations))
+    return stack(in_parallel(labelled.rows.sparkSession, score_fold, preparations))
 
 
 def measure_feature_sets(
@@ -204,7 +210,7 @@ def measure_feature_sets(
 ) -> list[float]:
     """The validation ROC-AUC of the same kind of model when it is given each set of columns."""
     training = labelled.where(in_split(TRAIN))
-    preparation = fit_preparations(labelled, {TRAIN: in_split(TRAIN)})[TRAIN]
+    preparation = fit_preparation(training, needs_scaling([kind]))
 
     def validation_auc(features: Sequence[str]) -> float:
         scorer = fit_scorer(kind, params, preparation.of_features(set(features)), training, seed)
@@ -213,10 +219,18 @@ def measure_feature_sets(
     return in_parallel(labelled.rows.sparkSession, validation_auc, feature_sets)
 
 
+def _tuning_sample(training: Packed, config: RunConfig) -> Packed:
+    """The sample, gathered into few partitions so that the many fits needn't scan all rows."""
+    if not 0 < config.tune_rows < training.rows.count():
+        return training
+    (is_drawn,) = in_samples(training.rows, [config.tune_rows], True, config.seed)
+    return replace(training, rows=training.rows.where(is_drawn).hint("rebalance")).checkpointed()
+
+
 def _prepare_folds(
-    labelled: Packed, members: DataFrame, n_folds: int, seed: int
+    labelled: Packed, kinds: Sequence[str], n_folds: int, seed: int
 ) -> tuple[Packed, Mapping[int, Preparation]]:
-    """The rows of ``members`` with their ``fold``, and per fold a preparation of the others."""
-    folded = labelled.tagged(assign_folds(members.select(APPLICANT, TARGET), {"fold": n_folds}, seed), "fold")
-    folded = replace(folded, rows=checkpoint(folded.rows))
-    return folded, fit_preparations(folded, {fold: F.col("fold") != fold for fold in range(n_folds)})
+    """The rows with their ``fold``, and per fold a preparation of the other folds."""
+    folded = labelled.with_column("fold", fold_of(labelled.rows, n_folds, seed))
+    others = {fold: F.col("fold") != fold for fold in range(n_folds)}
+    return folded, fit_preparations(folded, others, needs_scaling(kinds))

@@ -55,6 +55,11 @@ class Leaf(NamedTuple):
     value: float
     tests: tuple[Check, ...]
 
+    @property
+    def reach(self) -> float:
+        """The share of the training weight that got here."""
+        return math.prod(test.share for test in self.tests)
+
 
 @dataclass(frozen=True)
 class TreeEnsemble:
@@ -82,7 +87,7 @@ class TreeEnsemble:
     @property
     def base_value(self) -> float:
         """The margin to expect when no input is known."""
-        return math.fsum(leaf.value * math.prod(t.share for t in leaf.tests) for leaf in self.leaves)
+        return math.fsum(leaf.value * leaf.reach for leaf in self.leaves)
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         ship_package(rows.sparkSession)

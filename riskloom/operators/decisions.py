@@ -24,7 +24,7 @@ GRID_STEPS = 100
 
 @dataclass(frozen=True)
 class Costs:
-    """What the two errors cost: a missed default loses the principal, a wrong decline the margin."""
+    """A missed default costs the lender the principal, a wrong decline only the margin."""
 
     missed_default: float = 10
     wrong_decline: float = 1
@@ -89,7 +89,7 @@ def grid_step(score: Column) -> Column:
 
 
 def grid_counts(scores: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
-    """Both classes' rows per group and grid step ``k``: all that the choice of a threshold needs."""
+    """Both classes' rows per group and grid step ``k``: all that choosing a threshold needs."""
     return scores.groupBy(*by, grid_step(F.col(SCORE)).alias("k")).agg(*class_counts(), *extra)
 
 

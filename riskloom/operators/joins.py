@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.runtime import broadcast_if_small
+from riskloom.runtime import as_broadcast
 
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
@@ -42,10 +42,15 @@ def attach(
     return left_join_all(rows.where(~is_hot), lookups, key).unionByName(hot)
 
 
-def restrict_to_keys(tables: Iterable[DataFrame], rows: DataFrame, key: str) -> list[DataFrame]:
-    """The part of each table whose key occurs in ``rows``.
+def prefilter(tables: Iterable[DataFrame], rows: DataFrame, key: str) -> list[DataFrame]:
+    """Tables that ``rows`` will be joined to, cut down to its keys if there are few enough of them.
 
-    For a small batch of rows this filters the large tables as they are read, without a shuffle.
+    A small batch then filters the large tables as they are read, instead of shuffling them.
     """
-    keys = broadcast_if_small(rows.select(key).distinct())
-    return [table.join(keys, key, "left_semi") for table in tables]
+    keys = as_broadcast(rows.select(key).distinct())
+    return [table if keys is None else table.join(keys, key, "left_semi") for table in tables]
+
+
+def look_up(rows: DataFrame, lookups: Iterable[DataFrame], key: str) -> DataFrame:
+    """:func:`attach` for ``rows`` that may well need only a small part of the lookups."""
+    return attach(rows, prefilter(lookups, rows, key), key)

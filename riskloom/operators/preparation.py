@@ -25,8 +25,8 @@ from riskloom.functions.sqltext import array_of, constant, identifier, text
 from riskloom.operators.cleaning import add_ratios, clean_form
 from riskloom.operators.quantiles import exact_quantiles
 from riskloom.operators.reshape import elements
-from riskloom.runtime import in_parallel
-from riskloom.sources.schemas import APPLICANT, NOT_ON_FORM
+from riskloom.runtime import checkpoint, side_by_side
+from riskloom.sources.schemas import NOT_ON_FORM
 
 MISSING_LEVEL = "Missing"
 # A level needs this share of the training rows for an indicator of its own.
@@ -39,7 +39,7 @@ Name = TypeVar("Name", bound=Hashable)
 
 @dataclass(frozen=True)
 class Packed:
-    """Rows whose features lie in the arrays ``numbers`` and ``texts``, and those features' names."""
+    """Rows whose features lie in the arrays ``numbers`` and ``texts``, and their names."""
 
     rows: DataFrame
     numeric: tuple[str, ...]
@@ -51,25 +51,27 @@ class Packed:
     def where(self, condition: Column) -> Packed:
         return replace(self, rows=self.rows.where(condition))
 
-    def tagged(self, tags: DataFrame, name: str) -> Packed:
-        """The rows of the applicants in ``tags``, with that table's column ``name``."""
-        return replace(self, rows=self.rows.join(tags.select(APPLICANT, name), APPLICANT))
+    def with_column(self, name: str, column: Column) -> Packed:
+        return replace(self, rows=self.rows.withColumn(name, column))
 
+    def checkpointed(self) -> Packed:
+        return replace(self, rows=checkpoint(self.rows))
 
-def pack(frame: DataFrame, carry: Collection[str] = (), only: Collection[str] | None = None) -> Packed:
-    """Pack the numeric and text columns, or ``only`` some; ids, target and ``carry`` stay columns."""
+
+def pack(
+    frame: DataFrame, carry: Collection[str] = (), only: Collection[str] | None = None
+) -> Packed:
+    """Pack all numbers and text, or ``only`` some columns. Ids, target and ``carry`` stay apart."""
     carried = [name for name in frame.columns if name in NOT_ON_FORM or name in carry]
-    left_out = {*carried, *(name for name in frame.columns if only is not None and name not in only)}
+    left_out = set(carried) if only is None else {*carried, *(set(frame.columns) - set(only))}
     numeric, texts = numeric_columns(frame, left_out), text_columns(frame, left_out)
     unusable = set(frame.columns) - {*left_out, *numeric, *texts}
     if unusable:
         raise TypeError(f"Cast or drop the columns {sorted(unusable)}: they aren't numbers or text")
     numbers = (f"nanvl(double({identifier(name)}), NULL)" for name in numeric)
     levels = (f"coalesce({identifier(name)}, {text(MISSING_LEVEL)})" for name in texts)
-    rows = frame.select(
-        *carried, array_of(numbers, "double").alias("numbers"), array_of(levels, "string").alias("texts")
-    )
-    return Packed(rows, tuple(numeric), tuple(texts))
+    arrays = array_of(numbers, "double").alias("numbers"), array_of(levels, "string").alias("texts")
+    return Packed(frame.select(*carried, *arrays), tuple(numeric), tuple(texts))
 
 
 def pack_applications(
@@ -155,59 +157,66 @@ class Preparation:
 
     @classmethod
     def from_json(cls, stored: Sequence[Mapping]) -> Preparation:
-        return cls(tuple(ModelInput(**{**item, "levels": tuple(item["levels"])}) for item in stored))
+        inputs = (ModelInput(**fields) for fields in stored)
+        return cls(tuple(replace(item, levels=tuple(item.levels)) for item in inputs))
 
     def _rules(self, columns: Sequence[str], *kinds: str) -> Column:
         """The inputs of some kinds as a constant array; ``at`` is the feature's packed position."""
         position = {name: at for at, name in enumerate(columns)}
         absent = [feature for feature in self.features(*kinds) if feature not in position]
         if absent:
-            raise ValueError(f"The columns {absent} are absent, or of another type than in training")
+            raise ValueError(f"The columns {absent} are absent, or have changed their type")
         rules = [{"at": position[i.feature], **vars(i)} for i in self.inputs if i.kind in kinds]
         fields = "at int, kind string, median double, center double, scale double"
         return constant(rules, f"array<struct<{fields}, levels array<string>>>")
 
 
-def fit_preparation(training: Packed) -> Preparation:
+def fit_preparation(training: Packed, scale: bool = True) -> Preparation:
     """Learn the preparation from all the given rows."""
-    return fit_preparations(training, {"all": F.lit(True)})["all"]
+    return fit_preparations(training, {"all": F.lit(True)}, scale)["all"]
 
 
-def fit_preparations(packed: Packed, subsets: Mapping[Name, Column]) -> dict[Name, Preparation]:
+def fit_preparations(
+    packed: Packed, subsets: Mapping[Name, Column], scale: bool = True
+) -> dict[Name, Preparation]:
     """Learn one preparation from each subset of the rows, all in the same passes over the data.
 
     What is collected is bounded by the width of the table: one row per numeric column, and per
-    text column at most one row for each hundredth of the rows.
+    text column at most one level for each hundredth of the rows.
     """
     memberships = F.array(*(F.when(inside, n) for n, inside in enumerate(subsets.values())))
     rows = packed.rows.select(F.explode(memberships).alias("subset"), "numbers", "texts")
     rows = rows.where(F.col("subset").isNotNull())
     sizes = list(packed.rows.agg(*(F.count_if(inside) for inside in subsets.values())).first())
     cells = rows.select("subset", elements("numbers", "at", "value"))
-    summaries = (
-        lambda: exact_quantiles(cells, ["subset", "at"], {"median": 0.5}),
-        lambda: _moments(cells),
-        lambda: _common_levels(rows, sizes),
-    )
-    medians, moments, levels = in_parallel(
-        rows.sparkSession, lambda build: {(r.subset, r.at): r for r in build().collect()}, summaries
+
+    def keyed(summary: DataFrame) -> dict[tuple[int, int], Row]:
+        return {(row.subset, row.at): row for row in summary.collect()}
+
+    medians, moments, levels = side_by_side(
+        rows.sparkSession,
+        lambda: keyed(_medians(cells)) if packed.numeric else {},
+        lambda: keyed(_moments(cells)) if packed.numeric and scale else {},
+        lambda: keyed(_common_levels(rows, sizes)) if packed.text else {},
     )
 
     def assemble(subset: int) -> Preparation:
         values, flags, indicators = [], [], []
         for at, feature in enumerate(packed.numeric):
-            seen = moments.get((subset, at))
-            n_missing = sizes[subset] - (seen.n_values if seen else 0)
-            if seen:
-                values.append(_value_input(feature, seen, medians[subset, at].median, n_missing))
-            if n_missing:
-                flags.append(_flag_input(feature, n_missing / sizes[subset]))
+            given = medians.get((subset, at))
+            missing_share = (sizes[subset] - given.n_values) / sizes[subset] if given else 1.0
+            if given:
+                item = ModelInput(feature, feature, VALUE, given.median)
+                values.append(_scaled(item, moments[subset, at], missing_share) if scale else item)
+            if missing_share:
+                flags.append(_flag_input(feature, missing_share))
         for at, feature in enumerate(packed.text):
             if (subset, at) in levels:
                 indicators += _level_inputs(feature, levels[subset, at])
         inputs = values + flags + indicators
         names = distinct_names(item.name for item in inputs)
-        return Preparation(tuple(replace(i, name=n) for i, n in zip(inputs, names, strict=True)))
+        fitted = Preparation(tuple(replace(i, name=n) for i, n in zip(inputs, names, strict=True)))
+        return fitted if scale else fitted.unscaled()
 
     return {name: assemble(subset) for subset, name in enumerate(subsets)}
 
@@ -217,12 +226,15 @@ def is_common_level(n_level_rows: Column, n_training_rows: Column) -> Column:
     return n_level_rows * MIN_LEVEL_SHARE.denominator >= n_training_rows * MIN_LEVEL_SHARE.numerator
 
 
+def _medians(cells: DataFrame) -> DataFrame:
+    return exact_quantiles(cells, ["subset", "at"], {"median": 0.5})
+
+
 def _moments(cells: DataFrame) -> DataFrame:
     return (
         cells.where(F.col("value").isNotNull())
         .groupBy("subset", "at")
         .agg(
-            F.count("*").alias("n_values"),
             F.avg("value").alias("mean"),
             F.var_pop("value").alias("variance"),
             (F.min("value") == F.max("value")).alias("is_constant"),
@@ -244,14 +256,13 @@ def _common_levels(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
     )
 
 
-def _value_input(feature: str, seen: Row, median: float, n_missing: int) -> ModelInput:
+def _scaled(value: ModelInput, given: Row, missing_share: float) -> ModelInput:
     """The mean and deviation of the filled column follow from those of its given values."""
-    if seen.is_constant:
-        return ModelInput(feature, feature, VALUE, median, center=median)
-    filled_share, shift = n_missing / (n_missing + seen.n_values), median - seen.mean
-    variance = (1 - filled_share) * (seen.variance + filled_share * shift * shift)
-    center = seen.mean + filled_share * shift
-    return ModelInput(feature, feature, VALUE, median, center, math.sqrt(variance) or 1.0)
+    if given.is_constant:
+        return replace(value, center=value.median)
+    shift = value.median - given.mean
+    deviation = math.sqrt((1 - missing_share) * (given.variance + missing_share * shift * shift))
+    return replace(value, center=given.mean + missing_share * shift, scale=deviation or 1.0)
 
 
 def _flag_input(feature: str, share: float) -> ModelInput:

@@ -1,7 +1,7 @@
 """How well scores rank defaults: ROC and precision-recall curves and the areas under them.
 
-The functions take rows with a ``score`` and a 0/1 ``target`` and work per group ``by``. Equal scores
-are counted together first, so ties are handled exactly and cost nothing.
+The functions take rows with a ``score`` and a 0/1 ``target`` and work per group ``by``. Equal
+scores are counted together first, so ties are handled exactly and cost nothing.
 """
 
 from __future__ import annotations
@@ -131,4 +131,5 @@ def approximate_score_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame
         on_edge = F.get(number_array(edges), passed - 1) == score
         scores = scores.withColumn("_edges_passed", count_at_or_below(edges, score))
         scores = scores.withColumn(SCORE, F.when(on_edge, 2 * passed - 1).otherwise(2 * passed))
-    return score_metrics(scores, by).select(*by, "n_rows", "n_default", "roc_auc", "average_precision")
+    metrics = score_metrics(scores, by)
+    return metrics.select(*by, "n_rows", "n_default", "roc_auc", "average_precision")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.aggregates import share_where, sum_or_zero
 from riskloom.functions.scalars import at_least, flag, ratio
-from riskloom.operators.joins import restrict_to_keys
-from riskloom.runtime import materialize
+from riskloom.operators.joins import prefilter
+from riskloom.runtime import checkpoint
 from riskloom.sources.schemas import APPLICANT, TARGET
 from riskloom.sources.store import Batch, StoredTable
 
@@ -94,7 +94,7 @@ def default_rate_by_lateness(applications: DataFrame, payments: DataFrame) -> Da
 
 
 class RepaymentLedger:
-    """Stored repayment totals that take in deliveries of payments without rereading earlier ones."""
+    """Stored repayment totals that take in new payments without rereading the earlier ones."""
 
     def __init__(self, table: StoredTable):
         self._table = table
@@ -107,8 +107,8 @@ class RepaymentLedger:
         origin = {"first_delivery": F.lit(delivery), "last_delivery": F.lit(delivery)}
         totals = repayment_totals(payments).withColumns(origin)
         if self._table.exists():
-            totals = materialize(totals)
-            (stored,) = restrict_to_keys([self._table.read()], totals, APPLICANT)
+            totals = checkpoint(totals)
+            (stored,) = prefilter([self._table.read()], totals, APPLICANT)
             totals = _add_totals(totals, stored)
         self._table.upsert(totals, APPLICANT, batch)
         return True

@@ -45,16 +45,20 @@ def text_cells(
 
 
 def summarize_columns(
-    frame: DataFrame, columns: Sequence[str], measures: Mapping[str, str]
+    frame: DataFrame,
+    columns: Sequence[str],
+    measures: Mapping[str, str],
+    exceptions: Mapping[str, Mapping[str, str]] | None = None,
 ) -> DataFrame:
     """One row ``(feature, *measures)`` per column, from a single pass, even over an empty table.
 
-    A measure is a SQL aggregate in which ``{}`` stands for the column.
+    A measure is a SQL aggregate in which ``{}`` stands for the column. ``exceptions`` gives some
+    columns other aggregates under the same names.
     """
     records = []
     for column in columns:
-        quoted = identifier(column)
-        fields = [f"{sql.replace('{}', quoted)} AS {name}" for name, sql in measures.items()]
+        quoted, own = identifier(column), (exceptions or {}).get(column, measures)
+        fields = [f"{sql.replace('{}', quoted)} AS {name}" for name, sql in own.items()]
         records.append(f"struct({text(column)} AS feature, {', '.join(fields)})")
     summary = frame.agg(F.expr(f"array({', '.join(records)})").alias("records"))
     return summary.select(F.inline_outer("records"))

@@ -43,7 +43,7 @@ def roll_up(
 ) -> DataFrame:
     """One row per non-null ``key`` with these columns:
 
-    * ``<prefix>_<name>`` for each condition in ``counts``; by default ``<prefix>_count`` of all rows;
+    * ``<prefix>_<name>`` for each condition in ``counts``, by default just ``<prefix>_count``;
     * ``<prefix>_<column>_<statistic>`` for each numeric column but the ids, skipping nulls;
     * ``<prefix>_<column>_<level>_rate``, the level's share of the key's non-null values.
 

@@ -12,17 +12,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom.functions.scalars import count_at_or_below
+from riskloom.functions.sqltext import array_of, number
 from riskloom.runtime import broadcast_if_small, checkpoint
 
 SLAB_ROWS = 250_000
 MAX_SLABS = 16_384
 
 
-def slab_count(n_rows: int) -> int:
-    """Into how many slabs to cut so many rows."""
-    return min(MAX_SLABS, n_rows // SLAB_ROWS + 1)
-
-
 def running_totals(
     counts: DataFrame, by: Sequence[str], order: Column, sums: Sequence[str]
 ) -> DataFrame:
@@ -32,27 +28,16 @@ def running_totals(
     are thus collapsed already, and quantiles of the order give slabs of equal size.
     """
     counts = checkpoint(counts)
-    n_slabs = slab_count(counts.count())
+    n_slabs = min(MAX_SLABS, counts.count() // SLAB_ROWS + 1)
     if n_slabs == 1:
-        return counts.withColumns(_window_sums(by, [order], sums))
-    steps = F.expr(f"array({', '.join(f'{n / n_slabs}D' for n in range(1, n_slabs))})")
+        return counts.withColumns(_window_sums(by, order, sums))
+    steps = array_of((number(n / n_slabs) for n in range(1, n_slabs)), "double")
     edges = counts.agg(F.percentile_approx(order, steps, 10 * n_slabs)).first()[0]
-    slab = count_at_or_below(sorted(set(edges)), order)
-    return running_totals_by_slab(counts, by, slab, [order], sums)
-
-
-def running_totals_by_slab(
-    rows: DataFrame,
-    by: Sequence[str],
-    slab: Column,
-    order: Sequence[Column | str],
-    sums: Sequence[str],
-) -> DataFrame:
-    """:func:`running_totals` for a known ``slab`` number, which must never fall along ``order``."""
-    rows = rows.withColumn("_slab", slab)
-    slabs = rows.groupBy(*by, "_slab").agg(*(F.sum(name).alias(name) for name in sums))
+    rows = counts.withColumn("_slab", count_at_or_below(sorted(set(edges)), order))
     offsets = (
-        slabs.withColumns(_window_sums(by, ["_slab"], sums))
+        rows.groupBy(*by, "_slab")
+        .agg(*(F.sum(name).alias(name) for name in sums))
+        .withColumns(_window_sums(by, F.col("_slab"), sums))
         .withColumns({f"running_{name}": F.col(f"running_{name}") - F.col(name) for name in sums})
         .drop(*sums)
     )
@@ -61,13 +46,11 @@ def running_totals_by_slab(
     return rows.join(broadcast_if_small(offsets), [*by, "_slab"]).withColumns(running).drop("_slab")
 
 
-def _up_to_row(by: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
-    return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+def _up_to_row(by: Sequence[str], order: Column) -> WindowSpec:
+    return Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
 
 
-def _window_sums(
-    by: Sequence[str], order: Sequence[Column | str], sums: Sequence[str]
-) -> dict[str, Column]:
+def _window_sums(by: Sequence[str], order: Column, sums: Sequence[str]) -> dict[str, Column]:
     so_far = _up_to_row(by, order)
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     running = {f"running_{name}": F.sum(name).over(so_far) for name in sums}

@@ -1,27 +1,34 @@
 """Splits, folds and samples of exact size that depend only on the seed, the ids and the labels.
 
-Rows are shuffled by sorting on a seeded hash of their id. Unlike ``randomSplit`` and ``sampleBy``,
-that gives exact counts, and the same rows for any file layout and after any retry.
+Every applicant draws a lot, a seeded hash of their id. A part of a class is then the rows between
+two lots, which two narrow scans find. Membership is a plain expression, so the rows themselves are
+never sorted, shuffled or joined. Unlike ``randomSplit`` and ``sampleBy``, this gives exact counts,
+and the same rows for any file layout and after any retry.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.running import running_totals_by_slab, slab_count
+from riskloom.functions.scalars import flag
 from riskloom.runtime import collect_bounded
 from riskloom.sources.schemas import APPLICANT, TARGET
 
 SPLITS = TRAIN, VALIDATION, TEST = "train", "validation", "test"
 DEFAULT_SEED = 42
-MAX_CLASSES = 100
+MAX_CLASSES = 16
+# Lots are counted in ranges that share this many leading bits. Only a few ranges are ever sorted.
+RANGE_BITS = 12
+
+# A number of rows for each class.
+Quotas = Mapping[int, int]
 
 
 @dataclass(frozen=True)
@@ -49,11 +56,14 @@ def in_split(name: str) -> Column:
 
 
 def lot(seed: int, purpose: str) -> Column:
-    """An applicant's pseudo-random 64-bit number; numbers of different purposes are unrelated."""
+    """An applicant's pseudo-random 64-bit number; numbers of different purposes are unrelated.
+
+    The hash is one-to-one on 64-bit ids, so no two applicants draw the same lot.
+    """
     return F.xxhash64(F.lit(f"{seed}:{purpose}"), F.col(APPLICANT).cast("long"))
 
 
-def apportion(n_rows: int, class_sizes: Mapping[int, int]) -> dict[int, int]:
+def apportion(n_rows: int, class_sizes: Quotas) -> dict[int, int]:
     """Share ``n_rows`` among the classes in proportion to their sizes, by largest remainder."""
     total = max(sum(class_sizes.values()), 1)
     quotas = {label: n_rows * size // total for label, size in class_sizes.items()}
@@ -63,20 +73,110 @@ def apportion(n_rows: int, class_sizes: Mapping[int, int]) -> dict[int, int]:
     return quotas
 
 
+class Draw:
+    """The rows of each class in the order of their lots. Unstratified, all rows form one class."""
+
+    def __init__(self, labelled: DataFrame, lots: Column, stratify: bool = True):
+        if TARGET not in labelled.columns:
+            raise ValueError(f"The applications have no '{TARGET}' column")
+        self._lot, self._label = lots, F.col(TARGET) if stratify else F.lit(0)
+        self._rows = labelled.select(
+            self._label.alias("label"),
+            F.shiftright(lots, 64 - RANGE_BITS).alias("range"),
+            lots.alias("lot"),
+        )
+        counts = self._rows.groupBy("label", "range").count()
+        self._ranges = collect_bounded(counts, MAX_CLASSES << RANGE_BITS, "ranges of classes")
+        self.sizes: Counter[int] = Counter()
+        for label, _, n_rows in self._ranges:
+            self.sizes[label] += n_rows
+        if None in self.sizes:
+            raise ValueError(f"{self.sizes[None]:,} applications have no {TARGET}")
+        self._ranges.sort()
+
+    def among_first(self, quotas: Sequence[Quotas]) -> list[Column]:
+        """For each of the quotas, whether a row is among that many first rows of its class."""
+        cuts = {cut for each in quotas for cut in each.items() if 0 < cut[1] < self.sizes[cut[0]]}
+        last_lots = self._lots_at(cuts) if cuts else {}
+
+        def is_within(each: Quotas) -> Column:
+            within = self._label.isin([label for label in each if each[label] >= self.sizes[label]])
+            for label, quota in sorted(cuts & each.items()):
+                within |= (self._label == label) & (self._lot <= last_lots[label, quota])
+            return within
+
+        return [is_within(each) for each in quotas]
+
+    def _lots_at(self, places: set[tuple[int, int]]) -> dict[tuple[int, int], int]:
+        """The lot at each ``(label, place)``, counting a class's places from 1."""
+        spots = {self._locate(*place): place for place in places}
+        _, ranges, ranks = zip(*spots, strict=True)
+        rank = F.row_number().over(Window.partitionBy("label", "range").orderBy("lot"))
+        ranked = self._rows.where(F.col("range").isin(*ranges)).withColumn("rank", rank)
+        rows = ranked.where(F.col("rank").isin(*ranks)).collect()
+        lots = {(row.label, row.range, row.rank): row.lot for row in rows}
+        return {place: lots[spot] for spot, place in spots.items()}
+
+    def _locate(self, label: int, place: int) -> tuple[int, int, int]:
+        """The label, the range that holds a place of its class, and the rank within that range."""
+        for _, lot_range, n_rows in (row for row in self._ranges if row[0] == label):
+            if place <= n_rows:
+                return label, lot_range, place
+            place -= n_rows
+        raise IndexError(f"Class {label} has too few rows")
+
+
+def split_of(
+    labelled: DataFrame, plan: SplitPlan = SplitPlan(), seed: int = DEFAULT_SEED
+) -> Column:
+    """The split of each row of ``labelled``: 'train', 'validation' or 'test'."""
+    draw = Draw(labelled, lot(seed, "split"), plan.stratify)
+    n_test, n_validation = plan.sizes(draw.sizes.total())
+    test = Counter(apportion(n_test, draw.sizes))
+    validation = Counter(apportion(n_validation, draw.sizes - test))
+    is_test, is_held_out = draw.among_first([test, test + validation])
+    return F.when(is_test, TEST).when(is_held_out, VALIDATION).otherwise(TRAIN)
+
+
+def fold_of(labelled: DataFrame, n_folds: int, seed: int = DEFAULT_SEED) -> Column:
+    """The fold of each row of ``labelled``, from 0.
+
+    Folds get as many rows as dealing them out in turn, one class after the other, would give. So
+    their sizes differ by at most one, in total and in each class.
+    """
+    draw, n_dealt = Draw(labelled, lot(seed, f"{n_folds} folds")), 0
+    shares = {}
+    for label, size in sorted(draw.sizes.items()):
+        shares[label] = [len(range((n - n_dealt) % n_folds, size, n_folds)) for n in range(n_folds)]
+        n_dealt += size
+    borders = [{label: sum(shares[label][:n]) for label in shares} for n in range(1, n_folds)]
+    return sum((flag(~is_before) for is_before in draw.among_first(borders)), F.lit(0))
+
+
+def in_samples(
+    labelled: DataFrame, sample_sizes: Sequence[int], stratify: bool, seed: int = DEFAULT_SEED
+) -> list[Column]:
+    """Per size, whether a row of ``labelled`` is in that sample; all are, if there are no more."""
+    draw = Draw(labelled, lot(seed, "sample"), stratify)
+    n_rows = draw.sizes.total()
+    return draw.among_first([apportion(min(size, n_rows), draw.sizes) for size in sample_sizes])
+
+
 def assign_splits(
     labelled: DataFrame, plan: SplitPlan = SplitPlan(), seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Each applicant's id, target and ``split``: 'train', 'validation' or 'test'."""
-    shuffled, sizes = _shuffle(labelled, lot(seed, "split"), plan.stratify)
-    n_test, n_validation = plan.sizes(sum(sizes.values()))
-    test = apportion(n_test, sizes)
-    validation = apportion(n_validation, {label: sizes[label] - test[label] for label in sizes})
-    split = (
-        F.when(F.col("place") <= _of_class(test), TEST)
-        .when(F.col("place") <= _of_class(test) + _of_class(validation), VALIDATION)
-        .otherwise(TRAIN)
-    )
-    return shuffled.select(APPLICANT, TARGET, split.alias("split"))
+    """Each applicant's id, target and ``split``."""
+    return labelled.select(APPLICANT, TARGET, split_of(labelled, plan, seed).alias("split"))
+
+
+def draw_samples(
+    labelled: DataFrame, sample_sizes: Sequence[int], stratify: bool, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """``sample_size``, id and target of each sample's rows."""
+    memberships = zip(in_samples(labelled, sample_sizes, stratify, seed), sample_sizes, strict=True)
+    drawn_into = F.explode(F.array(*(F.when(is_in, size) for is_in, size in memberships)))
+    members = labelled.select(drawn_into.alias("sample_size"), APPLICANT, TARGET)
+    return members.where(F.col("sample_size").isNotNull())
 
 
 def check_splits(assignment: DataFrame, labelled: DataFrame) -> None:
@@ -93,7 +193,7 @@ def check_splits(assignment: DataFrame, labelled: DataFrame) -> None:
 def split_census(assignment: DataFrame) -> tuple[dict[str, int], int]:
     """The size of each split, and a digest that changes if any id, target or split does.
 
-    A repeated id fails, since it could carry a training row into the test split.
+    A repeated id fails, since its rows would draw the same lot.
     """
     n_applicants, digest, *sizes = assignment.agg(
         F.count_distinct(APPLICANT),
@@ -103,60 +203,3 @@ def split_census(assignment: DataFrame) -> tuple[dict[str, int], int]:
     if n_applicants != sum(sizes):
         raise ValueError(f"{APPLICANT} must be filled and unique in the labelled applications")
     return dict(zip(SPLITS, sizes, strict=True)), digest or 0
-
-
-def assign_folds(
-    labelled: DataFrame, folds: Mapping[str, int], seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Each applicant's id and target, and for each entry of ``folds`` a column of fold numbers.
-
-    Rows are dealt out in turn, one class after the other, so the folds' sizes differ by at most
-    one, in total and in each class.
-    """
-    shuffled, sizes = _shuffle(labelled, lot(seed, "folds"), stratify=True)
-    dealt_before = dict(zip(sizes, accumulate(sizes.values(), initial=0), strict=False))
-    turn = _of_class(dealt_before) + F.col("place") - 1
-    columns = ((turn % n_folds).cast("int").alias(name) for name, n_folds in folds.items())
-    return shuffled.select(APPLICANT, TARGET, *columns)
-
-
-def draw_samples(
-    labelled: DataFrame, sample_sizes: tuple[int, ...], stratify: bool, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """``sample_size``, id and target of each sample's rows: all rows if there are no more."""
-    shuffled, sizes = _shuffle(labelled, lot(seed, "sample"), stratify)
-    n_rows = sum(sizes.values())
-    drawn_into = [
-        F.when(F.col("place") <= _of_class(apportion(min(size, n_rows), sizes)), size)
-        for size in sample_sizes
-    ]
-    sample_size = F.explode(F.array_compact(F.array(*drawn_into))).alias("sample_size")
-    return shuffled.select(sample_size, APPLICANT, TARGET)
-
-
-def _shuffle(
-    labelled: DataFrame, order: Column, stratify: bool
-) -> tuple[DataFrame, dict[int, int]]:
-    """Each row's ``place`` from 1 in its ``stratum``, and the size of each stratum."""
-    if TARGET not in labelled.columns:
-        raise ValueError(f"The applications have no '{TARGET}' column")
-    stratum = F.col(TARGET) if stratify else F.lit(0)
-    rows = labelled.select(APPLICANT, TARGET, stratum.alias("stratum"), order.alias("lot"))
-    sizes = dict(collect_bounded(rows.groupBy("stratum").count(), MAX_CLASSES, "classes"))
-    if None in sizes:
-        raise ValueError(f"{sizes[None]:,} applications have no {TARGET}")
-    sizes = dict(sorted(sizes.items()))
-    n_slabs = slab_count(sum(sizes.values()))
-    if n_slabs == 1:
-        in_order = Window.partitionBy("stratum").orderBy("lot", APPLICANT)
-        return rows.withColumn("place", F.row_number().over(in_order)), sizes
-    # Hashes are spread evenly, so equal ranges of them are slabs of equal size.
-    slab = F.floor(F.col("lot") / 2.0**64 * n_slabs)
-    counted = rows.withColumn("rows", F.lit(1))
-    ranked = running_totals_by_slab(counted, ["stratum"], slab, ["lot", APPLICANT], ["rows"])
-    return ranked.withColumnRenamed("running_rows", "place"), sizes
-
-
-def _of_class(numbers: Mapping[int, int]) -> Column:
-    chosen = (F.when(F.col("stratum") == label, number) for label, number in numbers.items())
-    return F.coalesce(*chosen, F.lit(0).cast("long"))

@@ -153,8 +153,8 @@ def threshold_grid(source: str) -> str:
 def inherited_model(table: str, key: str) -> str:
     """Common table expressions that take applications through ``saved_model``, leaf by leaf.
 
-    ``inputs`` has each row's feature values, ``players`` whether it passes all tests of a feature on
-    the way to a leaf, and ``chances`` its probability of default.
+    ``inputs`` has each row's feature values, ``players`` whether it passes all tests of a feature
+    on the way to a leaf, and ``chances`` its probability of default.
     """
     known = f"""(
         SELECT *, {RATIOS["credit_term"]} AS credit_term

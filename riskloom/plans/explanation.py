@@ -86,7 +86,7 @@ def linear_model_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def interpret_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: RunConfig = RunConfig()
 ) -> DataFrame:
-    """Rank the inputs of the model in ``out_dir``, which gets boosted trees first if it has none."""
+    """Rank the inputs of the model saved in ``out_dir``; without one, fit boosted trees first."""
     run = ModelRun(spark, data_dir, out_dir, config)
     run.train_if_absent()
     return run.explain(run.bundles.load())

@@ -23,9 +23,9 @@ from riskloom.sources.store import Store
 def load_application_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store delivered lines as typed ``applications`` or ``rejected_lines``; return each one's fate.
+    """Store delivered lines as typed ``applications`` or as ``rejected_lines``.
 
-    A rerun replaces both tables.
+    Returns each line's status and fields. A rerun replaces both tables.
     """
     store = Store(spark, out_dir)
     with cached(classify_lines(Tables(spark, data_dir)["application_lines"])) as classified:
@@ -39,6 +39,6 @@ def load_history_folders(
     out_dir: str | None = None,
     feeds: Sequence[str] = tuple(HISTORY_SCHEMAS),
 ) -> DataFrame:
-    """Store the CSV history feeds as typed tables, and return totals to check with their senders."""
+    """Store the CSV history feeds as typed tables, and return control totals of each column."""
     loaded = load_history_feeds(Tables(spark, data_dir), Store(spark, out_dir), feeds)
     return stack_named({name: control_totals(rows) for name, rows in loaded.items()}, "table_name")

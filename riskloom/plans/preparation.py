@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import numeric_columns, text_columns
-from riskloom.functions.sqltext import constant
+from riskloom.functions.sqltext import constant, text_array
 from riskloom.operators.cleaning import clean_form
 from riskloom.operators.history import roll_up_payments
 from riskloom.operators.matrix import widen
 from riskloom.operators.preparation import (
-    INFREQUENT,
     LEVEL,
     MISSING,
     VALUE,
@@ -81,23 +80,25 @@ def onehot_encode_rare_levels(
     tables = Tables(spark, data_dir)
     columns = text_columns(tables["application_train"])
     fitted, prepared = _prepare(tables, Store(spark, out_dir), columns, scale=False)
-    blocks = {name: {"feature": name, "start": 0, "slots": []} for name in columns}
-    for at, item in fitted.numbered(LEVEL, INFREQUENT):
-        block = blocks[item.feature]
-        block["start"] = at - len(block["slots"])
-        block["slots"].append({"kind": item.kind, "level": item.level})
-    fields = "feature string, start int, slots array<struct<kind string, level string>>"
-    slot = F.expr("int(nullif(array_position(slice(inputs, start + 1, size(slots)), 1D), 0)) - 1")
+    owners = [item.feature for item in fitted.inputs]
+    blocks = [
+        {"feature": name, "start": owners.index(name), "width": owners.count(name)}
+        for name in fitted.features()
+    ]
+    at = F.col("start") + F.col("slot")
+    kind = text_array(item.kind for item in fitted.inputs)[at]
+    level = text_array(item.level for item in fitted.inputs)[at]
     return (
-        _once_for_each(prepared, list(blocks.values()), fields)
-        .withColumn("slot", slot)
-        .selectExpr(
+        _once_for_each(prepared, blocks, "feature string, start int, width int")
+        .withColumn("place", F.expr("int(array_position(slice(inputs, start + 1, width), 1D))"))
+        .withColumn("slot", F.when(F.col("place") > 0, F.col("place") - 1))
+        .select(
             SUBMISSION,
             "feature",
-            "coalesce(slots[slot].kind, 'none') AS kind",
-            f"if(slots[slot].kind = '{LEVEL}', slots[slot].level, NULL) AS level",
+            F.coalesce(kind, F.lit("none")).alias("kind"),
+            F.when(kind == LEVEL, level).alias("level"),
             "slot",
-            "size(slots) AS width",
+            "width",
         )
     )
 
@@ -116,7 +117,7 @@ def history_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_imputation_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketched medians of the numeric form columns, which take one pass where exact ones take two."""
+    """Sketched medians of the numeric form columns: one pass, where exact ones take two."""
     cleaned = clean_form(Tables(spark, data_dir)["application_train"], flag_not_employed=False)
     sketches = approximate_quantiles(cleaned, numeric_columns(cleaned, NOT_ON_FORM), [0.5])
     return sketches.selectExpr("feature", "n_values", "n_missing", "quantiles[0] AS median")
@@ -126,9 +127,9 @@ def _prepare(
     tables: Tables, store: Store, columns: Sequence[str] | None, scale: bool
 ) -> tuple[Preparation, DataFrame]:
     """Fit and save a preparation; return it as reloaded, and the new applications under it."""
-    fitted = fit_preparation(pack_applications(tables["application_train"], only=columns))
+    fitted = fit_preparation(pack_applications(tables["application_train"], only=columns), scale)
     saved = store.document("preparation")
-    saved.write((fitted if scale else fitted.unscaled()).to_json())
+    saved.write(fitted.to_json())
     reloaded = Preparation.from_json(saved.read())
     new = pack_applications(tables["new_applications"], only=reloaded.features())
     return reloaded, reloaded.apply(new)

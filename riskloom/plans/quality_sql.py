@@ -16,7 +16,8 @@ from riskloom.sources.schemas import HISTORY_SCHEMAS, SCHEMAS
 _STORED = without_nan("application_train")
 _KINDS = """(
     SELECT column_name,
-           CASE column_type WHEN 'DOUBLE' THEN 'float' WHEN 'VARCHAR' THEN 'text' ELSE 'int' END kind
+           CASE column_type WHEN 'DOUBLE' THEN 'float' WHEN 'VARCHAR' THEN 'text' ELSE 'int' END
+               AS kind
     FROM (DESCRIBE application_train))"""
 _SENTINEL_TESTS = {
     "days_employed": "days_employed = 365243",

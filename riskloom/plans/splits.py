@@ -8,12 +8,14 @@ from riskloom.models.base import class_weights
 from riskloom.operators.sampling import (
     DEFAULT_SEED,
     SplitPlan,
-    assign_folds,
     assign_splits,
     check_splits,
     draw_samples,
+    fold_of,
 )
+from riskloom.runtime import in_parallel
 from riskloom.sources.catalog import Tables
+from riskloom.sources.schemas import APPLICANT, TARGET
 from riskloom.sources.store import Store
 
 # The usual size of each kind of sample, and a size for a quick look.
@@ -42,7 +44,9 @@ def stratified_split(
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's fold for tuning, and its fold for out-of-fold scoring."""
-    return assign_folds(Tables(spark, data_dir)["application_train"], FOLDS)
+    labelled = Tables(spark, data_dir)["application_train"]
+    folds = in_parallel(spark, lambda name: fold_of(labelled, FOLDS[name]).alias(name), FOLDS)
+    return labelled.select(APPLICANT, TARGET, *folds)
 
 
 def tuning_subsample(spark: SparkSession, data_dir: str) -> DataFrame:

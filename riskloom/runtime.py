@@ -51,14 +51,6 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet, so that later reads skip columns and row groups."""
-    spark = frame.sparkSession
-    path = fresh_folder(spark, "scratch")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for the length of a ``with`` block; lost parts are redone."""
@@ -68,14 +60,20 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """A narrow join side, computed now: broadcast if it has at most ``max_rows``, else stored."""
+def as_broadcast(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """A narrow join side, computed now and marked for broadcast; None if it has too many rows."""
     head = frame.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows:
-        return checkpoint(frame)
+        return None
     return F.broadcast(frame.sparkSession.createDataFrame(head))
 
 
+def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """:func:`as_broadcast` if the size allows, else a checkpoint for an ordinary join."""
+    small = as_broadcast(frame, max_rows)
+    return checkpoint(frame) if small is None else small
+
+
 def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
     """All rows of a result that has to be small; fails instead of returning only some of them."""
     rows = frame.limit(max_rows + 1).collect()

@@ -48,7 +48,8 @@ def read_csv(
     """
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"No CSV file or folder at {path}")
-    raw = spark.read.csv(path, multiLine=multi_line, enforceSchema=False, mode="FAILFAST", **_DIALECT)
+    reader = spark.read.options(enforceSchema=False, mode="FAILFAST", **_DIALECT)
+    raw = reader.csv(path, multiLine=multi_line)
     fields = {name.lower(): without_missing_tokens(F.col(identifier(name))) for name in raw.columns}
     absent = [name for name in schema.names if name not in fields and name not in optional]
     if absent:
@@ -68,7 +69,8 @@ def _infer_types(raw: DataFrame, fields: dict[str, Column]) -> dict[str, DataTyp
     if not fields:
         return {}
     words = raw.agg(*(F.count(f) - F.count(f.try_cast("double")) for f in fields.values())).first()
-    return {name: StringType() if n else DoubleType() for name, n in zip(fields, words, strict=True)}
+    kinds = (StringType() if n_words else DoubleType() for n_words in words)
+    return dict(zip(fields, kinds, strict=True))
 
 
 def _typed(field: Column, name: str, kind: DataType) -> Column:

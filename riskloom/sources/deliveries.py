@@ -35,9 +35,7 @@ def classify_lines(lines: DataFrame, schema: StructType = DELIVERED_APPLICATION)
     """
     line = F.col("line")
     records = lines.where((line != "") & ~line.startswith(f"{schema.names[0].upper()},"))
-    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    split = records.select(*LINE_ORIGIN, line, F.when(well_formed, fields).alias("_fields"))
+    split = records.select(*LINE_ORIGIN, line, _split_fields(line).alias("_fields"))
 
     texts = {field.name: f"_text_{field.name}" for field in schema}
     unquoted = {text: _unquote(F.get("_fields", n)) for n, text in enumerate(texts.values())}
@@ -48,7 +46,7 @@ def classify_lines(lines: DataFrame, schema: StructType = DELIVERED_APPLICATION)
     )
     unreadable = (F.col(text).isNotNull() & F.col(name).isNull() for name, text in texts.items())
     status = (
-        F.when(F.col("_fields").isNull(), "bad_shape")
+        F.when(~F.array_size("_fields").eqNullSafe(len(schema)), "bad_shape")
         .when(reduce(or_, unreadable), "bad_number")
         .when(F.col(APPLICANT).isNull(), "no_id")
         .when(~F.col(TARGET).isin(0, 1), "bad_target")
@@ -99,6 +97,14 @@ def load_history_feeds(
     return dict(zip(names, in_parallel(feeds.spark, load, names), strict=True))
 
 
+def _split_fields(line: Column) -> Column:
+    """The fields with their quotes, or null if a quote is astray. Most lines need no pattern."""
+    ended = F.concat(line, F.lit(","))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        ended.rlike(rf"\A(?:{_FIELD},)++\z"), F.regexp_extract_all(ended, F.lit(f"({_FIELD}),"))
+    )
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)

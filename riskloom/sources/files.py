@@ -38,7 +38,8 @@ class Location:
 
     def has_entry_like(self, pattern: str) -> bool:
         """Whether this is a folder with an entry that matches the glob ``pattern``."""
-        return not self.is_file() and bool(self._system.globStatus(self._path.suffix(f"/{pattern}")))
+        entries = self._path.suffix(f"/{pattern}")
+        return not self.is_file() and bool(self._system.globStatus(entries))
 
     def fingerprint(self) -> str:
         """A text that changes when files here are added, removed or replaced."""

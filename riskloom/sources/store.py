@@ -139,8 +139,8 @@ class StoredTable:
         state = self._state()
         parts = [*state.get("parts", []), self._write_part(rows)]
         applied = {**state.get("applied", {}), batch.source: batch.number}
-        schema = rows.schema.jsonValue()
-        self._listing.write(state | {"parts": parts, "schema": schema, "key": key, "applied": applied})
+        layout = {"schema": rows.schema.jsonValue(), "key": key}
+        self._listing.write(state | layout | {"parts": parts, "applied": applied})
 
     def _state(self) -> dict:
         return self._listing.read() or {}
@@ -176,5 +176,5 @@ class Store:
 
     def write_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side, and return them as stored."""
-        written = in_parallel(self.spark, lambda name: self.table(name).replace(tables[name]), tables)
+        written = in_parallel(self.spark, lambda n: self.table(n).replace(tables[n]), tables)
         return dict(zip(tables, written, strict=True))

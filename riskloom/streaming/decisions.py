@@ -1,56 +1,33 @@
-"""Streams that decide on applications with the inherited model."""
+"""Streams that decide on applications with the inherited model.
 
-from __future__ import annotations
+History features are stored when a stream starts, so that no batch reads the raw history.
+"""
 
-from collections.abc import Sequence
-from dataclasses import replace
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import numeric_columns
 from riskloom.models.evaluation import operating_threshold
-from riskloom.models.inherited import KNOWN_HISTORY, InheritedModel
-from riskloom.operators.joins import restrict_to_keys
-from riskloom.runtime import in_parallel
+from riskloom.models.inherited import InheritedModel
 from riskloom.sources.catalog import Tables
 from riskloom.sources.schemas import APPLICANT, SUBMISSION, SUBMITTED_AT
 from riskloom.sources.store import Batch, Store
 from riskloom.streaming.feeds import Pace, consume, read_feed
 
 
-class BatchScorer:
-    """The inherited model over stored history features, so that no batch reads the raw history."""
-
-    def __init__(self, tables: Tables, store: Store):
-        self._model = model = InheritedModel.load(tables)
-        self._threshold = operating_threshold(store)
-
-        def stored(feature: str) -> DataFrame:
-            table, (source, _) = store.table(f"feature_{feature}"), KNOWN_HISTORY[feature]
-            notes = {"version": tables.locate(source).fingerprint()}
-            if table.notes == notes:
-                return table.read()
-            return table.replace(model.history[feature], notes)
-
-        self._history = in_parallel(tables.spark, stored, model.history)
-
-    def decide(self, applications: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns, the probability of default and the decision."""
-        of_batch = restrict_to_keys(self._history, applications, APPLICANT)
-        model = replace(self._model, history=dict(zip(self._model.history, of_batch, strict=True)))
-        return model.decide(applications, keep, self._threshold).drop("inputs")
-
-
 def stream_score_applications(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Append a decision to ``submission_decisions`` for each application that arrives."""
     tables, store = Tables(spark, data_dir), Store(spark, out_dir)
-    scorer, table = BatchScorer(tables, store), store.table("submission_decisions")
+    model = InheritedModel.load(tables).with_stored_history(tables, store)
+    threshold, table = operating_threshold(store), store.table("submission_decisions")
 
     def append(submissions: DataFrame, batch: Batch) -> None:
-        table.append(scorer.decide(submissions, [SUBMISSION, APPLICANT]), batch)
+        decided = model.decide(submissions, [SUBMISSION, APPLICANT], threshold)
+        table.append(decided.drop("inputs"), batch)
 
     submissions = read_feed(tables, "new_applications", pace)
     numbers = submissions.select(*numeric_columns(submissions))
@@ -66,11 +43,12 @@ def stream_latest_decisions(
     The state holds that submission's numbers, so an older one that arrives late never replaces it.
     """
     tables, store = Tables(spark, data_dir), Store(spark, out_dir)
-    scorer, table = BatchScorer(tables, store), store.table("latest_decisions")
+    model = InheritedModel.load(tables).with_stored_history(tables, store)
+    threshold, table = operating_threshold(store), store.table("latest_decisions")
 
     def upsert(changed: DataFrame, batch: Batch) -> None:
-        decided = scorer.decide(changed, [APPLICANT, SUBMISSION, "n_submissions"])
-        table.upsert(decided, APPLICANT, batch)
+        decided = model.decide(changed, [APPLICANT, SUBMISSION, "n_submissions"], threshold)
+        table.upsert(decided.drop("inputs"), APPLICANT, batch)
 
     submissions = read_feed(tables, "new_applications", pace).where(F.col(APPLICANT).isNotNull())
     numbers = F.struct(*numeric_columns(submissions, exclude=[APPLICANT]))

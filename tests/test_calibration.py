@@ -53,7 +53,7 @@ def test_map_is_the_optimum(spark, rough_dir, scores, expected_maps, tmp_path, m
 
 def test_isotonic_fit_is_the_same_over_many_partitions(spark, scores, expected_maps):
     tally = pd.crosstab(*(usable(scores, "calibration")[name] for name in ("score", "target")))
-    outcomes = small_frame(spark, tally.itertuples(), "score double, repaid bigint, defaults bigint")
+    outcomes = small_frame(spark, tally.itertuples(), "score double, repaid long, defaults long")
     fitted = IsotonicMap.fit(outcomes.repartition(9))
     found = np.interp(tally.index, fitted.scores, fitted.rates)
     np.testing.assert_allclose(found, expected_maps["isotonic"](tally.index), atol=1e-12)
@@ -79,12 +79,14 @@ def test_selection_reports_every_method(spark, rough_dir, scores, expected_maps,
 
 
 def test_calibrated_curves_keep_all_rows_and_their_means(spark, rough_dir, scores, expected_maps):
-    curves, test = as_pandas(calibration.calibrated_reliability(spark, rough_dir)), usable(scores, "test")
+    curves = as_pandas(calibration.calibrated_reliability(spark, rough_dir))
+    test = usable(scores, "test")
     for method, mapped in expected_maps.items():
         bins = curves[curves["method"] == method].sort_values("bin")
         assert bins["n_rows"].sum() == len(test) and bins["mean_score"].is_monotonic_increasing
         means = np.average(bins[["mean_score", "default_rate"]], axis=0, weights=bins["n_rows"])
-        assert means == pytest.approx([mapped(test["score"]).mean(), test["target"].mean()], abs=1e-6)
+        expected = [mapped(test["score"]).mean(), test["target"].mean()]
+        assert means == pytest.approx(expected, abs=1e-6)
 
 
 def test_too_little_to_fit_on_gives_fewer_maps(spark):

@@ -113,7 +113,7 @@ def test_a_restart_fits_nothing_and_decides_alike(spark, tiny_dir, tmp_path, mon
     for name, spy in spies.items():
         monkeypatch.setattr(lifecycle, name, spy)
     runs = as_pandas(rerun_without_training(spark, tiny_dir, str(tmp_path), FORM_ONLY))
-    first, second = (rows.set_index("submission_id").sort_index() for _, rows in runs.groupby("run"))
+    first, second = (run.set_index("submission_id").sort_index() for _, run in runs.groupby("run"))
     assert first.pop("trained").all() and not second.pop("trained").any()
     pd.testing.assert_frame_equal(first.drop(columns="run"), second.drop(columns="run"))
     store = Store(spark, str(tmp_path))

@@ -39,7 +39,8 @@ def test_metrics_summed_in_slabs_match_brute_force(spark, small_slabs):
     for row in score_metrics(small_frame(spark, rows, SCORES), ["split"]).collect():
         y, p = targets[groups == row.split], scores[groups == row.split]
         assert row.roc_auc == pytest.approx(pairwise_auc(y, p))
-        assert row.average_precision == pytest.approx(np.mean([y[p >= s].mean() for s in p[y == 1]]))
+        precisions = [y[p >= score].mean() for score in p[y == 1]]
+        assert row.average_precision == pytest.approx(np.mean(precisions))
         assert row.brier == pytest.approx(np.mean((p - y) ** 2))
 
 
@@ -55,7 +56,9 @@ def assert_close_to_exact(estimates, exact, key):
 def test_estimates_hold_for_crowded_and_tied_scores(spark):
     drawn = spark.range(90_000).selectExpr("id % 3 AS shape", "rand(1) AS u", "rand(2) AS v")
     scores = drawn.selectExpr(
-        "shape", "int(v < u * u) AS target", "array(0.5 + u * 1e-9, round(u, 1), pow(u, 40))[shape] score"
+        "shape",
+        "int(v < u * u) AS target",
+        "array(0.5 + u * 1e-9, round(u, 1), pow(u, 40))[shape] AS score",
     )
     by = ["shape"]
     assert_close_to_exact(approximate_score_metrics(scores, by), score_metrics(scores, by), "shape")

@@ -75,10 +75,10 @@ def test_boosting_matches_an_exhaustive_search(spark, examples):
         def worth(side):
             return slope[side].sum() ** 2 / (curve[side].sum() + 1)
 
-        forks = [(rows & (v < cut), rows & (v >= cut)) for v in x.T for cut in np.unique(v) if depth]
+        forks = [(rows & (v < cut), rows & (v >= cut)) for v in x.T for cut in np.unique(v)]
         allowed = [sides for sides in forks if min(curve[side].sum() for side in sides) >= 1]
         best = max([(rows,), *allowed], key=lambda sides: sum(map(worth, sides)))
-        if len(best) == 1:
+        if len(best) == 1 or depth == 0:
             return [rows]
         return [leaf for side in best for leaf in leaves_of(side, slope, curve, depth - 1)]
 
@@ -104,6 +104,23 @@ def test_boosting_over_many_blocks_grows_the_same_trees(examples, monkeypatch):
     assert fit_boosted(reshuffled, candidates, 42) == in_one_block
 
 
+def test_boosting_rebuilds_lost_blocks(spark, examples, monkeypatch):
+    candidates, with_trees = [BoostSettings(n_trees=4)], boosting._SpreadBlocks.with_trees
+    undisturbed = fit_boosted(examples, candidates, 42)
+
+    def with_trees_and_nothing_cached(blocks, trees):
+        updated = with_trees(blocks, trees)
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return updated
+
+    monkeypatch.setattr(boosting, "BLOCK_CELLS", 2000)
+    monkeypatch.setattr(boosting, "TREES_PER_MARGIN_UPDATE", 1)
+    monkeypatch.setattr(boosting, "UPDATES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting._SpreadBlocks, "with_trees", with_trees_and_nothing_cached)
+    assert fit_boosted(examples, candidates, 42) == undisturbed
+
+
 @pytest.mark.parametrize("n_rows", [3, 40])
 def test_tree_attributions_are_the_shapley_values(spark, n_rows):
     random, names = np.random.default_rng(4), list("abcd")
@@ -113,7 +130,8 @@ def test_tree_attributions_are_the_shapley_values(spark, n_rows):
         share = float(random.choice([0.0, 1.0, *random.random(5)]))
         return Check(str(random.choice(names)), float(random.integers(3)), below, if_null, share)
 
-    leaves = [Leaf(n // 3, random.normal(), tuple(draw_test() for _ in range(n % 7))) for n in range(30)]
+    paths = (tuple(draw_test() for _ in range(n % 7)) for n in range(30))
+    leaves = [Leaf(n // 3, random.normal(), tests) for n, tests in enumerate(paths)]
     x = random.choice([0.0, 1.0, 2.0, math.nan], size=(n_rows, len(names)))
 
     def worth(row, known):
@@ -145,7 +163,8 @@ def test_a_test_with_a_null_field_is_skipped(spark):
 @pytest.fixture(scope="module")
 def baseline(rough_dir):
     """The standardised new applications, and the exact baseline for a given ``c``."""
-    labelled, new = (load(rough_dir, n).to_pandas() for n in ("application_train", "new_applications"))
+    labelled = load(rough_dir, "application_train").to_pandas()
+    new = load(rough_dir, "new_applications").to_pandas()
     x, new_x = (
         rows[list(BASELINE_FEATURES)].replace({"days_employed": {NO_DATE: np.nan}})
         for rows in (labelled, new.set_index("submission_id").sort_index())

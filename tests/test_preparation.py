@@ -30,7 +30,8 @@ def fitted(training):
 
 
 def test_inputs_follow_from_what_training_had(spark, fitted):
-    new = small_frame(spark, [(1, None, None, 4.0, "unseen", "N"), (2, 3.0, 1, None, None, "Y")], FORM)
+    rows = [(1, None, None, 4.0, "unseen", "N"), (2, 3.0, 1, None, None, "Y")]
+    new = small_frame(spark, rows, FORM)
     found = by_key(fitted.unscaled().apply(pack(new)), "sk_id_curr")
     assert dict(zip(fitted.names, zip(found[1].inputs, found[2].inputs))) == {
         "gappy": (6, 3),

@@ -9,7 +9,7 @@ import pytest
 
 from riskloom.operators.sampling import SplitPlan, assign_splits, check_splits, split_census
 from riskloom.plans import splits
-from tests.support import as_pandas, by_key
+from tests.support import as_pandas, by_key, physical_plan
 
 
 def labelled_rows(spark, n_rows):
@@ -21,7 +21,7 @@ def assert_proportional(part, whole):
         assert abs((part["target"] == label).sum() - size * len(part) / len(whole)) < 1
 
 
-@pytest.mark.parametrize("n_rows", [0, 1, 20, 340, 1001])
+@pytest.mark.parametrize("n_rows", [0, 1, 20, 340, 100_001])
 def test_split_sizes_are_exact(spark, n_rows):
     rows = as_pandas(assign_splits(labelled_rows(spark, n_rows)))
     test, rest = rows[rows["split"] == "test"], rows[rows["split"] != "test"]
@@ -33,14 +33,18 @@ def test_split_sizes_are_exact(spark, n_rows):
     assert_proportional(validation, rest)
 
 
-def test_split_depends_on_the_seed_alone(spark, request):
+def test_split_depends_on_the_seed_alone(spark):
     labelled = labelled_rows(spark, 500)
     usual = by_key(assign_splits(labelled), "sk_id_curr")
     assert by_key(assign_splits(labelled, seed=1), "sk_id_curr") != usual
-    request.getfixturevalue("small_slabs")
     assert by_key(assign_splits(labelled.repartition(7)), "sk_id_curr") == usual
 
 
+def test_assignments_move_no_rows(spark, tiny_dir):
+    for job in (splits.stratified_folds, splits.tuning_subsample, splits.explanation_sample):
+        assert "Exchange" not in physical_plan(job(spark, tiny_dir))
+
+
 def test_stored_split_takes_its_plan_and_ignores_id_order(spark, small_dir):
     plan = SplitPlan(test=0.5, validation=0.1, stratify=False)
     rows = as_pandas(splits.stratified_split(spark, small_dir, plan=plan)).sort_values("sk_id_curr")

@@ -72,7 +72,8 @@ def test_reloading_lines_leaves_no_row_twice(spark, tiny_dir, tmp_path):
 
 
 def test_csv_round_trip_keeps_everything_but_missing_tokens(spark, tmp_path):
-    kept = [" padded ", 'a "quote", a comma', "two\nlines", "cr\r\nlf", "back\\", "zoë𝄞", "XNA", "#x"]
+    kept = [" padded ", 'a "quote", a comma', "two\nlines", "cr\r\nlf", "lone\rcr", "\n", '"']
+    kept += ["back\\", "zoë𝄞", "XNA", "#x", " ", '""', "nul\0", "tab\t"]
     rows = [(n, n / 7, note) for n, note in enumerate([*kept, *MISSING_TOKENS, None])]
     written = spark.createDataFrame([*rows, (None, float("nan"), "na")], SIMPLE)
     write_csv(written, f"{tmp_path}/t.csv")
@@ -100,9 +101,9 @@ def test_unreadable_csv_fails_with_a_reason(spark, tmp_path):
 
 
 def test_history_feeds_are_found_by_name_and_replaced(spark, tmp_path):
-    feeds, out = str(tmp_path), str(tmp_path / "out")
+    feeds, out, delivered = str(tmp_path), str(tmp_path / "out"), tmp_path / "Bureau_Balance.csv"
     for content in ("1,-1,C\n2,-2,X\n", "1,-3,NA\n"):
-        (tmp_path / "Bureau_Balance.csv").write_text(f"sk_id_bureau,months_balance,status\n{content}")
+        delivered.write_text(f"sk_id_bureau,months_balance,status\n{content}")
         totals = by_key(load_history_folders(spark, feeds, out, ["bureau_balance"]), "column_name")
     assert tuple(totals["status"]) == ("bureau_balance", "status", 1, 1, None, None, 0)
     assert Tables(spark, out)["bureau_balance"].collect() == [(1, -3, None)]

@@ -31,8 +31,8 @@ def assert_rank_is_close(values, quantile, estimate):
     if len(ordered) == 0:
         assert estimate is None
         return
-    places = math.floor((quantile - 0.001) * len(ordered)) - 1, math.ceil((quantile + 0.001) * len(ordered))
-    low, high = ordered.take(places, mode="clip")
+    first, last = ((quantile + error) * len(ordered) for error in (-0.001, 0.001))
+    low, high = ordered.take([math.floor(first) - 1, math.ceil(last)], mode="clip")
     assert low <= estimate <= high
 
 
@@ -59,7 +59,7 @@ def test_exact_quantiles_match_numpy(spark, request, in_slabs):
 
 def test_density_matches_the_sum_of_all_kernels(spark):
     random = np.random.default_rng(2)
-    groups = {"outlier": [*random.random(300), 1e4], "pair": [1.0, 2.0], "tied": [0.0] * 99 + [1e-3]}
+    groups = {"far": [*random.random(300), 1e4], "pair": [1.0, 2.0], "tied": [0.0] * 99 + [1e-3]}
     curves = as_pandas(density_curves(as_cells(spark, groups | {"flat": [0.1] * 7}), ["name"]))
     assert set(curves["name"]) == set(groups)
     for name, curve in curves.groupby("name"):
@@ -88,7 +88,8 @@ def test_undefined_correlations_are_null(spark):
 
 
 def test_a_share_on_a_border_goes_to_the_higher_bucket(spark):
-    gaps = spark.range(10).selectExpr(*(f"if(id < {n}, NULL, id) AS c{n}" for n in (0, 1, 2, 6, 10)))
+    columns = (f"if(id < {n_gaps}, NULL, id) AS c{n_gaps}" for n_gaps in (0, 1, 2, 6, 10))
+    gaps = spark.range(10).selectExpr(*columns)
     expected = {"complete": 1, "0-20": 1, "20-40": 1, "40-60": 0, "60-80": 1, "80-100": 1}
     assert dict(gap_buckets(gaps).collect()) == expected
 

@@ -58,11 +58,11 @@ def test_upserts_keep_the_newest_row_across_compaction(spark, table, monkeypatch
 
 
 def test_only_a_small_side_is_broadcast(spark):
-    sides = {limit: runtime.broadcast_if_small(spark.range(10), limit) for limit in (9, 10)}
-    hinted = {n: "broadcast" in s._jdf.queryExecution().logical().toString() for n, s in sides.items()}
-    assert hinted == {9: False, 10: True}
+    ten_rows = spark.range(10**7).where("id % 1000000 = 0")
+    sides = {limit: runtime.broadcast_if_small(ten_rows, limit) for limit in (9, 10)}
     assert all(side.count() == 10 for side in sides.values())
-    assert "BroadcastHashJoin" in physical_plan(spark.range(10**9).join(sides[10], "id"))
+    plans = {limit: physical_plan(spark.range(10**9).join(sides[limit], "id")) for limit in sides}
+    assert "Broadcast" in plans[10] and "Broadcast" not in plans[9]
 
 
 def test_a_bounded_collect_fails_rather_than_cuts(spark):

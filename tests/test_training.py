@@ -40,9 +40,8 @@ def drawn(spark):
 
 
 def test_test_rows_affect_no_fit_or_choice(drawn):
-    is_test = F.col("split") == "test"
     spoiled = drawn.withColumns(
-        {name: F.when(is_test, 1 - F.col(name)).otherwise(F.col(name)) for name in ("risk", "target")}
+        {name: F.expr(f"if(split = 'test', 1 - {name}, {name})") for name in ("risk", "target")}
     )
     usual, other = (select_model(pack(rows, ["split"]), QUICK) for rows in (drawn, spoiled))
     assert usual.scorer == other.scorer
