@@ -199,10 +199,14 @@ class ModelRun:
         )
         return ranking
 
-    def score(self, bundle: Bundle, applications: DataFrame) -> DataFrame:
-        """:meth:`decide` on raw applications, whose applicants may repeat, be new or be unknown."""
+    def score(self, bundle: Bundle, path: str | None = None) -> DataFrame:
+        """:meth:`decide` on the raw applications at ``path``, by default ``new_applications``.
+
+        Their applicants may repeat, be new or be unknown.
+        """
+        applications = self.tables.applications(path, bundle.scorer.preparation.categories)
         stored = (aggregate.features for aggregate in self._history(bundle.recipe).values())
-        wide = look_up(applications.drop(TARGET), stored, APPLICANT)
+        wide = look_up(applications, stored, APPLICANT)
         used = set(bundle.scorer.preparation.features())
         return self.decide(bundle, pack_applications(wide, only=used))
 

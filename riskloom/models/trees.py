@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +25,8 @@ from riskloom.session import ship_package
 from riskloom.sources.store import Store
 
 MAX_LEAVES = 1_000_000
+# Which features of a path a row passes is one byte, for paths with up to this many features.
+MAX_TABULATED_FEATURES = 8
 LEAF_TABLE = (
     "leaf_id bigint, tree_no int, leaf_value double, "
     "tests array<struct<feature string, cut double, below boolean, if_null boolean, share double>>"
@@ -181,12 +183,16 @@ def _leaf_shapley(value: float, shares: list[float], passed: list[np.ndarray]) -
     Rows differ only in which features they pass, so each such pattern is worked out just once.
     """
     n_features = len(shares)
-    if 2**n_features > len(passed[0]):
+    if n_features > MAX_TABULATED_FEATURES or 2**n_features > len(passed[0]):
         return value * _product_game(np.array(shares), np.array(passed))
-    every_pattern = np.arange(2**n_features) >> np.arange(n_features)[:, None] & 1
-    code = np.min_scalar_type(2**n_features).type
-    patterns = sum(outcome * code(1 << bit) for bit, outcome in enumerate(passed))
-    return (value * _product_game(np.array(shares), every_pattern)).take(patterns, axis=1)
+    patterns = sum(outcome * np.uint8(1 << bit) for bit, outcome in enumerate(passed))
+    return (value * _pattern_table(tuple(shares))).take(patterns, axis=1)
+
+
+@lru_cache(maxsize=4096)
+def _pattern_table(shares: tuple[float, ...]) -> np.ndarray:
+    every_pattern = np.arange(2 ** len(shares)) >> np.arange(len(shares))[:, None] & 1
+    return _product_game(np.array(shares), every_pattern)
 
 
 def _product_game(shares: np.ndarray, passed: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.aggregates import sum_or_zero
 from riskloom.functions.sqltext import array_of
 from riskloom.operators.quantiles import exact_quantiles
 from riskloom.runtime import broadcast_if_small
@@ -55,15 +56,16 @@ def histogram(cells: DataFrame, by: Sequence[str], n_bins: int = HISTOGRAM_BINS)
         )
     )
     place = F.least(F.floor(n_bins * (value - low) / span) + 1, F.lit(n_bins)).cast("int")
-    counts = cells.join(ranges, list(by)).groupBy(*by, place.alias("bin")).count()
-    bins = ranges.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(n_bins))))
-    n_rows = F.coalesce("count", F.lit(0))
-    return bins.join(counts, [*by, "bin"], "left").select(
-        *by,
-        "bin",
-        (low + (F.col("bin") - 1) * span / n_bins).alias("bin_start"),
-        n_rows.alias("n_rows"),
-        (n_rows / (F.col("n_values") * span / n_bins)).alias("density"),
+    placed = cells.select(*by, value).join(ranges, list(by)).withColumn("bin", place)
+    every_bin = ranges.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(n_bins))))
+    return (
+        placed.unionByName(every_bin, allowMissingColumns=True)
+        .groupBy(*by, "bin")
+        .agg(
+            F.first(low + (F.col("bin") - 1) * span / n_bins).alias("bin_start"),
+            F.count(value).alias("n_rows"),
+            (F.count(value) / F.first(F.col("n_values") * span / n_bins)).alias("density"),
+        )
     )
 
 
@@ -106,15 +108,17 @@ def density_curves(cells: DataFrame, by: Sequence[str]) -> DataFrame:
         .where(bandwidth > 0)
     )
     series = _kernel_series(cells.join(grids, list(by)), by)
-    heights = _kernel_heights(series.join(grids, list(by)), by)
+    heights = _kernel_heights(series.join(grids, list(by)))
     points = grids.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(DENSITY_POINTS - 1))))
     area = F.col("n_values") * bandwidth * math.sqrt(2 * math.pi)
-    return points.join(heights, [*by, "point"], "left").select(
-        *by,
-        "point",
-        F.expr("start + point * step").alias("x"),
-        bandwidth,
-        (F.coalesce("height", F.lit(0.0)) / area).alias("density"),
+    return (
+        heights.unionByName(points, allowMissingColumns=True)
+        .groupBy(*by, "point")
+        .agg(
+            F.expr("first(start + point * step)").alias("x"),
+            F.first(bandwidth).alias("bandwidth"),
+            (sum_or_zero("height") / F.first(area)).alias("density"),
+        )
     )
 
 
@@ -134,8 +138,8 @@ def _kernel_series(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _kernel_heights(series: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The sum of all kernels at each point that is within reach of any."""
+def _kernel_heights(series: DataFrame) -> DataFrame:
+    """The summed ``height`` of each cell's kernels at each ``point`` within their reach."""
     first = f"greatest(floor((center - {KERNEL_REACH}) * bandwidth / step), 0)"
     last = f"least(ceil((center + {KERNEL_REACH}) * bandwidth / step), {DENSITY_POINTS - 1})"
     t = F.col("distance")
@@ -143,6 +147,5 @@ def _kernel_heights(series: DataFrame, by: Sequence[str]) -> DataFrame:
     return (
         series.withColumn("point", F.expr(f"explode(sequence(int({first}), int({last})))"))
         .withColumn("distance", F.expr("point * step / bandwidth - center"))
-        .groupBy(*by, "point")
-        .agg(F.sum(F.exp(-t * t / 2) * F.greatest(polynomial, F.lit(0.0))).alias("height"))
+        .withColumn("height", F.exp(-t * t / 2) * F.greatest(polynomial, F.lit(0.0)))
     )

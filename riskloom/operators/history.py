@@ -14,6 +14,7 @@ from riskloom.operators.cleaning import NO_DATE, Ratio, add_ratios, null_sentine
 from riskloom.operators.joins import attach
 from riskloom.operators.repayment import add_payment_behaviour
 from riskloom.operators.rollup import Levels, chosen_levels, observed_levels, roll_up, top_levels
+from riskloom.runtime import side_by_side
 from riskloom.sources.schemas import APPLICANT, CREDIT
 
 # The categories of a credit at another lender.
@@ -86,8 +87,12 @@ def _with_applicant(rows: DataFrame) -> DataFrame:
 
 
 def _bureau_levels(tables: TableLookup) -> Levels:
-    categories = observed_levels(_with_applicant(tables["bureau"]), BUREAU_CATEGORIES)
-    return categories | observed_levels(tables["bureau_balance"], [MONTHLY_STATUS])
+    categories, statuses = side_by_side(
+        tables["bureau"].sparkSession,
+        lambda: observed_levels(_with_applicant(tables["bureau"]), BUREAU_CATEGORIES),
+        lambda: observed_levels(tables["bureau_balance"], [MONTHLY_STATUS]),
+    )
+    return categories | statuses
 
 
 def _bureau_features(tables: TableLookup, levels: Levels) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.runtime import as_broadcast
+from riskloom.runtime import if_small
 
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
@@ -47,8 +47,10 @@ def prefilter(tables: Iterable[DataFrame], rows: DataFrame, key: str) -> list[Da
 
     A small batch then filters the large tables as they are read, instead of shuffling them.
     """
-    keys = as_broadcast(rows.select(key).distinct())
-    return [table if keys is None else table.join(keys, key, "left_semi") for table in tables]
+    keys = if_small(rows.select(key).distinct())
+    if keys is None:
+        return list(tables)
+    return [table.join(F.broadcast(keys), key, "left_semi") for table in tables]
 
 
 def look_up(rows: DataFrame, lookups: Iterable[DataFrame], key: str) -> DataFrame:

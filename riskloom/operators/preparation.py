@@ -116,6 +116,10 @@ class Preparation:
         """The columns behind the inputs of some kinds, or behind all inputs."""
         return list(dict.fromkeys(i.feature for i in self.inputs if i.kind in kinds or not kinds))
 
+    @property
+    def categories(self) -> list[str]:
+        return self.features(LEVEL, INFREQUENT)
+
     def numbered(self, *kinds: str) -> list[tuple[int, ModelInput]]:
         """The inputs of some kinds, each with its position in the array."""
         return [(at, item) for at, item in enumerate(self.inputs) if item.kind in kinds]

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.scalars import at_most
 from riskloom.functions.sqltext import number
 from riskloom.operators.reshape import numeric_cells, summarize_columns
-from riskloom.operators.running import running_totals
-from riskloom.runtime import broadcast_if_small
+from riskloom.operators.running import exceeds_slab, running_totals, window_totals
+from riskloom.runtime import if_small
 
 # A band spans values within 1/64 of each other in natural logarithm, or about 1.6%.
 BANDS_PER_LOG_UNIT = 64
@@ -46,13 +46,16 @@ def values_at(cells: DataFrame, by: Sequence[str], positions: Mapping[str, Colum
     """
     value = F.col("value")
     banded = cells.where(value.isNotNull()).select(*by, value, _band(value).alias("_band"))
-    wanted = broadcast_if_small(_bands_holding(banded, by, list(positions.values())))
+    bands = _bands_holding(banded, by, list(positions.values()))
+    few_bands = if_small(bands)
     candidates = (
-        banded.join(wanted, [*by, "_band"])
+        banded.join(bands if few_bands is None else F.broadcast(few_bands), [*by, "_band"])
         .groupBy(*by, "_band", "_before", LAST_POSITION, "value")
         .agg(F.count("*").alias("copies"))
     )
-    ranked = running_totals(candidates, [*by, "_band"], value, ["copies"])
+    all_small = few_bands is not None and few_bands.where(exceeds_slab(F.col("_size"))).isEmpty()
+    add_totals = window_totals if all_small else running_totals
+    ranked = add_totals(candidates, [*by, "_band"], value, ["copies"])
     end = F.col("_before") + F.col("running_copies")
 
     def sorted_value(index: Column) -> Column:
@@ -93,7 +96,7 @@ def approximate_quantiles(
 def _band(value: Column) -> Column:
     """A number that never falls as ``value`` rises, and takes under 200,000 different values."""
     magnitude = F.least(F.log(F.abs(value)), F.lit(LOG_LIMIT)) + LOG_LIMIT
-    return (F.signum(value) * magnitude * BANDS_PER_LOG_UNIT).cast("int")
+    return F.coalesce((F.signum(value) * magnitude * BANDS_PER_LOG_UNIT).cast("int"), F.lit(0))
 
 
 def _bands_holding(banded: DataFrame, by: Sequence[str], positions: Sequence[Column]) -> DataFrame:
@@ -108,4 +111,4 @@ def _bands_holding(banded: DataFrame, by: Sequence[str], positions: Sequence[Col
         .withColumn(LAST_POSITION, F.sum(size).over(whole) - 1)
     )
     touched = ((position > before - 1) & (position < before + size) for position in positions)
-    return bands.where(reduce(or_, touched)).drop("_size")
+    return bands.where(reduce(or_, touched))

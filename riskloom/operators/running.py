@@ -30,14 +30,13 @@ def running_totals(
     counts = checkpoint(counts)
     n_slabs = min(MAX_SLABS, counts.count() // SLAB_ROWS + 1)
     if n_slabs == 1:
-        return counts.withColumns(_window_sums(by, order, sums))
+        return window_totals(counts, by, order, sums)
     steps = array_of((number(n / n_slabs) for n in range(1, n_slabs)), "double")
     edges = counts.agg(F.percentile_approx(order, steps, 10 * n_slabs)).first()[0]
     rows = counts.withColumn("_slab", count_at_or_below(sorted(set(edges)), order))
+    slabs = rows.groupBy(*by, "_slab").agg(*(F.sum(name).alias(name) for name in sums))
     offsets = (
-        rows.groupBy(*by, "_slab")
-        .agg(*(F.sum(name).alias(name) for name in sums))
-        .withColumns(_window_sums(by, F.col("_slab"), sums))
+        window_totals(slabs, by, F.col("_slab"), sums)
         .withColumns({f"running_{name}": F.col(f"running_{name}") - F.col(name) for name in sums})
         .drop(*sums)
     )
@@ -46,12 +45,20 @@ def running_totals(
     return rows.join(broadcast_if_small(offsets), [*by, "_slab"]).withColumns(running).drop("_slab")
 
 
-def _up_to_row(by: Sequence[str], order: Column) -> WindowSpec:
-    return Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-
-
-def _window_sums(by: Sequence[str], order: Column, sums: Sequence[str]) -> dict[str, Column]:
+def window_totals(
+    counts: DataFrame, by: Sequence[str], order: Column, sums: Sequence[str]
+) -> DataFrame:
+    """:func:`running_totals` for groups that are known to be no larger than a slab."""
     so_far = _up_to_row(by, order)
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     running = {f"running_{name}": F.sum(name).over(so_far) for name in sums}
-    return running | {f"total_{name}": F.sum(name).over(whole) for name in sums}
+    return counts.withColumns(running | {f"total_{name}": F.sum(name).over(whole) for name in sums})
+
+
+def exceeds_slab(n_rows: Column) -> Column:
+    """Whether a group of so many rows is too large for :func:`window_totals`."""
+    return n_rows > SLAB_ROWS
+
+
+def _up_to_row(by: Sequence[str], order: Column) -> WindowSpec:
+    return Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)

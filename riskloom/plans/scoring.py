@@ -10,7 +10,7 @@ from riskloom.models.inherited import InheritedModel
 from riskloom.models.lifecycle import ModelRun
 from riskloom.operators.decisions import PROBABILITY
 from riskloom.runtime import fresh_folder
-from riskloom.sources.catalog import Tables, read_applications
+from riskloom.sources.catalog import Tables
 from riskloom.sources.csv_files import write_csv
 from riskloom.sources.schemas import APPLICANT, SUBMISSION
 from riskloom.sources.store import Store
@@ -31,7 +31,7 @@ def score_with_saved_model(
     new CSV folder ``output_path``.
     """
     tables, threshold = Tables(spark, data_dir), operating_threshold(Store(spark, out_dir))
-    applications = _applications(tables, input_path)
+    applications = tables.applications(input_path)
     decided = InheritedModel.load(tables).decide(applications, [SUBMISSION, APPLICANT], threshold)
     return _deliver(decided, output_path)
 
@@ -49,12 +49,7 @@ def score_with_trained_model(
     Input and output are as for the inherited model.
     """
     run = ModelRun(spark, data_dir, out_dir, config)
-    decided = run.score(run.bundles.load(), _applications(run.tables, input_path))
-    return _deliver(decided, output_path)
-
-
-def _applications(tables: Tables, path: str | None) -> DataFrame:
-    return read_applications(tables.spark, path or tables.locate("new_applications").path)
+    return _deliver(run.score(run.bundles.load(), input_path), output_path)
 
 
 def _deliver(decided: DataFrame, path: str | None) -> DataFrame:

@@ -60,18 +60,16 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def as_broadcast(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
-    """A narrow join side, computed now and marked for broadcast; None if it has too many rows."""
+def if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """A narrow result, computed now and fit to broadcast; None if it has too many rows for that."""
     head = frame.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return None
-    return F.broadcast(frame.sparkSession.createDataFrame(head))
+    return frame.sparkSession.createDataFrame(head) if head.num_rows <= max_rows else None
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """:func:`as_broadcast` if the size allows, else a checkpoint for an ordinary join."""
-    small = as_broadcast(frame, max_rows)
-    return checkpoint(frame) if small is None else small
+    """A narrow join side: broadcast if its row count allows, else stored for an ordinary join."""
+    small = if_small(frame, max_rows)
+    return checkpoint(frame) if small is None else F.broadcast(small)
 
 
 def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[Row]:

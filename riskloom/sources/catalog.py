@@ -6,7 +6,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from riskloom.functions.columns import nan_as_null
 from riskloom.runtime import checkpoint, in_parallel
@@ -42,13 +42,18 @@ def read_table(
     return nan_as_null(rows)
 
 
-def read_applications(spark: SparkSession, path: str) -> DataFrame:
+def read_applications(
+    spark: SparkSession, path: str, categories: Collection[str] = ()
+) -> DataFrame:
     """Read applications to be scored, which need only the form's columns.
 
     A target is left out. Without applicant ids, everyone counts as having no history. Without
-    submission ids, the rows get numbers that rise in the order of each file.
+    submission ids, the rows get numbers that rise in the order of each file. The ``categories``
+    are read from CSV as text, even if a file has only numbers or nothing in them.
     """
-    rows = read_table(spark, path, SCHEMAS["new_applications"], optional=NOT_ON_FORM).drop(TARGET)
+    form = SCHEMAS["new_applications"]
+    further = [StructField(name, StringType()) for name in categories if name not in form.names]
+    rows = read_table(spark, path, StructType([*form, *further]), NOT_ON_FORM).drop(TARGET)
     if APPLICANT not in rows.columns:
         rows = rows.withColumn(APPLICANT, F.lit(None).cast("long"))
     if SUBMISSION not in rows.columns:
@@ -77,6 +82,11 @@ class Tables:
         """Several tables by name, whose files are listed side by side."""
         return dict(zip(names, in_parallel(self.spark, self.__getitem__, names), strict=True))
 
+    def applications(self, path: str | None = None, categories: Collection[str] = ()) -> DataFrame:
+        """:func:`read_applications` at ``path``, or else from the table ``new_applications``."""
+        path = path or self.locate("new_applications").path
+        return read_applications(self.spark, path, categories)
+
     def or_empty(self, name: str) -> DataFrame:
         """A table that the folder need not have: no rows if it is absent."""
         return self[name] if name in self else self.spark.createDataFrame([], SCHEMAS[name])

@@ -92,7 +92,10 @@ def load_history_feeds(
     paths = {name: feeds.locate(name).path for name in names}
 
     def load(name: str) -> DataFrame:
-        return store.table(name).replace(read_csv(feeds.spark, paths[name], HISTORY_SCHEMAS[name]))
+        schema = HISTORY_SCHEMAS[name]
+        has_text = not all(isinstance(field.dataType, NumericType) for field in schema)
+        rows = read_csv(feeds.spark, paths[name], schema, multi_line=has_text)
+        return store.table(name).replace(rows)
 
     return dict(zip(names, in_parallel(feeds.spark, load, names), strict=True))
 

@@ -13,6 +13,7 @@ from riskloom.config import RunConfig
 from riskloom.models.evaluation import save_operating_point
 from riskloom.models.families import BOOSTED, SearchSpace
 from riskloom.operators.decisions import Costs
+from riskloom.sources.catalog import Tables
 from riskloom.sources.store import Store
 from tests.support import load
 
@@ -31,6 +32,14 @@ def test_csv_without_ids_is_scored_at_the_stored_threshold(spark, tiny_dir, tmp_
     assert ((scored["probability_default"] < 0.3) == (scored["decision"] == "approve")).all()
 
 
+def test_a_further_category_stays_text_when_a_file_has_none(spark, tiny_dir, tmp_path):
+    form = load(tiny_dir, "new_applications").to_pandas().assign(branch=None)
+    form.to_csv(tmp_path / "new_applications.csv", index=False)
+    read = Tables(spark, str(tmp_path)).applications(categories=["branch", "code_gender"])
+    assert dict(read.dtypes)["branch"] == "string"
+    assert sorted(row.submitted_at for row in read.collect()) == sorted(form["submitted_at"])
+
+
 def test_a_result_can_be_saved_and_shown(spark, tiny_dir, tmp_path, capsys):
     main(["data_overview", "--data", tiny_dir, "--save", f"{tmp_path}/overview"])
     assert "default_rate" in capsys.readouterr().out

@@ -36,10 +36,12 @@ def assert_rank_is_close(values, quantile, estimate):
     assert low <= estimate <= high
 
 
-@pytest.mark.parametrize("in_slabs", [False, True])
-def test_exact_quantiles_match_numpy(spark, request, in_slabs):
-    if in_slabs:
+@pytest.mark.parametrize("case", ["usual", "crowded bands", "too many bands to broadcast"])
+def test_exact_quantiles_match_numpy(spark, request, monkeypatch, case):
+    if case == "crowded bands":
         request.getfixturevalue("small_slabs")
+    if case == "too many bands to broadcast":
+        monkeypatch.setattr("riskloom.operators.quantiles.if_small", lambda frame: None)
     random = np.random.default_rng(1)
     groups = {
         "both signs": random.normal(size=501) * 10.0 ** random.integers(-200, 200, 501),
