@@ -220,7 +220,7 @@ def _find_binning(examples: Examples, seed: int) -> Binning:
         found = [choose_cuts(np.frombuffer(b"".join(p)), MAX_BINS) for p in parts.to_pylist()]
         return pa.array(found, pa.struct({"cuts": pa.list_(pa.float64()), "fullest": pa.int64()}))
 
-    is_drawn = F.pmod(lot(seed, "binning"), F.lit(examples.n_rows)) < BINNING_ROWS
+    is_drawn = F.abs(lot(seed, "binning") / 2.0**63) <= BINNING_ROWS / examples.n_rows
     per_input = (
         examples.rows.where(is_drawn)
         .select("inputs")

@@ -16,6 +16,10 @@ from riskloom.plans.common_sql import (
 )
 
 _GRID = threshold_grid(USABLE_SCORES)
+# A row without a score counts nowhere, but gives an empty cohort its grid of zeros.
+_HELD_OUT_GRID = threshold_grid(
+    f"(FROM {USABLE_SCORES} UNION ALL BY NAME SELECT unnest(['validation', 'test']) AS cohort)"
+)
 _CURVE = f"""(
     SELECT DISTINCT cohort, score AS threshold,
            (sum(target) OVER falling)::BIGINT AS tp, (sum(1 - target) OVER falling)::BIGINT AS fp,
@@ -41,7 +45,11 @@ SELECT cohort, threshold, tp + fp AS n_flagged, tp / n_flagged AS "precision",
        2 * "precision" * recall / ("precision" + recall + 1e-12) AS f1
 FROM {_CURVE}"""
 
-RELIABILITY_CURVE = f"""
+RELIABILITY# A row without a score counts nowhere, but gives an empty cohort its grid of zeros.
+_HELD_OUT_GRID = threshold_grid(
+    f"(FROM {USABLE_SCORES} UNION ALL BY NAME SELECT unnest(['validation', 'test']) AS cohort)"
+)
+_CURVE = f"""
 WITH sorted AS (SELECT cohort, list(score ORDER BY score) scores FROM {USABLE_SCORES} GROUP BY ALL),
 edges AS (
     SELECT cohort, [scores[j * (len(scores) - 1) // 10 + 1] FOR j IN range(1, 10)] AS edges
@@ -70,11 +78,12 @@ FROM {_GRID}"""
 OPERATING_POINT_BY_COST_RATIO = f"""
 WITH chosen AS (
     SELECT cost_fn, k, cost_fn * fn + fp AS validation_cost
-    FROM (SELECT *, unnest([1, 2, 5, 10, 20]) AS cost_fn FROM {_GRID} WHERE cohort = 'validation')
+    FROM (SELECT *, unnest([1, 2, 5, 10, 20]) AS cost_fn FROM {_HELD_OUT_GRID})
+    WHERE cohort = 'validation'
     QUALIFY row_number() OVER (PARTITION BY cost_fn ORDER BY validation_cost, k) = 1)
 SELECT cost_fn, threshold, validation_cost, tp, fp, fn, tn, cost_fn * fn + fp AS test_cost,
        {DECISION_QUALITY}
-FROM chosen JOIN {_GRID} USING (k) WHERE cohort = 'test'"""
+FROM chosen JOIN {_HELD_OUT_GRID} USING (k) WHERE cohort = 'test'"""
 
 _SEGMENT_SCORES = f"""(
     SELECT *, value AS level FROM {cells(_WITH_FORM, SEGMENT_COLUMNS, "VARCHAR", "target, score")}
