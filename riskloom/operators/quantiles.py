@@ -94,7 +94,10 @@ def approximate_quantiles(
 
 
 def _band(value: Column) -> Column:
-    """A number that never falls as ``value`` rises, and takes under 200,000 different values."""
+    """A number that never falls as ``value`` rises, and takes under 200,000 different values.
+
+    The ``coalesce`` only tells Spark that it is never null, which spares a join a further filter.
+    """
     magnitude = F.least(F.log(F.abs(value)), F.lit(LOG_LIMIT)) + LOG_LIMIT
     return F.coalesce((F.signum(value) * magnitude * BANDS_PER_LOG_UNIT).cast("int"), F.lit(0))
 

@@ -29,10 +29,12 @@ def load(folder: str, name: str) -> pa.Table:
 
 
 def add_file(folder: Path, name: str, rows: pa.Table) -> None:
-    """Deliver one more file of a table."""
+    """Deliver one more file of a table. It appears whole, as a running stream requires."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, table / f"part-{len(list(table.iterdir()))}.parquet")
+    draft = table / "_draft"
+    pq.write_table(rows, draft)
+    draft.rename(table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
 def in_parts(rows: pa.Table, n_parts: int, seed: int = 0) -> list[pa.Table]:

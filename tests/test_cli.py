@@ -62,7 +62,7 @@ def test_the_usual_search_draws_ten_distinct_candidates():
 @pytest.mark.parametrize(
     "settings",
     [
-        {"compare": ["oracle"]},
+        {"compare": ["crystal_ball"]},
         {"compare": []},
         {"history": ["weather"]},
         {"tune_folds": 1},

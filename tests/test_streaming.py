@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -46,6 +49,27 @@ def test_stream_survives_a_crash_between_writing_and_committing(
     assert_matches_sql(deliver_and_run(third), rough_dir, statement)
 
 
+def test_a_paced_stream_takes_in_files_until_it_is_stopped(spark, tiny_dir, tmp_path):
+    first, second = in_parts(load(tiny_dir, "new_applications"), 2)
+    add_file(tmp_path, "new_applications", first)
+    job, pace = monitoring.stream_daily_intake_quality, Pace(every="100 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, str(tmp_path), pace=pace)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(tmp_path, "new_applications", second)
+            deadline = time.monotonic() + 120
+            while not any(p.batchId == 1 and p.numInputRows for p in query.recentProgress):
+                assert time.monotonic() < deadline and query.isActive
+                time.sleep(0.1)
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), tiny_dir, results_sql.STREAM_DAILY_INTAKE_QUALITY)
+
+
 def test_a_single_file_is_a_feed_too_and_is_read_once(spark, tiny_dir, tmp_path):
     for _ in range(2):
         days = monitoring.stream_daily_intake_quality(spark, tiny_dir, str(tmp_path))
