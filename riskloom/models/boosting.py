@@ -1,60 +1,49 @@
-"""Class-weighted gradient-boosted trees with second-order steps (Chen and Guestrin, 2016).
+"""Class-weighted gradient-boosted trees with second-order steps, as a series of aggregations.
 
-The rows are binned once and stay on the executors in blocks. Each level of a tree is one
-aggregation: every block sums its gradients per bin, Spark adds the sums up, and the best cuts are
-read from the result, whose size doesn't depend on the number of rows.
+The binned rows stay on the executors in blocks, with their margins in a small dataset beside them.
+In every step the blocks emit partial sums, Spark adds them up by model and tree and picks the best
+cuts, and only those are collected. The way is the same for any number of rows.
 
-Spark ML's ``GBTClassifier`` is another model: it takes first-order steps, doesn't penalise leaf
-values and can't sample inputs per tree. :mod:`riskloom.models.stages` prepares the rows for it.
+A job per tree level would take thousands of jobs per fit, so one job serves all candidates and a
+whole wave of trees of each. A wave takes these steps:
+
+1. Screen: the gain of every input's best cut, over all rows.
+2. Grow: one job per level. A tree searches the most promising of the inputs that it is offered.
+3. Weigh: each tree's step is shortened by what the trees before it in the wave have already done.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import islice
 from operator import add
+from typing import Any, NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import functions as F
 
-from riskloom.functions.scalars import flag
 from riskloom.models.base import Examples
-from riskloom.models.histograms import (
-    MAX_SLOPE_UNITS,
-    ROOT,
-    Binning,
-    Block,
-    Fork,
-    Tree,
-    choose_cuts,
-)
-from riskloom.models.trees import Check, Leaf, TreeEnsemble, by_input
-from riskloom.operators.sampling import lot
-from riskloom.runtime import in_parallel, shared_folder
+from riskloom.models.binning import binned_blocks, find_cuts
+from riskloom.models.histograms import MAX_SLOPE_UNITS, NO_FORK, ROOT, Block, Forks, Frontier
+from riskloom.models.trees import Check, Leaf, TreeEnsemble
+from riskloom.runtime import shared_folder
 from riskloom.session import ship_package
-from riskloom.sources.schemas import TARGET
-
-# A block holds at most this many binned inputs, of one byte each.
-BLOCK_CELLS = 2**26
-# Where cores would be idle, blocks are made up to this many times smaller.
-MAX_BLOCK_SPLIT = 8
-MAX_BINS = 64
-# Where to cut each input is read from about this many rows. The trees learn from all rows.
-BINNING_ROWS = 10_000
-TREES_PER_MARGIN_UPDATE = 10
-UPDATES_PER_CHECKPOINT = 10
-# How many tasks' sums are added up in one place.
-MERGE_FAN_IN = 32
+
+WAVES_PER_CHECKPOINT = 5
+MAX_DEPTH = 14
 MIN_GAIN = 1e-6
+# Trees are compared in this many whole steps of their largest value, which keeps the sums exact.
+OVERLAP_STEPS = 256
 
 
 @dataclass(frozen=True)
 class BoostSettings:
-    """Each tree sees ``row_share`` of the rows and ``input_share`` of the inputs."""
+    """Each tree sees ``row_share`` of the rows and is offered ``input_share`` of the inputs.
+
+    It searches the ``shortlist`` best of these. Up to ``wave_size`` trees grow at once, fewer where
+    their learning rates would add up to over 1. A wave of 1 and a shortlist of all inputs give the
+    textbook algorithm (Chen and Guestrin, 2016), at many times the jobs and the shuffled bytes.
+    """
 
     n_trees: int = 300
     max_depth: int = 3
@@ -63,209 +52,242 @@ class BoostSettings:
     input_share: float = 0.7
     leaf_penalty: float = 1.0
     min_leaf_curvature: float = 1.0
+    wave_size: int = 15
+    shortlist: int = 16
 
     def __post_init__(self) -> None:
         if min(vars(self).values()) <= 0 or max(self.row_share, self.input_share) > 1:
             raise ValueError(f"Settings must be positive, and shares at most 1: {self}")
+        if self.max_depth > MAX_DEPTH:
+            raise ValueError(f"max_depth must be at most {MAX_DEPTH}")
+
+    def next_wave(self, n_grown: int) -> int:
+        """How many trees grow together once there are ``n_grown``."""
+        return min(self.wave_size, max(1, int(1 / self.learning_rate)), self.n_trees - n_grown)
 
 
 def fit_boosted(
     examples: Examples, candidates: Sequence[BoostSettings], seed: int
 ) -> list[TreeEnsemble]:
-    """One ensemble per candidate, all from the same blocks. Defaults weigh repaid ÷ defaults.
-
-    Rows that fill no more than one block, as a tuning sample does, have no sums to exchange. Each
-    candidate is then a task on that block, which gives the same trees without a job per level.
-    """
+    """One ensemble per candidate, all grown in step. Defaults weigh repaid ÷ defaults."""
     spark = examples.rows.sparkSession
     ship_package(spark)
     shared_folder(spark)
-    binning = _find_binning(examples, seed)
+    cuts = find_cuts(examples)
     unit = max(examples.default_weight, 1.0) / MAX_SLOPE_UNITS
-    blocks = _binned_blocks(examples, binning, unit, seed).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def fit(settings: BoostSettings) -> TreeEnsemble:
-        grower = _Grower(binning, settings, unit, seed)
-        if blocks.getNumPartitions() == 1:
-            (trees,) = blocks.map(grower.boost).collect()
-        else:
-            with _SpreadBlocks(blocks) as spread:
-                trees = grower.boost(spread)
-        return _as_ensemble(trees, binning, examples.names)
+    losses = [_Loss(settings, unit) for settings in candidates]
+    randoms = [np.random.default_rng(seed) for _ in candidates]
+    grown: list[list[_Tree]] = [[] for _ in candidates]
+    with _TrainingRows(binned_blocks(examples, cuts, unit, seed), len(candidates)) as rows:
+        while active := [m for m, trees in enumerate(grown) if len(trees) < candidates[m].n_trees]:
+            gains = _screen(rows, losses, active, len(cuts))
+            waves = {
+                model: [
+                    _Tree(candidates[model], gains[model], randoms[model])
+                    for _ in range(candidates[model].next_wave(len(grown[model])))
+                ]
+                for model in active
+            }
+            _grow(rows, losses, waves)
+            _weigh(rows, waves)
+            rows.add(waves)
+            for model, wave in waves.items():
+                grown[model] += wave
+    return [_as_ensemble(trees, cuts, examples.names) for trees in grown]
+
+
+class _Cuts(NamedTuple):
+    """The best cut of each node of a frontier, with the gradient sums left of it and in all."""
+
+    input_places: np.ndarray
+    last_left_bins: np.ndarray
+    gains: np.ndarray
+    lefts: np.ndarray
+    totals: np.ndarray
+
+
+class _Loss(NamedTuple):
+    """Judges cuts by the merged :meth:`Block.sums`, which count in steps of ``unit``."""
 
-    try:
-        return in_parallel(spark, fit, candidates)
-    finally:
-        blocks.unpersist()
+    settings: BoostSettings
+    unit: float
 
+    def input_gains(self, sums: np.ndarray) -> np.ndarray:
+        return self._gains(sums.cumsum(axis=3) * self.unit).max(axis=(1, 2))
 
-class _SpreadBlocks:
-    """Blocks on many executors, which answer together as one :class:`Block` would.
+    def best_cuts(self, sums: np.ndarray) -> _Cuts:
+        lefts = sums.cumsum(axis=3) * self.unit
+        gains, nodes = self._gains(lefts), np.arange(sums.shape[2])
+        places = gains.max(axis=2).argmax(axis=0)
+        bins = gains[places, nodes].argmax(axis=1)
+        chosen = (places, nodes, bins)
+        return _Cuts(places, bins, gains[chosen], lefts[:, *chosen], lefts[:, 0, :, -1])
 
-    Finished trees are sent along with each request until enough have gathered to cache updated
-    margins. A lost block is rebuilt from its lineage, which checkpoints keep short.
+    def _gains(self, lefts: np.ndarray) -> np.ndarray:
+        def worth(slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+            return slope * slope / (curvature + self.settings.leaf_penalty)
+
+        totals = lefts[..., -1:]
+        rights = totals - lefts
+        is_allowed = np.minimum(lefts[1], rights[1]) >= self.settings.min_leaf_curvature
+        return (worth(*lefts) + worth(*rights) - worth(*totals)) * is_allowed
+
+
+class _Tree:
+    """A tree as far as it is grown: its forks, and by node the gain and the summed gradients."""
+
+    def __init__(self, settings: BoostSettings, gains: np.ndarray, random: np.random.Generator):
+        n_nodes = 2 ** (settings.max_depth + 1)
+        self.settings, self.step = settings, 1.0
+        self.forks = _no_forks(n_nodes)
+        self.gains, self.totals = np.zeros(n_nodes), np.zeros((2, n_nodes))
+        n_offered = max(1, int(settings.input_share * len(gains)))
+        offered = np.flatnonzero(random.permutation(len(gains)) < n_offered)
+        # Equal gains come from equal inputs, as most missing flags are; one of them is enough.
+        is_repeat = np.ones(len(offered), bool)
+        is_repeat[np.unique(gains[offered], return_index=True)[1]] = False
+        inputs = np.sort(offered[np.lexsort((-gains[offered], is_repeat))[: settings.shortlist]])
+        salt = int(random.integers(2**63))
+        self.frontier = Frontier(self.forks, np.array([ROOT]), inputs, salt, settings.row_share)
+
+    @property
+    def values(self) -> np.ndarray:
+        """What each leaf adds to the margin."""
+        newton_steps = -self.totals[0] / (self.totals[1] + self.settings.leaf_penalty)
+        return self.step * newton_steps * (self.forks.inputs == NO_FORK)
+
+    def fork(self, cuts: _Cuts) -> None:
+        """Take the cuts that gain something, and move the frontier to the children."""
+        self.totals[:, self.frontier.nodes] = cuts.totals
+        taken = cuts.gains > MIN_GAIN
+        nodes = self.frontier.nodes[taken]
+        self.forks.inputs[nodes] = self.frontier.inputs[cuts.input_places[taken]]
+        self.forks.last_left_bins[nodes] = cuts.last_left_bins[taken]
+        self.gains[nodes] = cuts.gains[taken]
+        self.totals[:, 2 * nodes] = cuts.lefts[:, taken]
+        self.totals[:, 2 * nodes + 1] = (cuts.totals - cuts.lefts)[:, taken]
+        children = np.concatenate([2 * nodes, 2 * nodes + 1])
+        is_heavy = self.totals[1, children] >= 2 * self.settings.min_leaf_curvature
+        may_fork = is_heavy & (children < 2**self.settings.max_depth)
+        self.frontier = self.frontier._replace(nodes=children[may_fork])
+
+
+Waves = Mapping[int, Sequence[_Tree]]
+
+
+class _TrainingRows:
+    """The cached blocks and, apart from them, every model's margins for their rows.
+
+    Margins start at 0, the best constant once the classes weigh the same. What an executor loses is
+    rebuilt from the lineage, which checkpoints of the margins keep short.
     """
 
-    def __init__(self, blocks: RDD[Block]):
-        self._initial = self._blocks = blocks
-        self._pending: list[Tree] = []
-        self._n_updates = 0
+    def __init__(self, blocks: RDD[Block], n_models: int):
+        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        zeros = blocks.map(lambda block: np.zeros((n_models, len(block.lots))))
+        self._margins = [zeros.persist(StorageLevel.MEMORY_AND_DISK)]
+        self._n_waves = 0
 
-    def __enter__(self) -> _SpreadBlocks:
+    def __enter__(self) -> _TrainingRows:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._move_to(self._initial)
-
-    def histograms(self, tree: Tree, nodes: Sequence[int]) -> np.ndarray:
-        pending, n_tasks = self._pending, self._blocks.getNumPartitions()
-        sums = self._blocks.map(lambda b: np.array(b.with_trees(pending).histograms(tree, nodes)))
-        return sums.treeReduce(add, depth=math.ceil(math.log(n_tasks, MERGE_FAN_IN)))
-
-    def with_trees(self, trees: Iterable[Tree]) -> _SpreadBlocks:
-        self._pending = pending = [*self._pending, *trees]
-        if len(pending) >= TREES_PER_MARGIN_UPDATE:
-            updated = self._blocks.map(lambda block: block.with_trees(pending))
-            updated.persist(StorageLevel.MEMORY_AND_DISK)
-            self._n_updates += 1
-            if self._n_updates % UPDATES_PER_CHECKPOINT == 0:
-                updated.checkpoint()
-            updated.count()
-            self._move_to(updated)
-        return self
-
-    def _move_to(self, blocks: RDD[Block]) -> None:
-        if self._blocks is not self._initial:
-            self._blocks.unpersist()
-        self._blocks, self._pending = blocks, []
-
-
-@dataclass(frozen=True)
-class _Grower:
-    """Chooses forks and leaf values from summed gradients, which count in steps of ``unit``."""
-
-    binning: Binning
-    settings: BoostSettings
-    unit: float
-    seed: int
-
-    def boost(self, rows: Block | _SpreadBlocks) -> list[Tree]:
-        """Margins start at 0, which is the best constant once the classes weigh the same."""
-        random, n_inputs = np.random.default_rng(self.seed), len(self.binning.cuts)
-        n_offered, trees = max(1, int(self.settings.input_share * n_inputs)), []
-        for _ in range(self.settings.n_trees):
-            is_offered = random.permutation(n_inputs) < n_offered
-            tree = Tree(int(random.integers(2**63)), self.settings.row_share)
-            self._grow(tree, rows, np.flatnonzero(is_offered[self.binning.input_of_slot]))
-            rows = rows.with_trees([tree])
-            trees.append(tree)
-        return trees
-
-    def _grow(self, tree: Tree, rows: Block | _SpreadBlocks, offered: np.ndarray) -> None:
-        """Grow level by level. Only the lighter child is summed; its sibling has the rest."""
-        level, totals, lighter = {}, {}, [ROOT]
-        for _ in range(self.settings.max_depth):
-            parents, level = level, {}
-            for node, histogram in zip(lighter, rows.histograms(tree, lighter), strict=True):
-                level[node] = self.binning.running_sums(histogram).take(offered, axis=1)
-                if node != ROOT:
-                    level[node ^ 1] = parents.pop(node // 2) - level[node]
-            lighter = []
-            for node, units in level.items():
-                lefts = units * self.unit
-                totals[node] = total = lefts[:, -1].copy()
-                best, gain = self._best_cut(lefts, total)
-                if gain > MIN_GAIN:
-                    left = lefts[:, best].copy()
-                    totals[2 * node], totals[2 * node + 1] = left, total - left
-                    tree.forks[node] = self._fork(offered[best], gain, left[1] / total[1])
-                    lighter.append(2 * node + (tree.forks[node].left_share > 0.5))
-            if not lighter:
-                break
-        for node, (slope, curvature) in totals.items():
-            if node not in tree.forks:
-                step = -slope / (curvature + self.settings.leaf_penalty)
-                tree.leaf_values[node] = float(self.settings.learning_rate * step)
-
-    def _best_cut(self, lefts: np.ndarray, total: np.ndarray) -> tuple[int, float]:
-        """Which of the sums to send left so that the loss falls most, and that gain."""
-        penalty, least = self.settings.leaf_penalty, self.settings.min_leaf_curvature
-        if total[1] < 2 * least:
-            return 0, 0.0
-
-        def worth(slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-            return slope * slope / (curvature + penalty)
-
-        rights = total[:, None] - lefts
-        after = (worth(*lefts) + worth(*rights)) * (np.minimum(lefts[1], rights[1]) >= least)
-        best = int(after.argmax())
-        return best, float(after[best] - worth(*total))
-
-    def _fork(self, slot: int, gain: float, left_share: float) -> Fork:
-        chosen = int(self.binning.input_of_slot[slot])
-        return Fork(chosen, int(slot - self.binning.first_slots[chosen]), gain, float(left_share))
-
-
-def _find_binning(examples: Examples, seed: int) -> Binning:
-    """Cuts from a sample of fixed size that the seed alone decides, regrouped by input."""
-    width = len(examples.names)
-
-    def transposed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = [row.tobytes() for row in by_input(batch["inputs"], width)]
-            yield pa.record_batch({"at": range(width), "values": values})
-
-    @F.arrow_udf("struct<cuts array<double>, fullest bigint>")
-    def cuts_of(parts: pa.Array) -> pa.Array:
-        found = [choose_cuts(np.frombuffer(b"".join(p)), MAX_BINS) for p in parts.to_pylist()]
-        return pa.array(found, pa.struct({"cuts": pa.list_(pa.float64()), "fullest": pa.int64()}))
-
-    is_drawn = F.abs(lot(seed, "binning") / 2.0**63) <= BINNING_ROWS / examples.n_rows
-    per_input = (
-        examples.rows.where(is_drawn)
-        .select("inputs")
-        .mapInArrow(transposed, "at bigint, values binary")
-        .groupBy("at")
-        .agg(cuts_of(F.collect_list("values")).alias("found"))
-    )
-    return Binning.of(*zip(*(row.found for row in sorted(per_input.collect())), strict=True))
-
-
-def _binned_blocks(examples: Examples, binning: Binning, unit: float, seed: int) -> RDD[Block]:
-    """The rows are binned before they are shuffled, which shrinks them to an eighth."""
-    width = len(examples.names)
-    rows_per_block = max(1, BLOCK_CELLS // width)
-    n_blocks = math.ceil(examples.n_rows / rows_per_block)
-    if n_blocks > 1:
-        n_cores = examples.rows.sparkSession.sparkContext.defaultParallelism
-        n_blocks = max(n_blocks, min(n_cores, n_blocks * MAX_BLOCK_SPLIT))
-
-    @F.arrow_udf("binary")
-    def bin_codes(inputs: pa.Array) -> pa.Array:
-        return pa.array(map(bytes, binning.bins(by_input(inputs, width)).T.copy()), pa.binary())
-
-    def as_blocks(rows: Iterator[tuple]) -> Iterator[Block]:
-        while some := list(islice(rows, rows_per_block)):
-            yield Block.of(some, binning)
-
-    defaulted = F.col(TARGET) == 1
-    binned = examples.rows.select(
-        lot(seed, "boosting").alias("lot"),
-        flag(defaulted).alias("label"),
-        (F.when(defaulted, examples.default_weight).otherwise(1.0) / unit).alias("weight"),
-        bin_codes("inputs").alias("bins"),
-    )
-    return binned.repartition(n_blocks, "lot").rdd.mapPartitions(as_blocks)
-
-
-def _as_ensemble(trees: Sequence[Tree], binning: Binning, names: Sequence[str]) -> TreeEnsemble:
+        for cached in (self._blocks, *self._margins):
+            cached.unpersist()
+
+    def aggregate(
+        self,
+        requests: Mapping[tuple[int, int], Any],
+        partial_sum: Callable[[Block, Any, np.ndarray], np.ndarray],
+        conclude: Callable[[int, np.ndarray], Any],
+    ) -> dict[tuple[int, int], Any]:
+        """One job: per (model, number) of a request, the conclusion from all blocks' sums."""
+
+        def emit(pair: tuple[Block, np.ndarray]) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+            block, margins = pair
+            gradients = [block.gradients(of_model) for of_model in margins]
+            for key, request in requests.items():
+                yield key, partial_sum(block, request, gradients[key[0]])
+
+        n_reducers = min(len(requests), self._blocks.getNumPartitions())
+        sums = self._blocks.zip(self._margins[-1]).flatMap(emit).reduceByKey(add, n_reducers)
+        return sums.map(lambda item: (item[0], conclude(item[0][0], item[1]))).collectAsMap()
+
+    def add(self, waves: Waves) -> None:
+        """Add finished trees to the margins. The next job does so, and caches the outcome."""
+        trees = [(model, tree.forks, tree.values) for model in waves for tree in waves[model]]
+
+        def advance(pair: tuple[Block, np.ndarray]) -> np.ndarray:
+            block, margins = pair[0], pair[1].copy()
+            for model, forks, values in trees:
+                margins[model] += values.take(block.nodes(forks))
+            return margins
+
+        *outdated, current = self._margins
+        for margins in outdated:
+            margins.unpersist()
+        updated = self._blocks.zip(current).map(advance).persist(StorageLevel.MEMORY_AND_DISK)
+        self._margins, self._n_waves = [current, updated], self._n_waves + 1
+        if self._n_waves % WAVES_PER_CHECKPOINT == 0:
+            updated.checkpoint()
+
+
+def _no_forks(n_nodes: int) -> Forks:
+    return Forks(np.full(n_nodes, NO_FORK, np.int32), np.zeros(n_nodes, np.uint8))
+
+
+def _screen(
+    rows: _TrainingRows, losses: Sequence[_Loss], models: Sequence[int], n_inputs: int
+) -> dict[int, np.ndarray]:
+    whole = Frontier(_no_forks(ROOT + 1), np.array([ROOT]), np.arange(n_inputs), 0, 1.0)
+    requests = {(model, 0): whole for model in models}
+    gains = rows.aggregate(requests, Block.sums, lambda m, sums: losses[m].input_gains(sums))
+    return {model: gains[model, 0] for model in models}
+
+
+def _grow(rows: _TrainingRows, losses: Sequence[_Loss], waves: Waves) -> None:
+    trees = {(model, n): tree for model, wave in waves.items() for n, tree in enumerate(wave)}
+    while frontiers := {key: t.frontier for key, t in trees.items() if len(t.frontier.nodes)}:
+        best = rows.aggregate(frontiers, Block.sums, lambda m, sums: losses[m].best_cuts(sums))
+        for key, cuts in best.items():
+            trees[key].fork(cuts)
+
+
+def _weigh(rows: _TrainingRows, waves: Waves) -> None:
+    """A second-order line search along each tree in turn, from the overlaps of the wave's trees."""
+
+    def overlaps(block: Block, wave: Sequence[tuple], gradients: np.ndarray) -> np.ndarray:
+        outputs = np.array([steps.take(block.nodes(forks)) for forks, steps in wave], np.int64)
+        return (outputs * gradients[1].astype(np.int64) @ outputs.T).astype(object)
+
+    def scale(tree: _Tree) -> float:
+        return np.abs(tree.values).max() / OVERLAP_STEPS or 1.0
+
+    requests = {
+        (model, 0): [(t.forks, np.rint(t.values / scale(t)).astype(np.int16)) for t in wave]
+        for model, wave in waves.items()
+    }
+    for (model, _), found in rows.aggregate(requests, overlaps, lambda _, sums: sums).items():
+        scales = [scale(tree) for tree in waves[model]]
+        shared, steps = found.astype(float) * np.outer(scales, scales), np.zeros(len(scales))
+        for n, tree in enumerate(waves[model]):
+            done = steps @ shared[n] / shared[n, n] if shared[n, n] else 0.0
+            tree.step = steps[n] = tree.settings.learning_rate * (1 - done)
+
+
+def _as_ensemble(
+    trees: Sequence[_Tree], cuts: Sequence[np.ndarray], names: Sequence[str]
+) -> TreeEnsemble:
     leaves, gains = [], [0.0] * len(names)
     for tree_no, tree in enumerate(trees, start=1):
         paths: dict[int, tuple[Check, ...]] = {ROOT: ()}
-        for node, fork in tree.forks.items():
-            gains[fork.input] += fork.gain
-            name, cut = names[fork.input], float(binning.cuts[fork.input][fork.last_left_bin])
-            paths[2 * node] = (*paths[node], Check(name, cut, True, False, fork.left_share))
-            paths[2 * node + 1] = (*paths[node], Check(name, cut, False, True, 1 - fork.left_share))
-        leaves += [Leaf(tree_no, value, paths[node]) for node, value in tree.leaf_values.items()]
+        for node in np.flatnonzero(tree.forks.inputs != NO_FORK).tolist():
+            tested, path = tree.forks.inputs[node], paths.pop(node)
+            gains[tested] += float(tree.gains[node])
+            cut = float(cuts[tested][tree.forks.last_left_bins[node]])
+            left_share = float(tree.totals[1, 2 * node] / tree.totals[1, node])
+            paths[2 * node] = (*path, Check(names[tested], cut, True, False, left_share))
+            paths[2 * node + 1] = (*path, Check(names[tested], cut, False, True, 1 - left_share))
+        values = tree.values.tolist()
+        leaves += [Leaf(tree_no, values[node], path) for node, path in paths.items()]
     return TreeEnsemble(names, leaves, gains)

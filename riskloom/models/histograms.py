@@ -1,4 +1,4 @@
-"""What a task does for gradient boosting: bin its rows, and sum their gradients per bin.
+"""What a task contributes to gradient boosting: its rows' gradients, summed per node and bin.
 
 A gradient is the slope and the curvature of a row's loss. Both are counted in whole units, so their
 sums are exact, and the same whichever way the rows are divided among tasks.
@@ -6,163 +6,79 @@ sums are exact, and the same whichever way the rows are divided among tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+MAX_BINS = 48
 # The steepest possible slope, that of a wholly mistaken row of the heavier class, in units.
 MAX_SLOPE_UNITS = 2**20
-# The sums over so many rows fit 32 bits, so one 64-bit addition serves slope and curvature.
-ROWS_PER_STEP = 1024
 ROOT = 1
+NO_FORK = -1
 
 
-class Binning(NamedTuple):
-    """Where each input is cut into bins. A histogram has one slot per input and bin."""
+class Forks(NamedTuple):
+    """By node: the input it tests and the last bin to go left. Node n leads to 2n and 2n + 1."""
 
-    cuts: list[np.ndarray]
-    fullest_bins: np.ndarray
-    first_slots: np.ndarray
-    input_of_slot: np.ndarray
+    inputs: np.ndarray
+    last_left_bins: np.ndarray
 
-    @classmethod
-    def of(cls, cuts: Sequence[Sequence[float]], fullest_bins: Sequence[int]) -> Binning:
-        n_bins = np.array([len(of_input) + 1 for of_input in cuts])
-        slots = (n_bins.cumsum() - n_bins, np.arange(len(cuts)).repeat(n_bins))
-        return cls(list(map(np.array, cuts)), np.array(fullest_bins), *slots)
-
-    def bins(self, values: np.ndarray) -> np.ndarray:
-        """The bin of each value, for a matrix with one row per input."""
-        pairs = zip(self.cuts, values, strict=True)
-        return np.array([cuts.searchsorted(row, "right") for cuts, row in pairs], np.uint8)
-
-    def running_sums(self, histogram: np.ndarray) -> np.ndarray:
-        """Per slot of a :meth:`Block.histogram`, the sums over its input's bins up to that one."""
-        sums, total, first = histogram[:, :-1].copy(), histogram[:, -1:], self.first_slots
-        sums[:, first + self.fullest_bins] = total - np.add.reduceat(sums, first, axis=1)
-        # Each input's bins add up to the total, so this restarts the running sum at every input.
-        sums[:, first[1:]] -= total
-        return sums.cumsum(axis=1, out=sums)
-
-
-def choose_cuts(values: np.ndarray, max_bins: int) -> tuple[list[float], int]:
-    """Cuts that give bins of about equal size, and the fullest of those bins.
-
-    A very common value counts as just one bin's worth, which leaves the other bins to the rest.
-    """
-    distinct, counts = np.unique(values, return_counts=True)
-    cuts = distinct[1:]
-    if len(distinct) > max_bins:
-        reach = np.minimum(counts, len(values) / max_bins).cumsum()
-        last_in_bin = reach.searchsorted(reach[-1] * np.arange(1, max_bins) / max_bins)
-        cuts = np.unique(cuts.take(last_in_bin, mode="clip"))
-    return cuts.tolist(), int(np.bincount(cuts.searchsorted(distinct, "right"), counts).argmax())
 
-
-class Fork(NamedTuple):
-    """Rows go left if the bin of their ``input`` is at most ``last_left_bin``."""
-
-    input: int
-    last_left_bin: int
-    gain: float
-    left_share: float
-
-
-@dataclass
-class Tree:
-    """A tree as far as it is grown. Node n has the children 2n and 2n + 1.
+class Frontier(NamedTuple):
+    """The ``nodes`` that a tree may fork next, and the ``inputs`` that it searches for cuts.
 
     The tree learns from the rows whose lot, scrambled with ``salt``, falls into ``row_share``.
     """
 
+    forks: Forks
+    nodes: np.ndarray
+    inputs: np.ndarray
     salt: int
     row_share: float
-    forks: dict[int, Fork] = field(default_factory=dict)
-    leaf_values: dict[int, float] = field(default_factory=dict)
 
 
-@dataclass(frozen=True)
-class Block:
-    """Some training rows in binned form, with their margins under the trees so far.
-
-    ``slots`` lists each row's histogram slots as bytes. It leaves out each input's fullest bin,
-    whose sums follow from the others, and inputs that repeat an earlier one, as most missing flags
-    do. ``slot_sources`` names the slot that each one takes its sums from.
-    """
+class Block(NamedTuple):
+    """Some training rows. ``bins`` has a row per input, and ``weights`` are in units."""
 
     lots: np.ndarray
     labels: np.ndarray
     weights: np.ndarray
-    margins: np.ndarray
-    bins: Sequence[np.ndarray]
-    slots: np.ndarray
-    slot_counts: np.ndarray
-    slot_sources: np.ndarray
+    bins: np.ndarray
 
     @classmethod
-    def of(cls, rows: Sequence[tuple[int, int, float, bytes]], binning: Binning) -> Block:
-        """From each row's lot, label, weight in units, and bins."""
+    def of(cls, rows: Sequence[tuple[int, int, float, bytes]]) -> Block:
         lots, labels, weights, coded = zip(*rows, strict=True)
-        bins = np.frombuffer(b"".join(coded), np.uint8).reshape(len(rows), -1)
-        columns, seen = list(np.ascontiguousarray(bins.T)), {}
-        keys = zip(map(bytes, columns), map(len, binning.cuts), binning.fullest_bins, strict=True)
-        originals = np.array([seen.setdefault(key, n) for n, key in enumerate(keys)])
-        listed = (bins != binning.fullest_bins) & (originals == np.arange(len(originals)))
-        first, n_slots = binning.first_slots, len(binning.input_of_slot)
-        slots = zip(bins + first.astype(np.min_scalar_type(n_slots)), listed, strict=True)
-        shifts = (first[originals] - first)[binning.input_of_slot]
-        return cls(
-            lots=np.array(lots, np.int64).view(np.uint64),
-            labels=np.array(labels, np.int8),
-            weights=np.array(weights),
-            margins=np.zeros(len(rows)),
-            bins=[columns[original] for original in originals],
-            slots=np.array([of_row[keep].tobytes() for of_row, keep in slots], object),
-            slot_counts=listed.sum(axis=1),
-            slot_sources=np.arange(n_slots + 1) + np.append(shifts, 0),
-        )
-
-    def with_trees(self, trees: Iterable[Tree]) -> Block:
-        """The same rows after adding finished trees to their margins."""
-        margins = self.margins.copy()
-        for tree in trees:
-            for leaf, rows in self._route(tree, np.arange(len(margins))).items():
-                margins[rows] += tree.leaf_values[leaf]
-        return replace(self, margins=margins)
-
-    def histograms(self, tree: Tree, nodes: Sequence[int]) -> list[np.ndarray]:
-        """The :meth:`histogram` of the drawn rows at each of the open ``nodes`` of a tree."""
-        drawn = self.lots * np.uint64(tree.salt | 1) <= tree.row_share * 2.0**64
-        rows_at = self._route(tree, np.flatnonzero(drawn))
-        return [self.histogram(rows_at[node]) for node in nodes]
-
-    def histogram(self, rows: np.ndarray) -> np.ndarray:
-        """A row of summed slopes and one of curvatures: per slot, followed by the total."""
-        slopes, curvatures = gradients = self._gradients(rows)
-        both, slots, counts = (slopes << 32) + curvatures, self.slots[rows], self.slot_counts[rows]
-        slot_type = np.min_scalar_type(self.slot_sources[-1])
-        sums = np.zeros((2, len(self.slot_sources)), np.int64)
-        for start in range(0, len(rows), ROWS_PER_STEP):
-            step, packed = slice(start, start + ROWS_PER_STEP), np.zeros_like(sums[0])
-            places = np.frombuffer(b"".join(slots[step]), slot_type)
-            np.add.at(packed, places, both[step].repeat(counts[step]))
-            sums[0] += packed >> 32
-            sums[1] += packed & 0xFFFF_FFFF
-        sums[:, -1] = gradients.sum(axis=1)
-        return sums.take(self.slot_sources, axis=1)
-
-    def _gradients(self, rows: np.ndarray) -> np.ndarray:
+        bins = np.frombuffer(b"".join(coded), np.uint8).reshape(len(rows), -1).T.copy()
+        unsigned = np.array(lots, np.int64).view(np.uint64)
+        return cls(unsigned, np.array(labels, np.int8), np.array(weights), bins)
+
+    def gradients(self, margins: np.ndarray) -> np.ndarray:
         """The slopes and the curvatures of the rows' weighted logistic losses."""
-        chance = 1 / (1 + np.exp(-self.margins[rows]))
-        gradients = self.weights[rows] * (chance - self.labels[rows], chance * (1 - chance))
-        return np.rint(gradients).astype(np.int64)
-
-    def _route(self, tree: Tree, rows: np.ndarray) -> dict[int, np.ndarray]:
-        rows_at = {ROOT: rows}
-        for node, fork in tree.forks.items():
-            here = rows_at.pop(node)
-            left = self.bins[fork.input].take(here) <= fork.last_left_bin
-            rows_at[2 * node], rows_at[2 * node + 1] = here.compress(left), here.compress(~left)
-        return rows_at
+        chance = 1 / (1 + np.exp(-margins))
+        return np.rint(self.weights * (chance - self.labels, chance * (1 - chance)))
+
+    def nodes(self, forks: Forks) -> np.ndarray:
+        """The node that each row ends up in."""
+        n_rows = len(self.lots)
+        nodes, rows = np.full(n_rows, ROOT), np.arange(n_rows)
+        starts = forks.inputs * np.int64(n_rows)
+        while (goes_on := (start := starts.take(nodes)) >= 0).any():
+            goes_right = self.bins.take(start + rows) > forks.last_left_bins.take(nodes)
+            nodes += goes_on * (nodes + goes_right)
+        return nodes
+
+    def sums(self, frontier: Frontier, gradients: np.ndarray) -> np.ndarray:
+        """Slopes and curvatures of the drawn rows, by input, node and bin of the ``frontier``."""
+        first_slots = np.full(len(frontier.forks.inputs), -1)
+        first_slots[frontier.nodes] = MAX_BINS * np.arange(len(frontier.nodes))
+        first_slots = first_slots.take(self.nodes(frontier.forks))
+        is_drawn = self.lots * np.uint64(frontier.salt | 1) <= frontier.row_share * 2.0**64
+        rows = np.flatnonzero(is_drawn & (first_slots >= 0))
+        first_slots, (slopes, curvatures) = first_slots.take(rows), gradients.take(rows, axis=1)
+        sums = np.empty((2, len(frontier.inputs), len(frontier.nodes) * MAX_BINS))
+        for at, chosen in enumerate(frontier.inputs.tolist()):
+            slots = first_slots + self.bins[chosen].take(rows)
+            sums[0, at] = np.bincount(slots, slopes, sums.shape[2])
+            sums[1, at] = np.bincount(slots, curvatures, sums.shape[2])
+        return sums.reshape(2, len(frontier.inputs), -1, MAX_BINS)

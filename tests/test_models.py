@@ -9,7 +9,7 @@ from itertools import permutations
 import numpy as np
 import pytest
 
-from riskloom.models import boosting
+from riskloom.models import binning, boosting
 from riskloom.models.base import Examples
 from riskloom.models.baseline import BASELINE_FEATURES, fit_baselines
 from riskloom.models.boosting import BoostSettings, fit_boosted
@@ -89,35 +89,56 @@ def test_boosting_matches_an_exhaustive_search(spark, examples):
             margins[leaf] -= 0.3 * slope[leaf].sum() / (curve[leaf].sum() + 1)
 
     settings = BoostSettings(n_trees=4, learning_rate=0.3, row_share=1.0, input_share=1.0)
-    (model,) = fit_boosted(examples, [settings], 42)
+    (model,) = fit_boosted(examples, [replace(settings, wave_size=1)], 42)
     found = as_pandas(model.score(examples.rows, "score")).sort_values("sk_id_curr")
     np.testing.assert_allclose(found["score"], 1 / (1 + np.exp(-margins)), atol=1e-5)
 
 
+def test_a_wave_moves_as_far_as_its_trees_would_one_by_one(spark):
+    x, y = draw_rows(900, seed=1)
+    rows = Examples.count(as_frame(spark, 1.0 * (x[:, :1] > 0), y), ["flag"])
+    in_waves = BoostSettings(n_trees=15, row_share=1.0, wave_size=15)
+    together, singly = fit_boosted(rows, [in_waves, replace(in_waves, wave_size=3)], 42)
+    found = as_pandas(singly.score(together.score(rows.rows, "together"), "singly"))
+    np.testing.assert_allclose(found["together"], found["singly"], atol=0.01)
+
+
+def test_a_rare_flag_among_many_rows_and_inputs_is_split_on(spark):
+    noise = ", ".join(f"rand({n})" for n in range(24))
+    rows = spark.range(200_000).selectExpr(
+        "id AS sk_id_curr",
+        "int(id % 10000 = 7 OR rand(99) < 0.05) AS target",
+        f"array(double(id % 10000 = 7), {noise}) AS inputs",
+    )
+    examples = Examples.count(rows, ["rare", *map(str, range(24))])
+    (model,) = fit_boosted(examples, [BoostSettings(n_trees=10, max_depth=1)], 42)
+    assert np.argmax(model.gains()) == 0
+
+
 def test_boosting_over_many_blocks_grows_the_same_trees(examples, monkeypatch):
-    candidates = [BoostSettings(n_trees=7), BoostSettings(n_trees=3, max_depth=5, row_share=0.7)]
-    in_one_block = fit_boosted(examples, candidates, 42)
-    monkeypatch.setattr(boosting, "BLOCK_CELLS", 400)
-    monkeypatch.setattr(boosting, "TREES_PER_MARGIN_UPDATE", 2)
-    monkeypatch.setattr(boosting, "UPDATES_PER_CHECKPOINT", 2)
+    candidates = [
+        BoostSettings(n_trees=7, wave_size=4),
+        BoostSettings(n_trees=3, max_depth=5, row_share=0.7),
+    ]
+    in_two_blocks = fit_boosted(examples, candidates, 42)
+    monkeypatch.setattr(binning, "BLOCK_CELLS", 400)
+    monkeypatch.setattr(boosting, "WAVES_PER_CHECKPOINT", 1)
     reshuffled = replace(examples, rows=examples.rows.repartition(5))
-    assert fit_boosted(reshuffled, candidates, 42) == in_one_block
+    assert fit_boosted(reshuffled, candidates, 42) == in_two_blocks
 
 
 def test_boosting_rebuilds_lost_blocks(spark, examples, monkeypatch):
-    candidates, with_trees = [BoostSettings(n_trees=4)], boosting._SpreadBlocks.with_trees
+    candidates, add = [BoostSettings(n_trees=4, wave_size=1)], boosting._TrainingRows.add
     undisturbed = fit_boosted(examples, candidates, 42)
 
-    def with_trees_and_nothing_cached(blocks, trees):
-        updated = with_trees(blocks, trees)
+    def add_and_lose_everything_cached(rows, waves):
+        add(rows, waves)
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
-        return updated
 
-    monkeypatch.setattr(boosting, "BLOCK_CELLS", 2000)
-    monkeypatch.setattr(boosting, "TREES_PER_MARGIN_UPDATE", 1)
-    monkeypatch.setattr(boosting, "UPDATES_PER_CHECKPOINT", 2)
-    monkeypatch.setattr(boosting._SpreadBlocks, "with_trees", with_trees_and_nothing_cached)
+    monkeypatch.setattr(binning, "BLOCK_CELLS", 2000)
+    monkeypatch.setattr(boosting, "WAVES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting._TrainingRows, "add", add_and_lose_everything_cached)
     assert fit_boosted(examples, candidates, 42) == undisturbed
 
 
