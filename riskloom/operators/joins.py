@@ -7,10 +7,12 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.runtime import if_small
+from riskloom.runtime import MAX_BROADCAST_ROWS, checkpoint, if_small
 
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
+# Hot keys are spotted among so few rows that a key on the limit shows this often.
+HOT_KEY_SIGHTINGS = 200
 
 
 def left_join_all(rows: DataFrame, lookups: Iterable[DataFrame], key: str) -> DataFrame:
@@ -26,12 +28,14 @@ def attach(
     """:func:`left_join_all` for ``rows`` in which one key, or null, may be very frequent.
 
     The rows of the most frequent keys stay where they are, and their lookup rows are broadcast to
-    them; these are at most :data:`MAX_HOT_KEYS`. All other rows take the ordinary join.
+    them; these are at most :data:`MAX_HOT_KEYS`. All other rows take the ordinary join. Which
+    keys count as hot changes only the plan, so a sample is enough to find them.
     """
     if not lookups:
         return rows
-    sizes = rows.groupBy(key).agg(F.count("*").alias("_rows"))
-    largest = sizes.where(F.col("_rows") >= hot_key_rows).orderBy(F.desc("_rows"))
+    share = min(1.0, HOT_KEY_SIGHTINGS / hot_key_rows)
+    sizes = rows.select(key).sample(share, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
+    largest = sizes.where(F.col("_rows") >= share * hot_key_rows).orderBy(F.desc("_rows"))
     hot_keys = [row[key] for row in largest.limit(MAX_HOT_KEYS).collect()]
     if not hot_keys:
         return left_join_all(rows, lookups, key)
@@ -42,6 +46,16 @@ def attach(
     return left_join_all(rows.where(~is_hot), lookups, key).unionByName(hot)
 
 
+def attach_summary(
+    rows: DataFrame, summary: DataFrame, key: str, max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """:func:`attach` for a lookup that is usually small enough to be broadcast whole."""
+    small = if_small(summary, max_rows)
+    if small is None:
+        return attach(rows, [checkpoint(summary)], key)
+    return rows.join(F.broadcast(small), key, "left")
+
+
 def prefilter(tables: Iterable[DataFrame], rows: DataFrame, key: str) -> list[DataFrame]:
     """Tables that ``rows`` will be joined to, cut down to its keys if there are few enough of them.
 

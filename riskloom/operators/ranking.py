@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.scalars import at_most, count_at_or_below, ratio_or_zero
-from riskloom.functions.sqltext import array_of, number, number_array
+from riskloom.functions.scalars import at_most, ratio_or_zero
+from riskloom.functions.sqltext import array_of, number
+from riskloom.operators.joins import attach_summary
 from riskloom.operators.quantiles import SKETCH_ACCURACY
 from riskloom.operators.running import running_totals
 from riskloom.sources.schemas import TARGET
@@ -21,7 +22,8 @@ SCORE = "score"
 # Keeps F1 defined where precision and recall are both 0.
 F1_EPSILON = 1e-12
 SUMMARY_STEPS = 2_000
-MAX_SUMMARIZED_GROUPS = 32
+# A group's edges take 16 KB.
+MAX_BROADCAST_GROUPS = 2_000
 
 
 def is_probability(score: Column) -> Column:
@@ -117,19 +119,21 @@ def approximate_score_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame
 
     A first pass sketches quantiles of each group's defaults. The second counts the rows on and
     between these edges. Order is lost only between two edges, where a group has under 0.07% of
-    its defaults; that bounds both errors for any distribution. The summary grows with the number
-    of groups, so many groups are measured exactly instead.
+    its defaults; that bounds both errors for any distribution. Each group has its own edges, so no
+    group affects another.
     """
-    score = F.col(SCORE)
+    score, edges, passed = F.col(SCORE), F.col("_edges"), F.col("_edges_passed")
+    scores = scores.select(*by, SCORE, TARGET, F.xxhash64(*by).alias("_group"))
     steps = array_of((number(n / SUMMARY_STEPS) for n in range(SUMMARY_STEPS + 1)), "double")
-    sketch = F.percentile_approx(score, steps, SKETCH_ACCURACY).alias("edges")
-    sketches = scores.where(F.col(TARGET) == 1).groupBy(*by).agg(sketch)
-    groups = sketches.limit(MAX_SUMMARIZED_GROUPS + 1).collect()
-    if len(groups) <= MAX_SUMMARIZED_GROUPS:
-        edges = sorted({edge for group in groups for edge in group.edges})
-        passed = F.col("_edges_passed")
-        on_edge = F.get(number_array(edges), passed - 1) == score
-        scores = scores.withColumn("_edges_passed", count_at_or_below(edges, score))
-        scores = scores.withColumn(SCORE, F.when(on_edge, 2 * passed - 1).otherwise(2 * passed))
-    metrics = score_metrics(scores, by)
+    sketch = F.percentile_approx(score, steps, SKETCH_ACCURACY).alias("_edges")
+    sketches = scores.where(F.col(TARGET) == 1).groupBy("_group").agg(sketch)
+    rows = attach_summary(scores, sketches, "_group", MAX_BROADCAST_GROUPS)
+    # A bisection of plain expressions stays in generated code, which never copies the edges.
+    rows = rows.withColumn("_edges_passed", F.lit(0))
+    for bit in reversed(range((SUMMARY_STEPS + 1).bit_length())):
+        further = passed + (1 << bit)
+        is_reached = F.get(edges, further - 1) <= score
+        rows = rows.withColumn("_edges_passed", F.when(is_reached, further).otherwise(passed))
+    step = F.when(F.get(edges, passed - 1) == score, 2 * passed - 1).otherwise(2 * passed)
+    metrics = score_metrics(rows.withColumn(SCORE, step), by)
     return metrics.select(*by, "n_rows", "n_default", "roc_auc", "average_precision")

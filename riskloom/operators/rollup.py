@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -17,7 +17,7 @@ from riskloom.functions.naming import distinct_names, slug
 from riskloom.functions.sqltext import array_of, identifier, text, text_array
 from riskloom.operators.joins import attach
 from riskloom.operators.reshape import elements, text_cells
-from riskloom.runtime import collect_bounded
+from riskloom.runtime import checkpoint, collect_bounded
 from riskloom.sources.schemas import ID_COLUMNS
 
 # The levels that get a rate column, by category column.
@@ -30,7 +30,10 @@ STATISTICS = {
     "sum": "coalesce(sum({}), 0)",
     "std": "stddev_samp({})",
 }
+# Every level becomes a column, so typed-in text in a code column would make the table absurdly
+# wide. Beyond this limit, which the session setting overrides, a job fails; it never drops a level.
 MAX_RATE_COLUMNS = 5_000
+RATE_COLUMNS_SETTING = "spark.riskloom.maxRateColumns"
 
 
 def roll_up(
@@ -75,7 +78,7 @@ def feature_rows(rolled_up: DataFrame, key: str) -> DataFrame:
 def observed_levels(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """All non-null levels of columns that hold codes. For typed-in text use :func:`top_levels`."""
     levels = text_cells(rows, columns).where(F.col("level").isNotNull()).distinct()
-    found = sorted(collect_bounded(levels, MAX_RATE_COLUMNS, f"levels in {', '.join(columns)}"))
+    found = _collect_levels(levels, columns)
     return {name: [row.level for row in found if row.feature == name] for name in columns}
 
 
@@ -85,17 +88,16 @@ def top_levels(rows: DataFrame, key: str, columns: Sequence[str], n_levels: int)
     A level counts by its share of each key's values, summed over the keys, so that a key with very
     many rows has no more say than another. Sums that agree to six decimals rank by level.
     """
-    rows = rows.where(F.col(key).isNotNull()).select(
-        key, array_of(map(identifier, columns), "string").alias("levels")
-    )
-    sizes = array_of((f"count(levels[{n}])" for n in range(len(columns))), "bigint")
-    sized = attach(rows, [rows.groupBy(key).agg(sizes.alias("sizes"))], key)
+    each_level = elements(array_of(map(identifier, columns), "string"), "position", "level")
+    cells = rows.where(F.col(key).isNotNull()).select(key, each_level)
+    counts = checkpoint(cells.dropna(subset="level").groupBy(cells.columns).count())
+    sizes = array_of((f"sum(IF(position = {n}, count, 0))" for n in range(len(columns))), "bigint")
     position = F.col("position")
+    share = F.col("count") / F.col("sizes")[position]
     totals = (
-        sized.select("sizes", elements("levels", "position", "level"))
-        .where(F.col("level").isNotNull())
+        attach(counts, [counts.groupBy(key).agg(sizes.alias("sizes"))], key)
         .groupBy("position", "level")
-        .agg(F.sum(1 / F.col("sizes")[position]).alias("share_sum"), F.count("*").alias("n_rows"))
+        .agg(F.sum(share).alias("share_sum"), F.sum("count").alias("n_rows"))
     )
     order = Window.partitionBy("position").orderBy(F.round("share_sum", 6).desc(), "level")
     return (
@@ -108,10 +110,16 @@ def top_levels(rows: DataFrame, key: str, columns: Sequence[str], n_levels: int)
 
 def chosen_levels(ranking: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """The result of :func:`top_levels` in the form that :func:`roll_up` takes."""
-    found = sorted(collect_bounded(ranking, MAX_RATE_COLUMNS, "leading levels"))
+    found = _collect_levels(ranking, columns)
     return {name: [row.level for row in found if row.column_name == name] for name in columns}
 
 
+def _collect_levels(levels: DataFrame, columns: Sequence[str]) -> list[Row]:
+    limit = int(levels.sparkSession.conf.get(RATE_COLUMNS_SETTING, str(MAX_RATE_COLUMNS)))
+    what = f"levels in {', '.join(columns)}; raise {RATE_COLUMNS_SETTING} to allow them"
+    return sorted(collect_bounded(levels, limit, what))
+
+
 def _statistic(field: StructField, prefix: str, statistic: str) -> Column:
     value = F.expr(STATISTICS[statistic].replace("{}", identifier(field.name)))
     name = f"{prefix}_{field.name}_{statistic}"
