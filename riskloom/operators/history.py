@@ -44,13 +44,20 @@ class HistorySource:
     """How one source becomes features.
 
     Finding the levels is a step of its own, because a model must be scored with the levels it was
-    trained with, whatever levels the tables hold by then.
+    trained with, whatever levels the tables hold by then. Raise ``recipe`` when the features'
+    definition changes, so that stored ones are rebuilt.
     """
 
     tables: tuple[str, ...]
     count_column: str
     find_levels: Callable[[TableLookup], Levels]
     aggregate: Callable[[TableLookup, Levels], DataFrame]
+    recipe: int = 1
+
+    @property
+    def prefix(self) -> str:
+        """What the names of all its features begin with."""
+        return self.count_column.removesuffix("count")
 
 
 def credits_with_months(bureau: DataFrame, months: DataFrame, statuses: Iterable[str]) -> DataFrame:
@@ -97,9 +104,9 @@ def _bureau_levels(tables: TableLookup) -> Levels:
 
 def _bureau_features(tables: TableLookup, levels: Levels) -> DataFrame:
     credits = credits_with_months(
-        _with_applicant(tables["bureau"]), tables["bureau_balance"], levels[MONTHLY_STATUS]
+        _with_applicant(tables["bureau"]), tables["bureau_balance"], levels.get(MONTHLY_STATUS, ())
     )
-    return roll_up_credits(credits, {name: levels[name] for name in BUREAU_CATEGORIES})
+    return roll_up_credits(credits, {name: levels.get(name, ()) for name in BUREAU_CATEGORIES})
 
 
 def _request_levels(tables: TableLookup) -> Levels:

@@ -18,10 +18,14 @@ from riskloom.sources.store import Store, StoredTable
 
 
 class Aggregate(NamedTuple):
-    """One source's features per applicant, and the levels that its rate columns stand for."""
+    """One source's features per applicant, and the levels that its rate columns stand for.
+
+    ``version`` names the files and the recipe that they were made from.
+    """
 
     features: DataFrame
     levels: Levels
+    version: str
     from_cache: bool
 
 
@@ -40,16 +44,17 @@ class AggregateCache:
         ``levels`` fixes the rate columns, as scoring needs; otherwise they are found in the data.
         """
         source, table = history_source(name), self._table(name)
+        version = f"recipe {source.recipe} of {version}"
         notes = table.notes if self._enabled else {}
         if notes.get("version") == version:
             if notes["levels_are_own"] if levels is None else notes["levels"] == levels:
-                return Aggregate(table.read(), notes["levels"], from_cache=True)
+                return Aggregate(table.read(), notes["levels"], version, from_cache=True)
         used = source.find_levels(tables) if levels is None else levels
         features = source.aggregate(tables, used)
         if self._enabled:
             notes = {"version": version, "levels": used, "levels_are_own": levels is None}
             features = table.replace(features, notes)
-        return Aggregate(features, used, from_cache=False)
+        return Aggregate(features, used, version, from_cache=False)
 
     def get_current(
         self, names: Sequence[str], tables: Tables, levels: Mapping[str, Levels] | None = None
@@ -64,7 +69,7 @@ class AggregateCache:
         return dict(zip(sources, in_parallel(tables.spark, current, sources), strict=True))
 
     def clear(self) -> None:
-        """Have every roll-up rebuilt on its next use, as is needed after changing a recipe."""
+        """Have every roll-up rebuilt on its next use."""
         for name in HISTORY_SOURCES:
             self._table(name).invalidate()
 

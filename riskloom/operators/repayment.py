@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,7 +99,14 @@ class RepaymentLedger:
     def __init__(self, table: StoredTable):
         self._table = table
 
-    def merge(self, payments: DataFrame, delivery: str) -> bool:
+    @property
+    def files(self) -> Mapping[str, str]:
+        """The stamp of each file that has been folded in, by path."""
+        return self._table.notes
+
+    def merge(
+        self, payments: DataFrame, delivery: str, files: Mapping[str, str] | None = None
+    ) -> bool:
         """Fold in a delivery, writing only its applicants. False if it was folded in before."""
         batch = Batch(delivery)
         if self._table.has_applied(batch):
@@ -110,7 +117,7 @@ class RepaymentLedger:
             totals = checkpoint(totals)
             (stored,) = prefilter([self._table.read()], totals, APPLICANT)
             totals = _add_totals(totals, stored)
-        self._table.upsert(totals, APPLICANT, batch)
+        self._table.upsert(totals, APPLICANT, batch, files)
         return True
 
     def features(self, latest_delivery: str) -> DataFrame:

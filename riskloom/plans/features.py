@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from riskloom.operators.rollup import feature_rows
 from riskloom.sources.catalog import Tables, read_table
 from riskloom.sources.files import Location
 from riskloom.sources.schemas import APPLICANT, CREDIT, LOAN, SCHEMAS, TARGET
-from riskloom.sources.store import Store
+from riskloom.sources.store import Store, StoredTable
 
 # A credit's state in a month: on time, one to five months behind, closed, or not reported.
 MONTHLY_STATUSES = ("0", "1", "2", "3", "4", "5", "C", "X")
@@ -138,14 +140,26 @@ def merge_payment_delivery(
 ) -> DataFrame:
     """Fold a delivery of payments into ``repayment_totals``, and return everyone's features.
 
-    A delivery is known by its path, by default that of ``installments_payments``, and counts once
-    however often it is offered.
+    Each file at the path, by default that of ``installments_payments``, counts once however often
+    it is offered, and only new files are read. A file that has changed since it was folded in
+    fails the job, and so does a changed table that a job stored, as that is replaced as a whole.
     """
     name = "installments_payments"
     source = Location(spark, input_path) if input_path else Tables(spark, data_dir).locate(name)
     ledger = RepaymentLedger(Store(spark, out_dir).table("repayment_totals"))
-    ledger.merge(read_table(spark, source.path, SCHEMAS[name]), source.uri)
-    return ledger.features(source.uri)
+    is_stored, known = StoredTable.is_at(source), ledger.files
+    offered = {source.uri: source.fingerprint()} if is_stored else dict(source.files().collect())
+    changed = [path for path, stamp in offered.items() if known.get(path, stamp) != stamp]
+    if changed:
+        raise ValueError(f"{changed[0]} has changed since its payments were counted")
+    new = {path: stamp for path, stamp in offered.items() if path not in known}
+    delivery = sha256(json.dumps(offered, sort_keys=True).encode()).hexdigest()[:16]
+    if new:
+        payments = read_table(spark, source.path, SCHEMAS[name])
+        if not is_stored:
+            payments = payments.where(F.col("_metadata.file_path").isin(*new))
+        ledger.merge(payments, delivery, new)
+    return ledger.features(delivery)
 
 
 def build_feature_matrix(

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from riskloom.functions.columns import nan_as_null
 from riskloom.runtime import checkpoint, in_parallel
-from riskloom.sources.csv_files import read_csv
+from riskloom.sources.csv_files import is_csv, read_csv
 from riskloom.sources.files import Location
 from riskloom.sources.schemas import APPLICANT, NOT_ON_FORM, SCHEMAS, SUBMISSION, TARGET
 from riskloom.sources.store import StoredTable
@@ -23,23 +23,25 @@ def read_table(
     path: str,
     csv_schema: StructType | None = None,
     optional: Collection[str] = (),
+    keep_nan: bool = False,
 ) -> DataFrame:
     """Read CSV (by its ending), a table that a job stored, or plain Parquet.
 
-    Column names come back in lower case and NaN as null, which the operators rely on.
+    Column names come back in lower case and NaN as null, which the operators rely on. A filter that
+    rejects NaN anyway can ask to ``keep_nan``; only then does it reach the Parquet scan.
     """
     location = Location(spark, path)
     if not location.exists():
         raise FileNotFoundError(f"No table at {path}")
-    if location.path.lower().endswith((".csv", ".csv.gz")):
+    if is_csv(location.path):
         return read_csv(spark, location.path, csv_schema or StructType(), optional)
-    if location.has_entry_like("version-*.json"):
+    if StoredTable.is_at(location):
         rows = StoredTable(location).read()
     else:
         rows = spark.read.parquet(location.path)
     if any(name != name.lower() for name in rows.columns):
         rows = rows.toDF(*(name.lower() for name in rows.columns))
-    return nan_as_null(rows)
+    return rows if keep_nan else nan_as_null(rows)
 
 
 def read_applications(

@@ -27,6 +27,11 @@ _DIALECT = {
 }
 
 
+def is_csv(path: str) -> bool:
+    """Whether a file or folder is named as CSV."""
+    return path.rstrip("/").lower().endswith((".csv", ".csv.gz"))
+
+
 def without_missing_tokens(field: Column) -> Column:
     """The text of a field, or null if it is exactly one of :data:`MISSING_TOKENS`."""
     return F.when(~field.isin(*MISSING_TOKENS), field)

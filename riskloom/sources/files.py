@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
@@ -41,11 +42,20 @@ class Location:
         entries = self._path.suffix(f"/{pattern}")
         return not self.is_file() and bool(self._system.globStatus(entries))
 
+    def size(self) -> int:
+        """The bytes of all files here."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def files(self) -> DataFrame:
+        """The ``path`` of each data file at any depth, and a ``stamp`` of its length and time."""
+        listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        stamp = F.concat_ws(" ", "length", F.unix_millis("modificationTime"))
+        return listing.select(F.col("_metadata.file_path").alias("path"), stamp.alias("stamp"))
+
     def fingerprint(self) -> str:
         """A text that changes when files here are added, removed or replaced."""
-        content = self._system.getContentSummary(self._path)
-        modified = self._system.getFileStatus(self._path).getModificationTime()
-        return f"{self.uri}|{content.getFileCount()}|{content.getLength()}|{modified}"
+        digest = self.files().agg(F.bit_xor(F.xxhash64("path", "stamp"))).first()[0]
+        return f"{self.uri}|{digest}"
 
     def read_bytes(self) -> bytes:
         stream = self._system.open(self._path)

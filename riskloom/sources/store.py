@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import Any, NamedTuple
 from uuid import uuid4
@@ -20,8 +20,8 @@ from pyspark.sql.types import StructType
 from riskloom.runtime import fresh_folder, in_parallel
 from riskloom.sources.files import Location
 
-# Upserts are kept as separate parts, so that each costs only its own size, until there are so many.
-MAX_UPSERT_PARTS = 16
+# Batches are kept as separate parts, so that each costs only its own size, until there are so many.
+MAX_PARTS = 16
 
 _VERSION_FILE = re.compile(r"version-(\d+)\.json")
 
@@ -69,9 +69,19 @@ class StoredTable:
         self.folder = folder
         self._listing = Document(folder)
 
+    @staticmethod
+    def is_at(location: Location) -> bool:
+        """Whether a job stored a table here, as opposed to plain files."""
+        return location.has_entry_like("version-*.json")
+
     def exists(self) -> bool:
         return bool(self._state())
 
+    @property
+    def parts(self) -> list[str]:
+        """The folders that make up the table, the oldest first."""
+        return self._state().get("parts", [])
+
     @property
     def notes(self) -> dict:
         """What the writer recorded along with the current content."""
@@ -84,28 +94,20 @@ class StoredTable:
         state = self._state()
         if not state:
             raise FileNotFoundError(f"No complete table is stored at {self.folder.path}")
-        schema, parts, key = StructType.fromJson(state["schema"]), state["parts"], state.get("key")
-        if key is None or len(parts) == 1:
-            return self._scan(schema, *parts)
-        oldest, *later = (self._scan(schema, part) for part in parts)
-        changes = reduce(
-            DataFrame.union, (part.withColumn("_order", F.lit(n)) for n, part in enumerate(later))
-        )
-        newest_first = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("_order")))
-        current = changes.withColumn("_order", newest_first).where("_order = 1").drop("_order")
-        return current.unionByName(oldest.join(changes.select(key), key, "left_anti"))
+        return self._combine(state, state["parts"])
 
     def replace(
         self,
         rows: DataFrame,
         notes: Mapping | None = None,
         check: Callable[[DataFrame], None] | None = None,
+        partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored.
 
         ``check`` sees the written rows first; if it raises, the table stays as it was.
         """
-        part = self._write_part(rows)
+        part = self._write_part(rows, partition_by)
         written = self._scan(rows.schema, part)
         if check:
             check(written)
@@ -118,36 +120,65 @@ class StoredTable:
         """Add ``rows``, unless this batch has been applied."""
         self._add(rows, batch, key=None)
 
-    def upsert(self, rows: DataFrame, key: str, batch: Batch) -> None:
-        """Insert or replace one row per non-null ``key``, unless this batch has been applied."""
-        self._add(rows, batch, key)
-        if len(self._state()["parts"]) > MAX_UPSERT_PARTS:
-            self.compact()
+    def upsert(self, rows: DataFrame, key: str, batch: Batch, notes: Mapping | None = None) -> None:
+        """Insert or replace one row per non-null ``key``, unless this batch has been applied.
+
+        The ``notes`` are added to the table's in the same step.
+        """
+        self._add(rows, batch, key, notes)
 
-    def compact(self) -> None:
-        """Rewrite the table as one part, which is quicker to read than many."""
-        self._listing.write({**self._state(), "parts": [self._write_part(self.read())]})
+    def compact(self, first: int = 0) -> None:
+        """Rewrite the parts from the ``first`` on as one, which is quicker to read than many."""
+        state = self._state()
+        merged = self._write_part(self._combine(state, state["parts"][first:]).hint("rebalance"))
+        self._listing.write({**state, "parts": [*state["parts"][:first], merged]})
 
     def invalidate(self) -> None:
         """Make the table count as absent from now on."""
         if self.exists():
             self._listing.write({})
 
-    def _add(self, rows: DataFrame, batch: Batch, key: str | None) -> None:
+    def _add(
+        self, rows: DataFrame, batch: Batch, key: str | None, notes: Mapping | None = None
+    ) -> None:
         if self.has_applied(batch):
             return
         state = self._state()
         parts = [*state.get("parts", []), self._write_part(rows)]
         applied = {**state.get("applied", {}), batch.source: batch.number}
+        notes = {**state.get("notes", {}), **(notes or {})}
         layout = {"schema": rows.schema.jsonValue(), "key": key}
-        self._listing.write(state | layout | {"parts": parts, "applied": applied})
+        self._listing.write(layout | {"parts": parts, "applied": applied, "notes": notes})
+        if len(parts) > MAX_PARTS:
+            self.compact(self._first_small_part(parts))
+
+    def _first_small_part(self, parts: Sequence[str]) -> int:
+        """A part is rewritten only once all later ones together have reached its size.
+
+        Its size then about doubles, so a row is rewritten a logarithmic number of times.
+        """
+        sizes = [(self.folder / part).size() for part in parts]
+        outgrown = (n for n in range(len(parts) - 2) if sizes[n] <= sum(sizes[n + 1 :]))
+        return next(outgrown, len(parts) - 2)
+
+    def _combine(self, state: Mapping, parts: Sequence[str]) -> DataFrame:
+        schema, key = StructType.fromJson(state["schema"]), state.get("key")
+        if key is None or len(parts) == 1:
+            return self._scan(schema, *parts)
+        oldest, *later = (self._scan(schema, part) for part in parts)
+        changes = reduce(
+            DataFrame.union, (part.withColumn("_order", F.lit(n)) for n, part in enumerate(later))
+        )
+        newest_first = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("_order")))
+        current = changes.withColumn("_order", newest_first).where("_order = 1").drop("_order")
+        return current.unionByName(oldest.join(changes.select(key), key, "left_anti"))
 
     def _state(self) -> dict:
         return self._listing.read() or {}
 
-    def _write_part(self, rows: DataFrame) -> str:
+    def _write_part(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         part = f"data-{uuid4().hex}"
-        rows.write.parquet(f"{self.folder.path}/{part}")
+        rows.write.parquet(f"{self.folder.path}/{part}", partitionBy=list(partition_by))
         return part
 
     def _scan(self, schema: StructType, *parts: str) -> DataFrame:
