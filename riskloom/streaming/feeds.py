@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from riskloom.functions.columns import nan_as_null
-from riskloom.runtime import checkpoint
+from riskloom.runtime import cached
 from riskloom.sources.catalog import Tables
 from riskloom.sources.schemas import SCHEMAS
-from riskloom.sources.store import Batch, Store
+from riskloom.sources.store import Batch, Store, StoredTable
 
 
 @dataclass(frozen=True)
@@ -31,6 +31,11 @@ class Pace:
 def read_feed(tables: Tables, name: str, pace: Pace) -> DataFrame:
     """The Parquet files of a table as a stream with the table's declared schema."""
     location = tables.locate(name)
+    if StoredTable.is_at(location):
+        raise ValueError(
+            f"{location.path} is a table that a job stored. Its files get superseded, so "
+            "a stream would count rows twice; use a batch job, or stream the delivered files"
+        )
     folder, _, entry = location.path.rpartition("/")
     # A stream reads a folder or a pattern, so a single file is named by a pattern with one match.
     path = f"{folder}/{{{entry}}}" if location.is_file() else location.path
@@ -50,10 +55,13 @@ def consume(
 
     After a stop, Spark offers the unfinished batch again under the same number, by which stored
     tables know to skip it. The batch is computed even then, because that is what saves its state.
+    If the feed has never had a file, ``handle`` gets no rows once, so that its tables exist.
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        handle(checkpoint(rows), Batch(name, number))
+        with cached(rows) as kept:
+            kept.count()
+            handle(kept, Batch(name, number))
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
@@ -67,3 +75,5 @@ def consume(
         query.awaitTermination()
     finally:
         query.stop()
+    if not (store.folder / f"progress/{name}/commits").names():
+        handle(store.spark.createDataFrame([], stream.schema), Batch(f"{name} before any file"))
