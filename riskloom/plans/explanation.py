@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.config import RunConfig
 from riskloom.models.baseline import BASELINE_FEATURES, fit_baselines
+from riskloom.models.evaluation import operating_threshold
 from riskloom.models.inherited import InheritedModel
 from riskloom.models.lifecycle import N_DEPENDENCE_INPUTS, N_RISK_DRIVERS, ModelRun
 from riskloom.operators.attributions import (
@@ -16,11 +17,12 @@ from riskloom.operators.attributions import (
     dependence_points,
     rank_inputs,
 )
-from riskloom.operators.decisions import DEFAULT_THRESHOLD, PROBABILITY, REVIEW
+from riskloom.operators.decisions import PROBABILITY, REVIEW
 from riskloom.operators.preparation import pack_applications
 from riskloom.runtime import checkpoint, small_frame
 from riskloom.sources.catalog import Tables
 from riskloom.sources.schemas import SUBMISSION
+from riskloom.sources.store import Store
 
 N_DECLINE_REASONS = 3
 LINEAR_ATTRIBUTIONS = (
@@ -57,9 +59,14 @@ def driver_dependence_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decline_reasons(
-    spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float | None = None
 ) -> DataFrame:
-    """The strongest adverse factors, in plain language, of each application sent to review."""
+    """The strongest adverse factors, in plain language, of each application sent to review.
+
+    The threshold defaults to the one that scoring uses: that stored in ``out_dir``, or else 0.5.
+    """
+    if threshold is None:
+        threshold = operating_threshold(Store(spark, out_dir))
     tables = Tables(spark, data_dir)
     model = InheritedModel.load(tables)
     decided = model.decide(tables["new_applications"], [SUBMISSION], threshold)
