@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,9 @@ from riskloom.sources.schemas import TARGET
 from riskloom.sources.store import Store
 
 # For fits whose coefficients are reported, rather than only used for ranking.
-TIGHT_TOLERANCE = 1e-10
+TIGHT_TOLERANCE = 1e-7
+# Such a fit fails if the mean loss still has a steeper slope than this along some coefficient.
+MAX_TIGHT_GRADIENT = 1e-5
 # The solver makes hundreds of quick passes, so smaller tasks would mostly wait to be scheduled.
 TASK_CELLS = 16_000_000
 
@@ -95,7 +97,15 @@ def fit_logistic(
         maxIter=settings.max_iterations,
         tol=settings.tolerance,
     ).fit(vectors)
-    return fitted.coefficients.toArray().tolist(), fitted.intercept
+    coefficients = fitted.coefficients.toArray().tolist()
+    if settings.tolerance <= TIGHT_TOLERANCE:
+        error = F.col("weight") * (vector_to_array("probability")[1] - F.col("label"))
+        inputs = vector_to_array("features")
+        slopes = (F.sum(error * inputs[n]) + w / settings.c for n, w in enumerate(coefficients))
+        gradient = fitted.transform(vectors).agg(F.sum(error), *slopes).first()
+        if max(map(abs, gradient)) > MAX_TIGHT_GRADIENT * total_weight:
+            raise ArithmeticError(f"Logistic regression did not converge with {settings}")
+    return coefficients, fitted.intercept
 
 
 def fit_linear(
