@@ -5,18 +5,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.operators.profile import control_totals
 from riskloom.operators.reshape import stack_named
-from riskloom.runtime import cached
+from riskloom.runtime import cached, checkpoint
 from riskloom.sources.catalog import Tables
 from riskloom.sources.deliveries import (
+    classify_forms,
     classify_lines,
     load_history_feeds,
     loaded_lines,
+    read_lines,
     route_lines,
 )
-from riskloom.sources.schemas import DELIVERED_APPLICATION, HISTORY_SCHEMAS
+from riskloom.sources.schemas import (
+    APPLICANT,
+    DELIVERED_APPLICATION,
+    HISTORY_SCHEMAS,
+    SCHEMAS,
+    TARGET,
+)
 from riskloom.sources.store import Store
 
 
@@ -33,12 +42,34 @@ def load_application_files(
     return loaded_lines(store).select("line_id", "status", *DELIVERED_APPLICATION.names)
 
 
+def load_full_applications(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, input_path: str | None = None
+) -> DataFrame:
+    """Store whole application forms, in any CSV layout, as ``applications`` or ``rejected_lines``.
+
+    The input is the CSV files at ``input_path``, or else the table ``form_lines``. Forms with an
+    outcome also become ``application_train``, one per applicant (the last delivered), so that
+    training can run on ``out_dir``. Returns each line's status and fields.
+    """
+    store, schema = Store(spark, out_dir), SCHEMAS["application_train"]
+    lines = read_lines(spark, input_path) if input_path else Tables(spark, data_dir)["form_lines"]
+    stored = store.write_tables(route_lines(checkpoint(classify_forms(lines, schema))))
+    last = F.max_by(F.struct(*schema.names), F.struct("file_name", "line_no")).alias("form")
+    labelled = stored["applications"].dropna(subset=TARGET).groupBy(APPLICANT).agg(last)
+    store.table("application_train").replace(labelled.select("form.*"))
+    return loaded_lines(store).select("line_id", "status", *schema.names)
+
+
 def load_history_folders(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     feeds: Sequence[str] = tuple(HISTORY_SCHEMAS),
+    single_line: Sequence[str] = (),
 ) -> DataFrame:
-    """Store the CSV history feeds as typed tables, and return control totals of each column."""
-    loaded = load_history_feeds(Tables(spark, data_dir), Store(spark, out_dir), feeds)
+    """Store the CSV history feeds as typed tables, and return control totals of each column.
+
+    Files of the ``single_line`` feeds have no line break inside a field, and are split among tasks.
+    """
+    loaded = load_history_feeds(Tables(spark, data_dir), Store(spark, out_dir), feeds, single_line)
     return stack_named({name: control_totals(rows) for name, rows in loaded.items()}, "table_name")

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType, StructType
 
-from riskloom.runtime import in_parallel
+from riskloom.functions.sqltext import text_array
+from riskloom.operators.joins import attach_summary
+from riskloom.runtime import broadcast_if_small, checkpoint, in_parallel
 from riskloom.sources.catalog import Tables
 from riskloom.sources.csv_files import read_csv, without_missing_tokens
-from riskloom.sources.schemas import APPLICANT, DELIVERED_APPLICATION, HISTORY_SCHEMAS, TARGET
+from riskloom.sources.schemas import (
+    APPLICANT,
+    DELIVERED_APPLICATION,
+    HISTORY_SCHEMAS,
+    NOT_ON_FORM,
+    TARGET,
+)
 from riskloom.sources.store import Store
 
 ACCEPTED = "ok"
 LINE_ORIGIN = ("line_id", "file_name", "line_no")
+MAX_BROADCAST_LAYOUTS = 50_000
 
 # The quantifiers are possessive, so matching takes linear time and no stack on very long lines.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -36,29 +43,49 @@ def classify_lines(lines: DataFrame, schema: StructType = DELIVERED_APPLICATION)
     line = F.col("line")
     records = lines.where((line != "") & ~line.startswith(f"{schema.names[0].upper()},"))
     split = records.select(*LINE_ORIGIN, line, _split_fields(line).alias("_fields"))
+    fault = F.when(~F.array_size("_fields").eqNullSafe(len(schema)), "bad_shape")
+    return _check_fields(split, schema, range(len(schema)), fault)
 
-    texts = {field.name: f"_text_{field.name}" for field in schema}
-    unquoted = {text: _unquote(F.get("_fields", n)) for n, text in enumerate(texts.values())}
-    typed = (
-        split.withColumns(unquoted)
-        .withColumns({text: without_missing_tokens(F.col(text)) for text in texts.values()})
-        .withColumns({f.name: _strictly_typed(F.col(texts[f.name]), f.dataType) for f in schema})
+
+def classify_forms(lines: DataFrame, schema: StructType) -> DataFrame:
+    """:func:`classify_lines` for files whose first line names their fields, in any order and case.
+
+    Fields outside ``schema`` are ignored. A file may lack the id and the target; if it lacks any
+    other column, or its header, its records are 'bad_header'. A schema without a target is one for
+    scoring, where a record needs no id either.
+    """
+    line = F.col("line")
+    names = F.transform(_split_fields(line), lambda name: F.lower(_unquote(name)))
+    headers = lines.where("line_no = 1").groupBy("file_name").agg(F.min(names).alias("_names"))
+    places = F.transform(text_array(schema.names), lambda name: F.array_position("_names", name))
+    needed = text_array(name for name in schema.names if name not in NOT_ON_FORM)
+    layouts = headers.where(F.size(F.array_except(needed, "_names")) == 0).select(
+        "file_name", places.cast("array<int>").alias("_places"), F.size("_names").alias("_width")
     )
-    unreadable = (F.col(text).isNotNull() & F.col(name).isNull() for name, text in texts.items())
-    status = (
-        F.when(~F.array_size("_fields").eqNullSafe(len(schema)), "bad_shape")
-        .when(reduce(or_, unreadable), "bad_number")
-        .when(F.col(APPLICANT).isNull(), "no_id")
-        .when(~F.col(TARGET).isin(0, 1), "bad_target")
-        .otherwise(ACCEPTED)
+    records = lines.where((line != "") & (F.col("line_no") > 1))
+    records = attach_summary(records, layouts, "file_name", MAX_BROADCAST_LAYOUTS)
+    fault = F.when(F.col("_width").isNull(), "bad_header").when(
+        ~F.array_size("_fields").eqNullSafe(F.col("_width")), "bad_shape"
     )
-    is_accepted = F.col("status") == ACCEPTED
-    return typed.withColumn("status", status).select(
-        *LINE_ORIGIN,
-        "status",
-        F.when(~is_accepted, line).alias("line"),
-        *(F.when(is_accepted, F.col(name)).alias(name) for name in schema.names),
+    positions = [F.col("_places")[n] - 1 for n in range(len(schema))]
+    split = records.withColumn("_fields", _split_fields(line))
+    return _check_fields(split, schema, positions, fault)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files with the :data:`LINE_ORIGIN`. A large file is read by many tasks."""
+    lines = spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.col("value").alias("line"),
     )
+    lines, block = checkpoint(lines), ["file_name", "start"]
+    blocks = lines.groupBy(block).agg(F.count("*").alias("n"), F.max("line_id").alias("last_id"))
+    last_line_no = F.sum("n").over(Window.partitionBy("file_name").orderBy("start"))
+    shifts = blocks.select(*block, (last_line_no - F.col("last_id")).alias("shift"))
+    numbered = lines.join(broadcast_if_small(shifts), block)
+    return numbered.selectExpr("line_id", "file_name", "line_id + shift AS line_no", "line")
 
 
 def route_lines(classified: DataFrame) -> dict[str, DataFrame]:
@@ -80,13 +107,17 @@ def loaded_lines(store: Store) -> DataFrame:
 
 
 def load_history_feeds(
-    feeds: Tables, store: Store, names: Sequence[str] = tuple(HISTORY_SCHEMAS)
+    feeds: Tables,
+    store: Store,
+    names: Sequence[str] = tuple(HISTORY_SCHEMAS),
+    single_line: Collection[str] = (),
 ) -> dict[str, DataFrame]:
     """Load the named CSV feeds into typed tables, replacing earlier loads.
 
-    Nothing is written unless every feed is known and present.
+    Nothing is written unless every feed is known and present. A file whose text fields may hold
+    line breaks has to be read by one task; name the feeds without any in ``single_line``.
     """
-    unknown = [name for name in names if name not in HISTORY_SCHEMAS]
+    unknown = [name for name in (*names, *single_line) if name not in HISTORY_SCHEMAS]
     if unknown:
         raise ValueError(f"Unknown history feeds {unknown}; choose from {list(HISTORY_SCHEMAS)}")
     paths = {name: feeds.locate(name).path for name in names}
@@ -94,12 +125,38 @@ def load_history_feeds(
     def load(name: str) -> DataFrame:
         schema = HISTORY_SCHEMAS[name]
         has_text = not all(isinstance(field.dataType, NumericType) for field in schema)
-        rows = read_csv(feeds.spark, paths[name], schema, multi_line=has_text)
+        multi_line = has_text and name not in single_line
+        rows = read_csv(feeds.spark, paths[name], schema, multi_line=multi_line)
         return store.table(name).replace(rows)
 
     return dict(zip(names, in_parallel(feeds.spark, load, names), strict=True))
 
 
+def _check_fields(
+    split: DataFrame, schema: StructType, positions: Sequence[Column | int], fault: Column
+) -> DataFrame:
+    """Type the ``_fields`` at the positions. ``fault`` is the status of a misshapen record."""
+    texts = {field.name: f"_text_{field.name}" for field in schema}
+    fields = zip(texts.values(), positions, strict=True)
+    typed = (
+        split.withColumns({text: _unquote(F.get("_fields", at)) for text, at in fields})
+        .withColumns({text: without_missing_tokens(F.col(text)) for text in texts.values()})
+        .withColumns({f.name: _strictly_typed(F.col(texts[f.name]), f.dataType) for f in schema})
+    )
+    unreadable = (F.col(text).isNotNull() & F.col(name).isNull() for name, text in texts.items())
+    status = fault.when(F.array_contains(F.array(*unreadable), True), "bad_number")
+    if TARGET in schema.names:
+        status = status.when(F.col(APPLICANT).isNull(), "no_id")
+        status = status.when(~F.col(TARGET).isin(0, 1), "bad_target")
+    is_accepted = F.col("status") == ACCEPTED
+    return typed.withColumn("status", status.otherwise(ACCEPTED)).select(
+        *LINE_ORIGIN,
+        "status",
+        F.when(~is_accepted, F.col("line")).alias("line"),
+        *(F.when(is_accepted, F.col(name)).alias(name) for name in schema.names),
+    )
+
+
 def _split_fields(line: Column) -> Column:
     """The fields with their quotes, or null if a quote is astray. Most lines need no pattern."""
     ended = F.concat(line, F.lit(","))

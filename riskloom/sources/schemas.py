@@ -120,6 +120,9 @@ SCHEMAS = {
     **HISTORY_SCHEMAS,
 }
 
+# What scoring needs of an application.
+UNLABELLED_APPLICATION = _schema((_LONG, APPLICANT), *_FORM)
+
 # The fields of one record in a delivered application file, in order.
 DELIVERED_APPLICATION = _schema(
     (_LONG, APPLICANT),
