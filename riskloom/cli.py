@@ -42,6 +42,8 @@ _OPTIONS = {
     "output_path": ("--output", {"help": "a new folder for the decisions as CSV"}),
     "history": ("--history", {"nargs": "*", "help": "the sources of history features"}),
     "feeds": ("--feeds", {"nargs": "+", "help": "the history feeds to load"}),
+    "single_line": ("--single-line", {"nargs": "+", "help": "feeds without line breaks in fields"}),
+    "bundle_path": ("--bundle", {"help": "a table of exported model bundles"}),
     "threshold": ("--threshold", {"type": float, "help": "the probability from which to flag"}),
     "seed": ("--seed", {"type": int, "help": "the seed of the shuffle"}),
     "pace": (

@@ -6,20 +6,21 @@ Stages pass results on only through the output folder, so each can run in a sess
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
-from dataclasses import asdict
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, replace
 from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from riskloom.config import RunConfig
 from riskloom.models.bundle import Bundle, BundleFolder, Recipe
 from riskloom.models.calibration import Calibration, reliability_bins
 from riskloom.models.evaluation import evaluate_scores, operating_threshold
 from riskloom.models.families import BOOSTED, needs_scaling
-from riskloom.models.training import Scorer, fit_scorer, score_out_of_fold, select_model
+from riskloom.models.training import Scorer, Selection, fit_scorer, score_out_of_fold, select_model
 from riskloom.operators.attributions import (
     add_gain_ranks,
     add_meanings,
@@ -27,6 +28,7 @@ from riskloom.operators.attributions import (
     rank_inputs,
 )
 from riskloom.operators.decisions import PROBABILITY, add_decision
+from riskloom.operators.history import history_source
 from riskloom.operators.joins import look_up
 from riskloom.operators.matrix import Aggregate, AggregateCache, widen
 from riskloom.operators.preparation import FLAG_PREFIX, Packed, fit_preparation, pack_applications
@@ -43,7 +45,7 @@ from riskloom.operators.sampling import (
 )
 from riskloom.runtime import checkpoint, side_by_side, small_frame
 from riskloom.sources.catalog import Tables
-from riskloom.sources.schemas import APPLICANT, TARGET
+from riskloom.sources.schemas import APPLICANT, TARGET, UNLABELLED_APPLICATION
 from riskloom.sources.store import Store
 
 # How many inputs are reported, how many get their points written, and how many a dependence table.
@@ -100,18 +102,18 @@ class ModelRun:
                 "The labelled applications have changed since the model was trained, so its test "
                 "rows can't be told apart any more; train again"
             )
-        matrix = widen(rows, (aggregate.features for aggregate in aggregates.values()))
-        labelled = pack_applications(matrix, carry=["split"]).checkpointed()
-        self._dataset = Dataset(labelled, aggregates, found)
+        self._dataset = Dataset(self._stored_matrix(rows, aggregates, found), aggregates, found)
         return self._dataset
 
-    def train(self) -> DataFrame:
-        """Tune and compare the configured models, save the winner, and return the comparison."""
+    def train(self) -> Selection:
+        """Tune and compare the configured models; save the winner and ``model_comparison``."""
         labelled, _, recipe = self.dataset()
         selection = select_model(labelled, self.config)
         notes = {
             "comparison": [asdict(contender) for contender in selection.contenders],
             "linear_is_close": selection.linear_is_close,
+            "fitted_on": (TRAIN, VALIDATION),
+            "tuning_metric": self.config.tune_metric,
             "trained_at": datetime.now(UTC).isoformat(timespec="seconds"),
         }
         self.bundles.save(selection.scorer, recipe, notes)
@@ -120,8 +122,8 @@ class ModelRun:
             (c.model, json.dumps(c.best_params), *c.measures, c is selection.winner, *shared)
             for c in selection.contenders
         )
-        comparison = small_frame(self.spark, rows, COMPARISON)
-        return self.store.table("model_comparison").replace(comparison)
+        self.store.table("model_comparison").replace(small_frame(self.spark, rows, COMPARISON))
+        return selection
 
     def train_untuned(self, kind: str, *splits: str) -> tuple[Scorer, Packed]:
         """Save a model with its usual settings, fitted on some splits; also return all rows."""
@@ -129,7 +131,7 @@ class ModelRun:
         training = labelled.where(F.col("split").isin(*splits))
         preparation = fit_preparation(training, needs_scaling([kind]))
         scorer = fit_scorer(kind, {}, preparation, training, recipe.seed)
-        self.bundles.save(scorer, recipe)
+        self.bundles.save(scorer, recipe, {"fitted_on": splits})
         return scorer, labelled
 
     def train_if_absent(self) -> None:
@@ -140,13 +142,13 @@ class ModelRun:
     def calibrate(self) -> DataFrame:
         """Add a calibration, chosen on out-of-fold scores, to the saved model.
 
-        Returns every application's ``raw_score`` and ``calibrated`` score. Test rows only serve to
-        report the effect.
+        It learns from the splits that the model was fitted on. Returns the ``raw_score`` and the
+        ``calibrated`` score of these rows, and of the test rows, which only report the effect.
         """
         bundle = self.bundles.load()
         scorer, labelled = bundle.scorer, self.dataset(bundle.recipe).labelled
-        known, n_folds = labelled.where(~in_split(TEST)), self.config.calibration_folds
-        seed = bundle.recipe.seed
+        known = labelled.where(F.col("split").isin(*bundle.fitted_on))
+        n_folds, seed = self.config.calibration_folds, bundle.recipe.seed
         out_of_fold, test = side_by_side(
             self.spark,
             lambda: score_out_of_fold(known, scorer.kind, scorer.params, n_folds, seed),
@@ -205,17 +207,49 @@ class ModelRun:
         Their applicants may repeat, be new or be unknown.
         """
         applications = self.tables.applications(path, bundle.scorer.preparation.categories)
+        return self.decide(bundle, self.features(bundle, applications)).drop(SCORE)
+
+    def form_schema(self, bundle: Bundle) -> StructType:
+        """The usual form, and any further columns of it that the model was trained on."""
+        preparation = bundle.scorer.preparation
+        usual = pack_applications(self.spark.createDataFrame([], UNLABELLED_APPLICATION))
+        history = tuple(history_source(name).prefix for name in bundle.recipe.levels)
+        further = (
+            StructField(name, StringType() if name in preparation.categories else DoubleType())
+            for name in preparation.features()
+            if name not in usual.numeric + usual.text and not name.startswith(history)
+        )
+        return StructType([*UNLABELLED_APPLICATION, *further])
+
+    def features(self, bundle: Bundle, forms: DataFrame, carry: Sequence[str] = ()) -> Packed:
+        """Raw applications with all that the model takes. Its own levels fix the history rates."""
         stored = (aggregate.features for aggregate in self._history(bundle.recipe).values())
-        wide = look_up(applications, stored, APPLICANT)
         used = set(bundle.scorer.preparation.features())
-        return self.decide(bundle, pack_applications(wide, only=used))
+        return pack_applications(look_up(forms, stored, APPLICANT), carry, used)
 
     def decide(self, bundle: Bundle, packed: Packed) -> DataFrame:
-        """Each row's ids, ``probability_default``, operating ``threshold`` and ``decision``."""
-        threshold = operating_threshold(self.store, bundle.name, self.config.default_threshold)
-        scored = bundle.probabilities(packed).drop(SCORE).withColumn("threshold", F.lit(threshold))
+        """Each row's raw ``score``, ``probability_default``, ``threshold`` and ``decision``."""
+        own = bundle.metadata.get("threshold", self.config.default_threshold)
+        threshold = operating_threshold(self.store, bundle.name, own)
+        scored = bundle.probabilities(packed).withColumn("threshold", F.lit(threshold))
         return add_decision(scored, threshold)
 
+    def _stored_matrix(
+        self, rows: DataFrame, aggregates: Mapping[str, Aggregate], recipe: Recipe
+    ) -> Packed:
+        """The packed rows as Parquet by split, which later stages reuse while nothing changes."""
+        matrix = widen(rows, (aggregate.features for aggregate in aggregates.values()))
+        packed, table = pack_applications(matrix, carry=["split"]), self.store.table("model_rows")
+        notes = {
+            "applications": self.tables.locate("application_train").fingerprint(),
+            "history": [aggregate.version for aggregate in aggregates.values()],
+            "recipe": asdict(recipe),
+            "features": [*packed.numeric, *packed.text],
+        }
+        if not (self.config.cache_aggregates and table.notes == notes):
+            table.replace(packed.rows, notes, partition_by=["split"])
+        return replace(packed, rows=table.read())
+
     def _history(self, recipe: Recipe | None) -> dict[str, Aggregate]:
         if recipe is None:
             return self._cache.get_current(self.config.history, self.tables)

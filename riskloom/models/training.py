@@ -47,16 +47,21 @@ class Scorer:
 
 @dataclass(frozen=True)
 class Trial:
-    """One setting's ROC-AUC on each fold of the tuning sample."""
+    """One setting's ROC-AUC, and its tuning metric, on each fold of the tuning sample."""
 
     params: Params
     fold_aucs: Sequence[float]
+    fold_scores: Sequence[float]
     n_rows: int
 
     @property
     def mean_auc(self) -> float:
         return fmean(self.fold_aucs)
 
+    @property
+    def mean_score(self) -> float:
+        return fmean(self.fold_scores)
+
 
 @dataclass(frozen=True)
 class Contender:
@@ -78,6 +83,7 @@ class Contender:
 class Selection:
     """The comparison, and its winner refitted on the training and validation rows."""
 
+    trials: Mapping[str, Sequence[Trial]]
     contenders: Sequence[Contender]
     winner: Contender
     scorer: Scorer
@@ -148,14 +154,15 @@ def cross_validate(
         folds = [results.get((kind, candidate, fold)) for fold in preparations]
         if None in folds:
             raise MissingClassError("Every tuning fold")
-        return Trial(params, [fold.roc_auc for fold in folds], sum(fold.n_rows for fold in folds))
+        aucs, scores = ([fold[name] for fold in folds] for name in ("roc_auc", config.tune_metric))
+        return Trial(params, aucs, scores, sum(fold.n_rows for fold in folds))
 
     return {k: [trial(k, *numbered) for numbered in enumerate(config.candidates(k))] for k in kinds}
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:
-    """The first trial with the highest mean ROC-AUC."""
-    return max(trials, key=lambda trial: trial.mean_auc)
+    """The first trial with the highest mean of the tuning metric."""
+    return max(trials, key=lambda trial: trial.mean_score)
 
 
 def select_model(labelled: Packed, config: RunConfig) -> Selection:
@@ -188,7 +195,7 @@ def select_model(labelled: Packed, config: RunConfig) -> Selection:
     winner = max(contenders, key=lambda contender: contender.val_roc_auc)
     known = labelled.where(subsets["final"])
     scorer = fit_scorer(winner.model, winner.best_params, preparations["final"], known, config.seed)
-    return Selection(contenders, winner, scorer)
+    return Selection(trials, contenders, winner, scorer)
 
 
 def score_out_of_fold(

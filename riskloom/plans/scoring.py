@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.config import RunConfig
 from riskloom.models.evaluation import operating_threshold
+from riskloom.models.exported import find_bundle
 from riskloom.models.inherited import InheritedModel
 from riskloom.models.lifecycle import ModelRun
 from riskloom.operators.decisions import PROBABILITY
-from riskloom.runtime import fresh_folder
+from riskloom.operators.ranking import SCORE
+from riskloom.runtime import checkpoint, fresh_folder
 from riskloom.sources.catalog import Tables
-from riskloom.sources.csv_files import write_csv
+from riskloom.sources.csv_files import is_csv, write_csv
+from riskloom.sources.deliveries import classify_forms, read_lines, route_lines
 from riskloom.sources.schemas import APPLICANT, SUBMISSION
 from riskloom.sources.store import Store
 
@@ -33,25 +37,38 @@ def score_with_saved_model(
     tables, threshold = Tables(spark, data_dir), operating_threshold(Store(spark, out_dir))
     applications = tables.applications(input_path)
     decided = InheritedModel.load(tables).decide(applications, [SUBMISSION, APPLICANT], threshold)
-    return _deliver(decided, output_path)
+    output_path = output_path or fresh_folder(spark, "decisions")
+    return write_csv(decided.select(*DECISION_COLUMNS), output_path)
 
 
 def score_with_trained_model(
     spark: SparkSession,
     data_dir: str,
-    out_dir: str,
+    out_dir: str | None = None,
     input_path: str | None = None,
     output_path: str | None = None,
+    bundle_path: str | None = None,
     config: RunConfig = RunConfig(),
 ) -> DataFrame:
-    """Decide with the model and the threshold that a run saved in ``out_dir``.
+    """Decide with a trained bundle, at its stored threshold or else at 0.5.
 
-    Input and output are as for the inherited model.
+    The bundle is the exported one at ``bundle_path``, else the one that a run saved in ``out_dir``,
+    else the table ``trained_bundle``. ``input_path`` is CSV files or a table, by default the lines
+    in ``form_lines``. The decisions go to the new CSV folder ``output_path``, and lines that can't
+    be read to one beside it that ends in ``_rejected``.
     """
     run = ModelRun(spark, data_dir, out_dir, config)
-    return _deliver(run.score(run.bundles.load(), input_path), output_path)
-
-
-def _deliver(decided: DataFrame, path: str | None) -> DataFrame:
-    path = path or fresh_folder(decided.sparkSession, "decisions")
-    return write_csv(decided.select(*DECISION_COLUMNS), path)
+    bundle = find_bundle(run.tables, out_dir, bundle_path)
+    output_path = (output_path or fresh_folder(spark, "decisions")).rstrip("/")
+    if input_path and not is_csv(input_path):
+        forms = run.tables.applications(input_path).withColumn("line_id", F.col(SUBMISSION))
+    else:
+        lines = read_lines(spark, input_path) if input_path else run.tables["form_lines"]
+        routed = route_lines(checkpoint(classify_forms(lines, run.form_schema(bundle))))
+        write_csv(routed["rejected_lines"], f"{output_path}_rejected")
+        forms = routed["applications"]
+    decided = run.decide(bundle, run.features(bundle, forms, ["line_id"]))
+    scores = F.col(SCORE).alias("raw_score"), PROBABILITY, "threshold"
+    decided = checkpoint(decided.select("line_id", APPLICANT, *scores, "decision"))
+    write_csv(decided.drop("raw_score", "threshold"), output_path)
+    return decided
