@@ -68,7 +68,8 @@ def test_one_row_of_each_group_stays(spark):
     text, other = prose(50, 1), prose(50, 2)
     stay = [(1, text), (3, other), (4, None), (5, None), (None, text)]
     docs = with_ids(spark, [*stay, (1, text), (2, text + " more"), (2, text + " more"), (3, other)])
-    assert sorted(map(tuple, drop_near_duplicates(docs).collect()), key=str) == sorted(stay, key=str)
+    found = map(tuple, drop_near_duplicates(docs).collect())
+    assert sorted(found, key=str) == sorted(stay, key=str)
 
 
 def test_components_of_paths_and_a_star(spark):
