@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,9 +17,18 @@ from riskloom.operators.rollup import feature_rows, observed_levels, roll_up, to
 from riskloom.plans import features
 from riskloom.runtime import small_frame
 from riskloom.sources.catalog import Tables
+from riskloom.sources.files import Location
 from riskloom.sources.store import Store
 from riskloom.streaming.results_sql import STREAM_INSTALLMENT_FEATURES
-from tests.support import add_file, assert_matches_sql, by_key, in_parts, load, physical_plan
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    by_key,
+    in_parts,
+    load,
+    physical_plan,
+    session_setting,
+)
 
 HISTORY = "id bigint, amount double, kind string"
 
@@ -138,3 +150,33 @@ def test_merged_deliveries_equal_one_roll_up(spark, rough_dir, tmp_path):
     assert_matches_sql(merged.drop("change"), rough_dir, STREAM_INSTALLMENT_FEATURES)
     n_touched = pc.count_distinct(deliveries[-1]["sk_id_curr"]).as_py()
     assert merged.where("change != 'kept'").count() == n_touched
+
+
+def test_new_files_in_a_known_folder_are_merged_and_changed_ones_refused(spark, tiny_dir, tmp_path):
+    name, folders = "installments_payments", (str(tmp_path), f"{tmp_path}/out")
+    for delivery in in_parts(load(tiny_dir, name), 2):
+        add_file(tmp_path, name, delivery)
+        merged = features.merge_payment_delivery(spark, *folders)
+    assert_matches_sql(merged.drop("change"), tiny_dir, STREAM_INSTALLMENT_FEATURES)
+    pq.write_table(delivery[:5], min(tmp_path.glob(f"{name}.parquet/*")))
+    with pytest.raises(ValueError, match="has changed"):
+        features.merge_payment_delivery(spark, *folders)
+
+
+def test_a_nested_file_rewritten_at_the_same_size_changes_the_fingerprint(spark, tmp_path):
+    file, location = tmp_path / "month=1" / "part.parquet", Location(spark, str(tmp_path))
+    file.parent.mkdir()
+    file.write_text("old")
+    os.utime(file, (1e9, 1e9))
+    before = location.fingerprint()
+    assert location.fingerprint() == before
+    file.write_text("new")
+    assert location.fingerprint() != before
+
+
+def test_the_limit_on_rate_columns_can_be_raised(spark):
+    rows = spark.range(5001).selectExpr("string(id) AS kind")
+    with pytest.raises(ValueError, match="raise spark.riskloom.maxRateColumns"):
+        observed_levels(rows, ["kind"])
+    with session_setting(spark, "spark.riskloom.maxRateColumns", "6000"):
+        assert len(observed_levels(rows, ["kind"])["kind"]) == 5001

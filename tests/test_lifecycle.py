@@ -171,3 +171,17 @@ def test_evaluation_refuses_changed_applications(spark, rough_dir, explained, tm
 def test_scoring_needs_a_saved_model(spark, tiny_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="train first"):
         score_with_trained_model(spark, tiny_dir, str(tmp_path))
+
+
+def test_the_usual_model_on_the_full_matrix_beats_the_best_rating(spark, large_dir, tmp_path):
+    rows = as_pandas(evaluate_trained_model(spark, large_dir, str(tmp_path)))
+    test = rows[rows["split"] == "test"]
+    rated = load(large_dir, "application_train").to_pandas().dropna(subset="ext_source_2")
+    (auc,) = set(rows["test_roc_auc"])
+    assert test["target"].sum() >= 200
+    assert auc == pytest.approx(pairwise_auc(test["target"], test["probability_default"]))
+    assert auc > pairwise_auc(rated["target"], -rated["ext_source_2"])
+    assert test["probability_default"].mean() == pytest.approx(test["target"].mean(), abs=0.03)
+    saved = Store(spark, str(tmp_path)).document("bundle").read()
+    assert saved["metadata"]["fitted_on"] == ["train"]
+    test_threshold_is_the_cheapest_on_validation(rows)

@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.models.evaluation import evaluate_scores, operating_threshold, save_operating_point
+from riskloom.operators import ranking
 from riskloom.operators.decisions import Costs, cheapest_threshold, grid_step
 from riskloom.operators.ranking import approximate_score_metrics, score_metrics
 from riskloom.plans import evaluation
 from riskloom.runtime import small_frame
 from riskloom.sources.store import Store
-from tests.support import by_key, pairwise_auc
+from tests.support import by_key, pairwise_auc, physical_plan, session_setting
 
 SCORES = "split string, target int, score double"
 
@@ -99,3 +100,22 @@ def test_a_threshold_is_not_used_for_another_model(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     save_operating_point(store, 0.09, Costs(), {}, model="old")
     assert (operating_threshold(store, "old"), operating_threshold(store, "new")) == (0.09, 0.5)
+
+
+def test_many_cohorts_are_summarized_each_on_its_own(spark, monkeypatch):
+    rows = spark.range(0, 240_000, 1, 2).selectExpr("id % 40 AS cohort", "rand(1) AS score")
+    rows = rows.withColumn("target", F.expr("int(rand(2) < score)"))
+    exact = by_key(score_metrics(rows, ["cohort"]), "cohort")
+    together = by_key(approximate_score_metrics(rows, ["cohort"]), "cohort")
+    for cohort, row in together.items():
+        assert 0 < abs(row.average_precision - exact[cohort].average_precision) < 0.005
+        assert row.roc_auc == pytest.approx(exact[cohort].roc_auc, abs=0.001)
+    monkeypatch.setattr(ranking, "MAX_BROADCAST_GROUPS", 0)
+    alone = approximate_score_metrics(rows.where("cohort = 7"), ["cohort"]).first()
+    assert tuple(alone) == pytest.approx(tuple(together[7]), abs=1e-12)
+
+
+def test_the_score_filter_reaches_the_scan(spark, tiny_dir):
+    with session_setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        plan = physical_plan(evaluation.confusion_matrix_at_threshold(spark, tiny_dir))
+    assert "GreaterThanOrEqual(score,0.0)" in plan

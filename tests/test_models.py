@@ -14,6 +14,7 @@ from riskloom.models.base import Examples
 from riskloom.models.baseline import BASELINE_FEATURES, fit_baselines
 from riskloom.models.boosting import BoostSettings, fit_boosted
 from riskloom.models.families import BOOSTED, FOREST, LINEAR, family
+from riskloom.models.linear import TIGHT_TOLERANCE, LinearSettings, fit_linear
 from riskloom.models.trees import LEAF_TABLE, Check, Leaf, TreeEnsemble
 from riskloom.operators.cleaning import NO_DATE
 from riskloom.plans.explanation import linear_model_attributions
@@ -218,3 +219,8 @@ def test_baseline_with_an_empty_feature_or_one_class(spark, tiny_dir):
     (scorer,) = fit_baselines(emptied, [1.0])
     assert scorer.model.coefficients[0] == 0 and all(scorer.model.coefficients[1:])
     assert fit_baselines(labelled.where("target = 0"), [1.0]) == []
+
+
+def test_a_fit_whose_coefficients_are_reported_must_converge(examples):
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_linear(examples, [LinearSettings(max_iterations=1, tolerance=TIGHT_TOLERANCE)], 42)

@@ -13,7 +13,7 @@ from riskloom.sources.csv_files import MISSING_TOKENS, read_csv, write_csv
 from riskloom.sources.deliveries import classify_lines
 from riskloom.sources.schemas import DELIVERED_APPLICATION, SCHEMAS
 from riskloom.sources.store import Store
-from tests.support import by_key
+from tests.support import by_key, session_setting
 
 LINES = "line_id bigint, file_name string, line_no int, line string"
 SIMPLE = StructType().add("id", "long").add("amount", "double").add("note", "string")
@@ -116,3 +116,13 @@ def test_history_feeds_are_found_by_name_and_replaced(spark, tmp_path):
 def test_declared_schemas_match_the_tables(spark, tiny_dir):
     for name, rows in Tables(spark, tiny_dir).many(*SCHEMAS).items():
         assert dict(rows.dtypes) == {f.name: f.dataType.simpleString() for f in SCHEMAS[name]}
+
+
+def test_a_feed_without_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    records = "".join(f"{n},-1,C\n" for n in range(2000))
+    (tmp_path / "bureau_balance.csv").write_text(f"SK_ID_BUREAU,MONTHS_BALANCE,STATUS\n{records}")
+    feeds = ["bureau_balance"]
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "5000"):
+        load_history_folders(spark, str(tmp_path), f"{tmp_path}/out", feeds, single_line=feeds)
+    stored = Tables(spark, f"{tmp_path}/out")["bureau_balance"]
+    assert len(stored.inputFiles()) > 3 and stored.count() == 2000

@@ -31,9 +31,26 @@ STATEMENTS = {
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plans of everything that is written or checkpointed on the way to a result."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(action):
+        def record(rows, *arguments):
+            plans.append(physical_plan(rows))
+            return action(rows, *arguments)
+
+        return record
+
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    monkeypatch.setattr(frame, "checkpoint", recording(frame.checkpoint))
+    return plans
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_agrees_with_its_sql(spark, rough_dir, name):
+def test_job_agrees_with_its_sql(spark, rough_dir, stored_plans, name):
     result = JOBS[name](spark, rough_dir)
-    plan = physical_plan(result)
+    plan = "\n".join([*stored_plans, physical_plan(result)])
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
     assert_matches_sql(result, rough_dir, STATEMENTS[name])

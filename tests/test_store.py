@@ -46,7 +46,7 @@ def test_a_batch_is_appended_once(spark, table):
 
 
 def test_upserts_keep_the_newest_row_across_compaction(spark, table, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_PARTS", 3)
+    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
     expected = {}
     for number, ids in enumerate([(1, 2, 3), (2, 4), (2, 3), (5,), (1,)]):
         changes = dict.fromkeys(ids, f"batch {number}")
@@ -57,6 +57,22 @@ def test_upserts_keep_the_newest_row_across_compaction(spark, table, monkeypatch
     assert dict(table.read().collect()) == expected
 
 
+@pytest.mark.parametrize("keyed", [False, True])
+def test_small_batches_merge_with_each_other_and_leave_the_base(spark, table, monkeypatch, keyed):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 8)
+    table.replace(spark.range(0, 100_000, 1, 1).selectExpr("id", "rand(1) AS value"))
+    (base,) = table.parts
+    for number in range(40):
+        row = spark.range(number, number + 1, 1, 1).selectExpr("id", "2D AS value")
+        if keyed:
+            table.upsert(row, "id", Batch("feed", number))
+        else:
+            table.append(row, Batch("feed", number))
+        assert len(table.parts) <= 8 and table.parts[0] == base
+    totals = table.read().selectExpr("count(*)", "count_if(value = 2)").first()
+    assert totals == (100_000 if keyed else 100_040, 40)
+
+
 def test_only_a_small_side_is_broadcast(spark):
     ten_rows = spark.range(10**7).where("id % 1000000 = 0")
     sides = {limit: runtime.broadcast_if_small(ten_rows, limit) for limit in (9, 10)}

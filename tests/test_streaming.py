@@ -8,10 +8,10 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from riskloom.sources.store import Document
+from riskloom.sources.store import Document, Store
 from riskloom.streaming import decisions, intake, monitoring, results_sql
 from riskloom.streaming.feeds import Pace
-from tests.support import add_file, assert_matches_sql, in_parts, load
+from tests.support import add_file, assert_matches_sql, in_parts, load, run_sql
 
 FEEDS = {
     intake.stream_load_application_files: "application_lines",
@@ -74,3 +74,19 @@ def test_a_single_file_is_a_feed_too_and_is_read_once(spark, tiny_dir, tmp_path)
     for _ in range(2):
         days = monitoring.stream_daily_intake_quality(spark, tiny_dir, str(tmp_path))
     assert_matches_sql(days, tiny_dir, results_sql.STREAM_DAILY_INTAKE_QUALITY)
+
+
+@pytest.mark.parametrize("job", FEEDS, ids=lambda job: job.__name__)
+def test_an_empty_feed_gives_an_empty_table(spark, tiny_dir, tmp_path, job):
+    for table in {"saved_model", "bureau", "installments_payments"} - {FEEDS[job]}:
+        add_file(tmp_path, table, load(tiny_dir, table))
+    (tmp_path / f"{FEEDS[job]}.parquet").mkdir()
+    result = job(spark, str(tmp_path))
+    expected = run_sql(tiny_dir, getattr(results_sql, job.__name__.upper()))
+    assert result.isEmpty() and result.columns == expected.column_names
+
+
+def test_a_stored_table_is_refused_as_a_feed(spark, tmp_path):
+    Store(spark, str(tmp_path)).table("installments_payments").replace(spark.range(1))
+    with pytest.raises(ValueError, match="count rows twice"):
+        intake.stream_installment_features(spark, str(tmp_path))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.config import RunConfig
 from riskloom.models.base import MissingClassError
-from riskloom.models.families import BOOSTED, FOREST, SearchSpace
+from riskloom.models.families import BOOSTED, FOREST, LINEAR, SearchSpace
 from riskloom.models.training import cross_validate, score_out_of_fold, select_model
 from riskloom.operators.preparation import pack
 from riskloom.plans import training
@@ -106,3 +107,31 @@ def test_lift_is_the_gain_over_the_step_before(spark, rough_dir, auc_floor):
     assert wider.coverage == applicants.isin(payers).mean()
     assert wider.lift == wider.val_roc_auc - form.val_roc_auc
     assert wider.val_roc_auc > auc_floor
+
+
+def test_a_forest_is_tuned_by_the_chosen_metric_selected_and_calibrated(spark, tmp_path):
+    a, b = np.random.default_rng(0).uniform(-1, 1, (2, 600))
+    rows = {"sk_id_curr": range(600), "target": (a * a > 0.6).astype("int32"), "a": a, "b": b}
+    add_file(tmp_path, "application_train", pa.table(rows))
+    searches = {
+        LINEAR: SearchSpace({"c": [0.1, 1.0]}),
+        FOREST: SearchSpace({"n_trees": [3], "max_depth": [1, 3], "min_leaf_rows": [2]}),
+    }
+    config = replace(training.FOREST_CONTEST, history=(), searches=searches, calibration_folds=2)
+    folders = str(tmp_path), f"{tmp_path}/out"
+    trials = as_pandas(training.tune_forest_contender(spark, *folders, config))
+    assert trials.loc[trials["selected"], ["model", "candidate"]].values.tolist() == [[FOREST, 2]]
+    assert list(trials["val_roc_auc"].notna()) == list(trials["is_best"])
+    np.testing.assert_allclose(trials["cv_mean"], trials[["cv_0", "cv_1", "cv_2"]].mean(axis=1))
+    saved = Store(spark, folders[1]).document("bundle").read()
+    assert saved["calibration"] and saved["metadata"]["tuning_metric"] == "average_precision"
+    with pytest.raises(ValueError, match="Unknown metric"):
+        RunConfig(tune_metric="accuracy")
+
+
+def test_the_saved_form_pipeline_gives_plausible_probabilities(spark, small_dir):
+    scored = as_pandas(training.form_pipeline_scores(spark, small_dir))
+    rated = scored.merge(load(small_dir, "new_applications").to_pandas(), on="submission_id")
+    assert len(rated) == 324
+    assert rated["probability_default"].mean() == pytest.approx(0.08, abs=0.03)
+    assert rated["probability_default"].corr(rated["ext_source_2"]) < -0.2
