@@ -141,7 +141,22 @@ def _occurrences(values: Column, wanted: str) -> Column:
 
 
 def _repeated_words(all_words: Column, width: int) -> Column:
-    """Sorting brings equal windows together; the words that their places cover are then counted."""
+    """Sorting brings equal windows together; the words that their places cover are then counted.
+
+    Numbers sort far faster than texts, so only windows with a repeated hash are spelled out.
+    """
+    n_windows = F.size(all_words) - width + 1
+
+    def ticket(content: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(content), 32).bitwiseOR(at)
+
+    def suspects(tickets: Column) -> Column:
+        def shares_hash(own: Column, n: Column) -> Column:
+            before, after = (own.bitwiseXOR(F.get(tickets, n + step)) for step in (-1, 1))
+            return (F.shiftright(before, 32) == 0) | (F.shiftright(after, 32) == 0)
+
+        found = F.filter(tickets, shares_hash)
+        return F.transform(found, lambda own: own.bitwiseAND(2**31 - 1).cast("int"))
 
     def window(at: Column) -> Column:
         content = F.concat_ws(" ", *(all_words[at + n] for n in range(width)))
@@ -158,6 +173,7 @@ def _repeated_words(all_words: Column, width: int) -> Column:
         new = F.transform(places, lambda at, n: F.least(F.lit(width), at - F.get(places, n - 1)))
         return array_sum(new)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(all_words) - width), window)
+    shifted = F.arrays_zip(*(F.slice(all_words, n + 1, n_windows) for n in range(width)))
+    windows = F.transform(bind(F.sort_array(F.transform(shifted, ticket)), suspects), window)
     count = bind(bind(F.sort_array(windows), repeated_places), covered)
     return F.when(F.size(all_words) > width, count).otherwise(0)
