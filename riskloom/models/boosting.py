@@ -26,7 +26,7 @@ from riskloom.models.base import Examples
 from riskloom.models.binning import binned_blocks, find_cuts
 from riskloom.models.histograms import MAX_SLOPE_UNITS, NO_FORK, ROOT, Block, Forks, Frontier
 from riskloom.models.trees import Check, Leaf, TreeEnsemble
-from riskloom.runtime import shared_folder
+from riskloom.runtime import cached, shared_folder
 from riskloom.session import ship_package
 
 WAVES_PER_CHECKPOINT = 5
@@ -80,7 +80,7 @@ def fit_boosted(
     grown: list[list[_Tree]] = [[] for _ in candidates]
     with _TrainingRows(binned_blocks(examples, cuts, unit, seed), len(candidates)) as rows:
         while active := [m for m, trees in enumerate(grown) if len(trees) < candidates[m].n_trees]:
-            gains = _screen(rows, losses, active, len(cuts))
+            gains = _screen(rows.with_gradients(np.arange(len(cuts))), losses, active, len(cuts))
             waves = {
                 model: [
                     _Tree(candidates[model], gains[model], randoms[model])
@@ -88,8 +88,10 @@ def fit_boosted(
                 ]
                 for model in active
             }
-            _grow(rows, losses, waves)
-            _weigh(rows, waves)
+            shortlists = [tree.frontier.inputs for wave in waves.values() for tree in wave]
+            with cached(rows.with_gradients(np.unique(np.concatenate(shortlists)))) as narrow:
+                _grow(narrow, losses, waves)
+                _weigh(narrow, waves)
             rows.add(waves)
             for model, wave in waves.items():
                 grown[model] += wave
@@ -195,23 +197,14 @@ class _TrainingRows:
         for cached in (self._blocks, *self._margins):
             cached.unpersist()
 
-    def aggregate(
-        self,
-        requests: Mapping[tuple[int, int], Any],
-        partial_sum: Callable[[Block, Any, np.ndarray], np.ndarray],
-        conclude: Callable[[int, np.ndarray], Any],
-    ) -> dict[tuple[int, int], Any]:
-        """One job: per (model, number) of a request, the conclusion from all blocks' sums."""
+    def with_gradients(self, inputs: np.ndarray) -> RDD[tuple[Block, list[np.ndarray]]]:
+        """Each block cut down to some inputs, with its gradients under every model."""
 
-        def emit(pair: tuple[Block, np.ndarray]) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+        def prepare(pair: tuple[Block, np.ndarray]) -> tuple[Block, list[np.ndarray]]:
             block, margins = pair
-            gradients = [block.gradients(of_model) for of_model in margins]
-            for key, request in requests.items():
-                yield key, partial_sum(block, request, gradients[key[0]])
+            return block.narrowed(inputs), [block.gradients(of_model) for of_model in margins]
 
-        n_reducers = min(len(requests), self._blocks.getNumPartitions())
-        sums = self._blocks.zip(self._margins[-1]).flatMap(emit).reduceByKey(add, n_reducers)
-        return sums.map(lambda item: (item[0], conclude(item[0][0], item[1]))).collectAsMap()
+        return self._blocks.zip(self._margins[-1]).map(prepare)
 
     def add(self, waves: Waves) -> None:
         """Add finished trees to the margins. The next job does so, and caches the outcome."""
@@ -232,28 +225,45 @@ class _TrainingRows:
             updated.checkpoint()
 
 
+def _aggregate(
+    rows: RDD[tuple[Block, list[np.ndarray]]],
+    requests: Mapping[tuple[int, int], Any],
+    partial_sum: Callable[[Block, Any, np.ndarray], np.ndarray],
+    conclude: Callable[[int, np.ndarray], Any],
+) -> dict[tuple[int, int], Any]:
+    """One job: for the (model, number) of each request, the conclusion from all blocks' sums."""
+
+    def emit(pair: tuple[Block, list[np.ndarray]]) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+        block, gradients = pair
+        for key, request in requests.items():
+            yield key, partial_sum(block, request, gradients[key[0]])
+
+    sums = rows.flatMap(emit).reduceByKey(add, min(len(requests), rows.getNumPartitions()))
+    return sums.map(lambda item: (item[0], conclude(item[0][0], item[1]))).collectAsMap()
+
+
 def _no_forks(n_nodes: int) -> Forks:
     return Forks(np.full(n_nodes, NO_FORK, np.int32), np.zeros(n_nodes, np.uint8))
 
 
 def _screen(
-    rows: _TrainingRows, losses: Sequence[_Loss], models: Sequence[int], n_inputs: int
+    rows: RDD, losses: Sequence[_Loss], models: Sequence[int], n_inputs: int
 ) -> dict[int, np.ndarray]:
     whole = Frontier(_no_forks(ROOT + 1), np.array([ROOT]), np.arange(n_inputs), 0, 1.0)
     requests = {(model, 0): whole for model in models}
-    gains = rows.aggregate(requests, Block.sums, lambda m, sums: losses[m].input_gains(sums))
+    gains = _aggregate(rows, requests, Block.sums, lambda m, sums: losses[m].input_gains(sums))
     return {model: gains[model, 0] for model in models}
 
 
-def _grow(rows: _TrainingRows, losses: Sequence[_Loss], waves: Waves) -> None:
+def _grow(rows: RDD, losses: Sequence[_Loss], waves: Waves) -> None:
     trees = {(model, n): tree for model, wave in waves.items() for n, tree in enumerate(wave)}
     while frontiers := {key: t.frontier for key, t in trees.items() if len(t.frontier.nodes)}:
-        best = rows.aggregate(frontiers, Block.sums, lambda m, sums: losses[m].best_cuts(sums))
+        best = _aggregate(rows, frontiers, Block.sums, lambda m, sums: losses[m].best_cuts(sums))
         for key, cuts in best.items():
             trees[key].fork(cuts)
 
 
-def _weigh(rows: _TrainingRows, waves: Waves) -> None:
+def _weigh(rows: RDD, waves: Waves) -> None:
     """A second-order line search along each tree in turn, from the overlaps of the wave's trees."""
 
     def overlaps(block: Block, wave: Sequence[tuple], gradients: np.ndarray) -> np.ndarray:
@@ -267,7 +277,7 @@ def _weigh(rows: _TrainingRows, waves: Waves) -> None:
         (model, 0): [(t.forks, np.rint(t.values / scale(t)).astype(np.int16)) for t in wave]
         for model, wave in waves.items()
     }
-    for (model, _), found in rows.aggregate(requests, overlaps, lambda _, sums: sums).items():
+    for (model, _), found in _aggregate(rows, requests, overlaps, lambda _, sums: sums).items():
         scales = [scale(tree) for tree in waves[model]]
         shared, steps = found.astype(float) * np.outer(scales, scales), np.zeros(len(scales))
         for n, tree in enumerate(waves[model]):

@@ -39,19 +39,26 @@ class Frontier(NamedTuple):
 
 
 class Block(NamedTuple):
-    """Some training rows. ``bins`` has a row per input, and ``weights`` are in units."""
+    """Some training rows, with ``weights`` in units. Input n has the ``bins[places[n]]``."""
 
     lots: np.ndarray
     labels: np.ndarray
     weights: np.ndarray
     bins: np.ndarray
+    places: np.ndarray
 
     @classmethod
     def of(cls, rows: Sequence[tuple[int, int, float, bytes]]) -> Block:
         lots, labels, weights, coded = zip(*rows, strict=True)
         bins = np.frombuffer(b"".join(coded), np.uint8).reshape(len(rows), -1).T.copy()
         unsigned = np.array(lots, np.int64).view(np.uint64)
-        return cls(unsigned, np.array(labels, np.int8), np.array(weights), bins)
+        return cls(unsigned, np.int8(labels), np.array(weights), bins, np.arange(len(bins)))
+
+    def narrowed(self, inputs: np.ndarray) -> Block:
+        """The same rows with only some of the inputs."""
+        places = np.full(len(self.places), len(inputs))
+        places[inputs] = np.arange(len(inputs))
+        return self._replace(bins=self.bins[self.places[inputs]], places=places)
 
     def gradients(self, margins: np.ndarray) -> np.ndarray:
         """The slopes and the curvatures of the rows' weighted logistic losses."""
@@ -62,7 +69,7 @@ class Block(NamedTuple):
         """The node that each row ends up in."""
         n_rows = len(self.lots)
         nodes, rows = np.full(n_rows, ROOT), np.arange(n_rows)
-        starts = forks.inputs * np.int64(n_rows)
+        starts = np.where(forks.inputs == NO_FORK, -1, self.places[forks.inputs] * n_rows)
         while (goes_on := (start := starts.take(nodes)) >= 0).any():
             goes_right = self.bins.take(start + rows) > forks.last_left_bins.take(nodes)
             nodes += goes_on * (nodes + goes_right)
@@ -77,8 +84,8 @@ class Block(NamedTuple):
         rows = np.flatnonzero(is_drawn & (first_slots >= 0))
         first_slots, (slopes, curvatures) = first_slots.take(rows), gradients.take(rows, axis=1)
         sums = np.empty((2, len(frontier.inputs), len(frontier.nodes) * MAX_BINS))
-        for at, chosen in enumerate(frontier.inputs.tolist()):
-            slots = first_slots + self.bins[chosen].take(rows)
+        for at, place in enumerate(self.places[frontier.inputs].tolist()):
+            slots = first_slots + self.bins[place].take(rows)
             sums[0, at] = np.bincount(slots, slopes, sums.shape[2])
             sums[1, at] = np.bincount(slots, curvatures, sums.shape[2])
         return sums.reshape(2, len(frontier.inputs), -1, MAX_BINS)

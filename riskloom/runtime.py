@@ -10,7 +10,7 @@ from typing import Any, TypeVar
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import RDD, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,6 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 200_000
 MAX_CONCURRENT_JOBS = 16
 
+Dataset = TypeVar("Dataset", DataFrame, RDD)
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -52,7 +53,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
+def cached(frame: Dataset) -> Iterator[Dataset]:
     """Keep ``frame`` on the executors for the length of a ``with`` block; lost parts are redone."""
     try:
         yield frame.persist()
