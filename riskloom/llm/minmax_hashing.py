@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import WordSplitter, map_slices, ranges, run_bounds
@@ -204,13 +204,33 @@ def _candidate_groups(sketches: DataFrame) -> DataFrame:
 
 
 def _confirmed_links(texts: DataFrame, members: DataFrame, settings: MinMaxSettings) -> DataFrame:
-    """Links (a, b) that connect whatever is similar enough within a group."""
+    """Links (a, b) that connect whatever is similar enough within a group.
+
+    In a large group, all members first meet just one block of them. That connects a crowd of near
+    copies in linear time, and only the members outside its main component then meet all others.
+    """
     by_size = F.least(F.col("n_shingles") / settings.block_shingles, F.lit(0.5))
-    tiles = assign_tiles(members, "doc_id", F.greatest(by_size, F.lit(1 / settings.block_rows)))
-    # A tile of two blocks also compares each of them within itself.
-    tiles = tiles.where("side != 0 OR n_blocks = 1").select("doc_id", "group", "tile")
-    rows = texts.join(join_side(materialize(tiles, "tiles")), "doc_id")
-    return map_tiles(rows, "doc_id", partial(_compare, settings=settings), "a long, b long")
+    load = F.greatest(by_size, F.lit(1 / settings.block_rows))
+
+    def compare(rows: DataFrame, is_passive: Column) -> DataFrame:
+        tiles = assign_tiles(rows, "doc_id", load, is_passive)
+        # A tile of two blocks also compares each of them within itself.
+        tiles = tiles.where("side != 0 OR n_blocks = 1").select("doc_id", "group", "tile")
+        tiled = texts.join(join_side(materialize(tiles, "tiles")), "doc_id")
+        return map_tiles(tiled, "doc_id", partial(_compare, settings=settings), "a long, b long")
+
+    large = members.groupBy("group").agg(F.ceil(F.sum(load)).alias("n")).where("n > 2")
+    large = materialize(large, "crowded-groups")
+    if large.isEmpty():
+        return compare(members, F.lit(False))
+    members = look_up(members, large, "group")
+    first = compare(members, F.expr("n IS NOT NULL AND pmod(hash(doc_id), 2 * n) > 0"))
+    first = materialize(first, "first-links")
+    crowds = materialize(with_components(members.where("n IS NOT NULL"), "doc_id", first), "crowds")
+    main = F.max(F.struct("count", "component_id"))["component_id"].alias("main_id")
+    mains = crowds.groupBy("group", "component_id").count().groupBy("group").agg(main)
+    crowds = look_up(crowds, materialize(mains, "main-components"), "group")
+    return first.unionByName(compare(crowds, F.col("component_id") == F.col("main_id")))
 
 
 def _compare(tile: pa.RecordBatch, settings: MinMaxSettings) -> Sequence[np.ndarray]:

@@ -21,17 +21,27 @@ from riskloom.session import ship_package
 OUTPUT_ROWS = 10_000
 
 
-def assign_tiles(members: DataFrame, member: str, load: Column) -> DataFrame:
+def assign_tiles(
+    members: DataFrame, member: str, load: Column, is_passive: Column | None = None
+) -> DataFrame:
     """The tiles of each (``group``, member), so that any two members meet across one of them.
 
-    ``load`` is the share of a block that a member fills. In the result, ``side`` is -1 or 1 for the
-    two blocks of a ``tile``, and 0 where a block meets itself; the group has ``n_blocks``.
+    Only two passive members need not meet. ``load`` is the share of a block that a member fills. In
+    the result, ``side`` is -1 or 1 for the two blocks of a ``tile``, and 0 where a block meets
+    itself; the group has ``n_blocks``, of which the passive ones come last.
     """
-    sizes = members.groupBy("group").agg(F.ceil(F.sum(load)).alias("n_blocks"))
-    rows = look_up(members, materialize(sizes.where("n_blocks > 1"), "large-groups"), "group")
-    rows = rows.fillna({"n_blocks": 1})
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    own = F.pmod(F.xxhash64(member), F.col("n_blocks"))
+    rows = members.withColumn("is_passive", F.lit(False) if is_passive is None else is_passive)
+    active, passive = (
+        F.ceil(F.sum(F.when(F.col("is_passive") == kind, load).otherwise(0)))
+        for kind in (False, True)
+    )
+    counts = active.alias("n_active"), (active + passive).alias("n_blocks")
+    sizes = rows.groupBy("group").agg(*counts).where("n_blocks > 1 OR n_active = 0")
+    rows = look_up(rows, materialize(sizes, "large-groups"), "group")
+    rows = rows.fillna({"n_active": 1, "n_blocks": 1}).where("n_active > 0")
+    others = F.expr("sequence(0, IF(is_passive, n_active, n_blocks) - 1)")
+    rows = rows.withColumn("lot", F.xxhash64(member)).withColumn("other", F.explode(others))
+    own = F.expr("IF(is_passive, n_active + pmod(lot, n_blocks - n_active), pmod(lot, n_active))")
     tile = F.least(own, "other") * F.col("n_blocks") + F.greatest(own, "other")
     side = F.signum(own - F.col("other")).cast("int")
     return rows.select(member, "group", tile.alias("tile"), side.alias("side"), "n_blocks")

@@ -2,9 +2,11 @@
 
 import random
 from itertools import pairwise
+from unittest.mock import Mock
 
 import numpy as np
 
+from riskloom.llm import minmax_hashing
 from riskloom.llm.components import with_components
 from riskloom.llm.jobs import document_duplicates
 from riskloom.llm.minmax_hashing import (
@@ -15,7 +17,7 @@ from riskloom.llm.minmax_hashing import (
     overlaps,
 )
 from tests.llm.brute_force import components, shingles, similar_components
-from tests.llm.samples import prose, with_ids
+from tests.llm.samples import numbered, prose, with_ids
 from tests.support import by_key
 
 
@@ -49,6 +51,15 @@ def test_a_tiled_group_a_chain_and_the_exact_threshold(spark, no_broadcasts):
     assert {row.doc_id: row.component_id for row in found.collect()} == similar_components(texts, 5)
 
 
+def test_a_crowd_of_near_copies_travels_only_a_few_times(spark, monkeypatch):
+    crowd = [f"{prose(100, 1)} copy{n}" for n in range(1000)]
+    spy = Mock(wraps=minmax_hashing.map_tiles)
+    monkeypatch.setattr(minmax_hashing, "map_tiles", spy)
+    found = near_duplicate_components(numbered(spark, crowd), MinMaxSettings(block_rows=25))
+    assert {row.component_id for row in found.collect()} == {0}
+    assert sum(call.args[0].count() for call in spy.call_args_list) < 2 * len(crowd)
+
+
 def test_signatures_are_unbiased_and_vary_less_than_independent_ones():
     values = np.random.default_rng(0).integers(0, 2**64, (4000, 6), np.uint64)
     a, b = (min_max_signatures(list(sets), 16, seed=1) for sets in (values[:, :5], values[:, 2:]))
