@@ -52,7 +52,7 @@ class BoostSettings:
     input_share: float = 0.7
     leaf_penalty: float = 1.0
     min_leaf_curvature: float = 1.0
-    wave_size: int = 15
+    wave_size: int = 20
     shortlist: int = 16
 
     def __post_init__(self) -> None:

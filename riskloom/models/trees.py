@@ -27,6 +27,7 @@ from riskloom.sources.store import Store
 MAX_LEAVES = 1_000_000
 # Which features of a path a row passes is one byte, for paths with up to this many features.
 MAX_TABULATED_FEATURES = 8
+LEAVES_AT_ONCE = 128
 LEAF_TABLE = (
     "leaf_id bigint, tree_no int, leaf_value double, "
     "tests array<struct<feature string, cut double, below boolean, if_null boolean, share double>>"
@@ -93,10 +94,11 @@ class TreeEnsemble:
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         ship_package(rows.sparkSession)
+        arrays, width = _LeafArrays(self), len(self.names)
 
         @F.arrow_udf("double")
         def tree_margin(inputs: pa.Array) -> pa.Array:
-            return pa.array(self._margins(by_input(inputs, len(self.names))))
+            return pa.array(arrays.margins(by_input(inputs, width)))
 
         return rows.withColumn(name, logistic(_on_inputs(tree_margin)))
 
@@ -145,12 +147,6 @@ class TreeEnsemble:
                     known[test] = test.passed_by(columns[test.feature])
             yield leaf, [known[test] for test in leaf.tests]
 
-    def _margins(self, values: np.ndarray) -> np.ndarray:
-        margins = np.zeros(values.shape[1])
-        for leaf, outcomes in self._outcomes(values):
-            margins += leaf.value * np.logical_and.reduce(outcomes)
-        return margins
-
     def _shapley_values(self, values: np.ndarray) -> np.ndarray:
         totals = np.zeros(values.shape)
         total_of = dict(zip(self.names, totals, strict=True))
@@ -166,6 +162,35 @@ class TreeEnsemble:
         return totals
 
 
+class _LeafArrays:
+    """An ensemble's leaves as a few arrays, which are quick to send to tasks and to score with."""
+
+    def __init__(self, model: TreeEnsemble):
+        place = {name: at for at, name in enumerate(model.names)}
+        depth = max((len(leaf.tests) for leaf in model.leaves), default=0)
+        # Short paths are filled up with test 0, which every row passes.
+        numbers: dict[Check | None, int] = {None: 0}
+        self._paths = np.zeros((len(model.leaves), depth), np.int32)
+        for path, leaf in zip(self._paths, model.leaves, strict=True):
+            path[: len(leaf.tests)] = [numbers.setdefault(t, len(numbers)) for t in leaf.tests]
+        tests = [(place[t.feature], t.cut, t.below, t.if_null) for t in numbers if t]
+        self._tests = list(map(np.array, zip((0, -math.inf, False, True), *tests, strict=True)))
+        self._values = np.array([leaf.value for leaf in model.leaves])
+
+    def margins(self, values: np.ndarray) -> np.ndarray:
+        """Leaves are added one by one, so that a row's margin doesn't depend on its batch."""
+        margins = np.zeros(values.shape[1])
+        for start in range(0, len(self._paths), LEAVES_AT_ONCE):
+            some = slice(start, start + LEAVES_AT_ONCE)
+            used, paths = np.unique(self._paths[some], return_inverse=True)
+            places, cuts, below, if_null = (field[used, None] for field in self._tests)
+            tested = values[places[:, 0]]
+            passed = np.where(np.isnan(tested), if_null, (tested < cuts) == below)
+            for value, reached in zip(self._values[some], passed[paths].all(axis=1), strict=True):
+                margins += value * reached
+        return margins
+
+
 def by_input(inputs: pa.Array, width: int) -> np.ndarray:
     """A batch of input arrays as a matrix with one row per input; nulls become NaN."""
     values = inputs.flatten().to_numpy(zero_copy_only=False)

@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for each expression slows down plans with hundreds of columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Over TCP, delayed acknowledgements hold up every short Python task, and boosting has many.
+    "spark.python.unix.domain.socket.enabled": "true",
     # The streams keep one state row per applicant, which belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
