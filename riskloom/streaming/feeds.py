@@ -59,7 +59,8 @@ def consume(
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        with cached(rows) as kept:
+        # Spark 4.1 can't cache a batch that has a sort order. Coalescing forgets the order.
+        with cached(rows.coalesce(max(1, rows.rdd.getNumPartitions()))) as kept:
             kept.count()
             handle(kept, Batch(name, number))
 
