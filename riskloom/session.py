@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import os
 import threading
 import zipfile
 from collections.abc import Mapping
@@ -21,13 +22,14 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for each expression slows down plans with hundreds of columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Over TCP, delayed acknowledgements hold up every short Python task, and boosting has many.
-    "spark.python.unix.domain.socket.enabled": "true",
     # The streams keep one state row per applicant, which belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
+# Boosting has many short Python tasks, which answer sooner over Unix sockets than over TCP. On a
+# cluster, a container's temporary folder can be too long a path for a socket.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
 
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
@@ -40,6 +42,8 @@ def build_session(
     builder = SparkSession.builder.appName("riskloom")
     if master:
         builder = builder.master(master)
+        if master.partition("[")[0] == "local":
+            builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
