@@ -160,9 +160,7 @@ def _find_links(vectors: DataFrame, settings: LatticeSettings) -> DataFrame:
         f"vec_id long, copies long, embedding {vector_type}, cells array<long>",
     )
     hashed = materialize(hashed, "lattice-cells")
-    entries = hashed.select("vec_id", F.explode("cells").alias("group"))
-    shared = materialize(entries.groupBy("group").count().where("count > 1"), "shared-cells")
-    members = materialize(look_up(entries, shared, "group").where("count > 1"), "cell-members")
+    members = _cell_members(hashed)
     tiles = materialize(assign_tiles(members, "vec_id", F.lit(1 / settings.block_rows)), "tiles")
     earlier = F.filter("cells", lambda cell: cell < F.col("group"))
     rows = hashed.join(join_side(tiles.drop("n_blocks")), "vec_id").withColumn("cells", earlier)
@@ -171,6 +169,22 @@ def _find_links(vectors: DataFrame, settings: LatticeSettings) -> DataFrame:
     return materialize(found.groupBy("a", "b").agg(F.sum("n").alias("n")), "vector-links")
 
 
+def _cell_members(hashed: DataFrame) -> DataFrame:
+    """Rows (``group``, ``vec_id``, ``count``) for the cells in which a pair can count.
+
+    Near copies share dozens of cells, and their vectors should not travel to each. Of cells with
+    the very same members, told by a 128-bit digest of their ids, only the least is needed.
+    """
+    entries = hashed.select("vec_id", F.explode("cells").alias("group"))
+    shared = materialize(entries.groupBy("group").count().where("count > 1"), "shared-cells")
+    entries = materialize(look_up(entries, shared, "group").where("count > 1"), "shared-entries")
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "vec_id")) for half in range(2)))
+    cells = entries.groupBy("group", "count").agg(digest.alias("digest"))
+    needed = cells.groupBy("digest", "count").agg(F.min("group").alias("group")).drop("digest")
+    members = look_up(entries.drop("count"), materialize(needed, "needed-cells"), "group")
+    return materialize(members.where("count > 1"), "cell-members")
+
+
 def _hash_vectors(rows: pa.RecordBatch, settings: LatticeSettings) -> Sequence:
     lengths = pc.list_value_length(rows["embedding"]).to_numpy()
     cells = np.empty((len(rows), settings.tables * (settings.probes + 1)), np.int64)
