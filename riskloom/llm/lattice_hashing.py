@@ -3,7 +3,8 @@
 Each table projects the unit vectors at random onto a few blocks of eight dimensions, and rounds
 every block to the nearest point of E8, whose cells are far rounder than cubes. A vector enters its
 own cell and the neighbouring cells that it lies closest to. Vectors that share a cell are compared
-by their exact cosine, and a pair counts only in the least cell that it shares.
+by their exact cosine, and a pair counts only in the least cell that it shares. The core of a crowd
+of near copies is linked by a bound on its angles, so its pairs need no comparing.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from riskloom.llm.batches import map_slices
 from riskloom.llm.components import with_components
 from riskloom.llm.tables import join_side, look_up, materialize
 from riskloom.llm.tiles import assign_tiles, first_reachable, map_tiles
+from riskloom.llm.vector_cores import core_links, find_cores, with_main_core
 
 HASHED_AT_ONCE = 128
 CELLS_AT_ONCE = 2048
@@ -161,11 +163,17 @@ def _find_links(vectors: DataFrame, settings: LatticeSettings) -> DataFrame:
     )
     hashed = materialize(hashed, "lattice-cells")
     members = _cell_members(hashed)
-    tiles = materialize(assign_tiles(members, "vec_id", F.lit(1 / settings.block_rows)), "tiles")
-    earlier = F.filter("cells", lambda cell: cell < F.col("group"))
-    rows = hashed.join(join_side(tiles.drop("n_blocks")), "vec_id").withColumn("cells", earlier)
+    crowded = members.where(F.col("count") > settings.block_rows)
+    cores = find_cores(hashed, crowded, settings.min_cosine)
+    load, is_passive = F.lit(1 / settings.block_rows), F.col("in_main_core")
+    tiles = assign_tiles(with_main_core(members, cores), "vec_id", load, is_passive)
+    tiles = materialize(tiles.drop("n_blocks"), "tiles")
+    # A core is named after a cell of its members, and their pairs have been counted there.
+    earlier = F.filter("cells", lambda cell: (cell < F.col("group")) | (cell == F.col("core")))
+    rows = look_up(hashed, cores, "vec_id").join(join_side(tiles), "vec_id")
     kernel = partial(_compare, min_cosine=settings.min_cosine)
-    found = map_tiles(rows, "vec_id", kernel, "a long, b long, n long")
+    found = map_tiles(rows.withColumn("cells", earlier), "vec_id", kernel, "a long, b long, n long")
+    found = found.unionByName(core_links(hashed, cores))
     return materialize(found.groupBy("a", "b").agg(F.sum("n").alias("n")), "vector-links")
 
 

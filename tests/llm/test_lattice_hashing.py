@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from riskloom.llm import lattice_hashing
 from riskloom.llm.lattice_hashing import (
     ROOTS,
     LatticeSettings,
@@ -20,6 +21,18 @@ def unit(vectors):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def assert_links_of_all_pairs(spark, ids, vectors, labels, block_rows):
+    table = pa.table({"vec_id": ids, "embedding": [*vectors], "label": labels})
+    rows = spark.createDataFrame(with_clashing_columns(table))
+    found = by_key(embedding_components(rows, LatticeSettings(block_rows=block_rows)), "vec_id")
+
+    exact = unit(vectors.astype(float))
+    linked = (exact @ exact.T >= 0.98) & (labels[:, None] == labels)
+    least = components(ids, ids[np.argwhere(linked)])
+    for vec_id, n_links in zip(ids, linked.sum(axis=1) - 1, strict=True):
+        assert found[vec_id][1:] == (n_links, least[vec_id], least[vec_id] == vec_id)
+
+
 def test_no_neighbouring_lattice_point_is_nearer():
     points = np.random.default_rng(0).normal(0, 3, (2000, 8))
     centres = nearest_e8(points)
@@ -45,15 +58,32 @@ def test_links_agree_with_comparing_all_pairs(spark, block_rows):
     vectors = random.standard_normal((40, 64))[cluster] + random.normal(0, 0.135, (300, 64))
     vectors = np.concatenate([vectors, vectors[[0] * 30 + [200] * 3]]).astype(np.float32)
     labels, ids = (random.random(len(vectors)) < 0.2).astype(int), random.permutation(len(vectors))
-    table = pa.table({"vec_id": ids, "embedding": [*vectors], "label": labels})
-    rows = spark.createDataFrame(with_clashing_columns(table))
-    found = by_key(embedding_components(rows, LatticeSettings(block_rows=block_rows)), "vec_id")
+    assert_links_of_all_pairs(spark, ids, vectors, labels, block_rows)
 
-    exact = unit(vectors.astype(float))
-    linked = (exact @ exact.T >= 0.98) & (labels[:, None] == labels)
-    least = components(ids, ids[np.argwhere(linked)])
-    for vec_id, n_links in zip(ids, linked.sum(axis=1) - 1, strict=True):
-        assert found[vec_id][1:] == (n_links, least[vec_id], least[vec_id] == vec_id)
+
+def test_cores_and_the_vectors_around_them_keep_all_their_links(spark, no_broadcasts):
+    random = np.random.default_rng(2)
+    spread = random.choice([0.02, 0.1, 0.16], (240, 1), p=[0.6, 0.3, 0.1])
+    vectors = random.standard_normal((2, 64))[np.arange(240) % 2]
+    vectors = vectors + spread * random.standard_normal((240, 64))
+    vectors = np.concatenate([vectors, vectors[:20]])
+    labels, ids = (random.random(260) < 0.1).astype(int), random.permutation(260)
+    assert_links_of_all_pairs(spark, ids, vectors, labels, block_rows=25)
+
+
+def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    n_tiled, map_tiles = [], lattice_hashing.map_tiles
+
+    def count_and_map(rows, *arguments):
+        n_tiled.append(rows.count())
+        return map_tiles(rows, *arguments)
+
+    monkeypatch.setattr(lattice_hashing, "map_tiles", count_and_map)
+    near_copy = "transform(sequence(1, 64), n -> 1e200 * (sin(n) + hash(id, n) / 4e10))"
+    rows = spark.range(20_000).selectExpr("id AS vec_id", f"{near_copy} AS embedding", "1 AS label")
+    found = embedding_components(rows).groupBy("n_links", "component_id").count()
+    assert found.collect() == [(19_999, 0, 20_000)]
+    assert n_tiled == [0]
 
 
 def test_odd_vectors_link_with_nothing(spark, no_broadcasts):
