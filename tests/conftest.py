@@ -19,7 +19,8 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return build_session("local[*]", settings)
+    # As on a cluster, a task that fails gets another attempt.
+    return build_session("local[*,2]", settings)
 
 
 @pytest.fixture(scope="session")
