@@ -1,12 +1,13 @@
 """Reducing many rows per key to one: a row count, numeric statistics and category rates.
 
 All of them come from a single aggregation. Its partial results are combined before the shuffle, so
-a key with very many rows costs no more to move than any other.
+a key with very many rows costs no more to move than any other. Only a category with many levels is
+counted apart, by key and level, so that no row is tested against each of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructField
 from riskloom.functions.columns import numeric_columns
 from riskloom.functions.naming import distinct_names, slug
 from riskloom.functions.sqltext import array_of, identifier, text, text_array
-from riskloom.operators.joins import attach
+from riskloom.operators.joins import attach, left_join_all
 from riskloom.operators.reshape import elements, text_cells
 from riskloom.runtime import checkpoint, collect_bounded
 from riskloom.sources.schemas import ID_COLUMNS
@@ -34,6 +35,8 @@ STATISTICS = {
 # wide. Beyond this limit, which the session setting overrides, a job fails; it never drops a level.
 MAX_RATE_COLUMNS = 5_000
 RATE_COLUMNS_SETTING = "spark.riskloom.maxRateColumns"
+# Up to about this many levels, testing each row per level costs less than another scan and a join.
+MAX_INLINE_LEVELS = 100
 
 
 def roll_up(
@@ -57,10 +60,19 @@ def roll_up(
     columns = [F.count_if(test).alias(f"{prefix}_{name}") for name, test in counts.items()]
     for name in numeric_columns(rows, exclude=(key, *ID_COLUMNS)):
         columns += [_statistic(rows.schema[name], prefix, statistic) for statistic in statistics]
+    rows, apart, rate_names = rows.where(F.col(key).isNotNull()), [], []
+    n_summaries = len(columns)
     for name, kept in (levels or {}).items():
-        labels = distinct_names(map(slug, kept))
-        columns += [_rate(name, prefix, *pair) for pair in zip(kept, labels, strict=True)]
-    return rows.where(F.col(key).isNotNull()).groupBy(key).agg(*columns)
+        rate_names += _rate_names(prefix, name, kept)
+        if len(kept) <= MAX_INLINE_LEVELS:
+            columns += _inline_rates(prefix, name, kept)
+        else:
+            apart.append(_tallied_rates(rows, key, prefix, name, kept))
+    rolled_up = rows.groupBy(key).agg(*columns)
+    if not apart:
+        return rolled_up
+    in_order = rolled_up.columns[: 1 + n_summaries] + rate_names
+    return left_join_all(rolled_up, apart, key).select(*map(identifier, in_order))
 
 
 def feature_rows(rolled_up: DataFrame, key: str) -> DataFrame:
@@ -129,8 +141,36 @@ def _statistic(field: StructField, prefix: str, statistic: str) -> Column:
     return value.alias(name, metadata={"feature": feature, "level": field.metadata["level"]})
 
 
-def _rate(column: str, prefix: str, level: str, label: str) -> Column:
+def _inline_rates(prefix: str, column: str, levels: Sequence[str]) -> list[Column]:
     quoted = identifier(column)
-    share = F.expr(f"try_divide(count_if({quoted} = {text(level)}), count({quoted}))")
-    metadata = {"feature": f"{prefix}_{column}_rate", "level": level}
-    return share.alias(f"{prefix}_{column}_{label}_rate", metadata=metadata)
+    return _rates(prefix, column, levels, lambda x: f"count_if({quoted} = {x})", f"count({quoted})")
+
+
+def _tallied_rates(
+    rows: DataFrame, key: str, prefix: str, column: str, levels: Sequence[str]
+) -> DataFrame:
+    """Other levels are counted together, so a key's tally has at most an entry per kept level."""
+    value = F.col(identifier(column))
+    level = F.when(value.isin(*levels), value).alias("level")
+    counts = rows.where(value.isNotNull()).groupBy(key, level).agg(F.count("*").alias("n"))
+    entries = F.collect_list(F.when(F.col("level").isNotNull(), F.struct("level", "n")))
+    tally = F.map_from_entries(entries).alias("tally"), F.sum("n").alias("n_all")
+    rates = _rates(prefix, column, levels, lambda x: f"nvl(try_element_at(tally, {x}), 0)", "n_all")
+    return counts.groupBy(key).agg(*tally).select(key, *rates)
+
+
+def _rates(
+    prefix: str, column: str, levels: Sequence[str], count_of: Callable[[str], str], n_all: str
+) -> list[Column]:
+    """``count_of`` turns a level's SQL literal into the SQL that counts it among ``n_all``."""
+    feature = f"{prefix}_{column}_rate"
+    return [
+        F.expr(f"try_divide({count_of(text(level))}, {n_all})").alias(
+            name, metadata={"feature": feature, "level": level}
+        )
+        for level, name in zip(levels, _rate_names(prefix, column, levels), strict=True)
+    ]
+
+
+def _rate_names(prefix: str, column: str, levels: Sequence[str]) -> list[str]:
+    return [f"{prefix}_{column}_{label}_rate" for label in distinct_names(map(slug, levels))]

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.operators import rollup
 from riskloom.operators.cleaning import NO_DATE, Ratio, add_ratios, clean_form
 from riskloom.operators.history import rank_request_levels, roll_up_payments
 from riskloom.operators.joins import attach
@@ -180,3 +181,20 @@ def test_the_limit_on_rate_columns_can_be_raised(spark):
         observed_levels(rows, ["kind"])
     with session_setting(spark, "spark.riskloom.maxRateColumns", "6000"):
         assert len(observed_levels(rows, ["kind"])["kind"]) == 5001
+
+
+def test_rates_of_many_levels_are_counted_apart_with_the_same_result(spark, monkeypatch):
+    many = [f"code {n}" for n in range(rollup.MAX_INLINE_LEVELS)] + ["it's", ""]
+    kinds = {1: ["code 7", "code 7", "it's", "unlisted", None], 2: [None], 3: ["unlisted"], 4: [""]}
+    records = [(n, 1.0, kind, "a") for n, own in {**kinds, None: many}.items() for kind in own]
+    rows = small_frame(spark, records, f"{HISTORY}, level string")
+    levels = {"kind": many, "level": ["a", "b"]}
+    apart = roll_up(rows, "id", "h", levels=levels)
+    found = by_key(apart, "id")
+    rates = {n: (row.h_count, row.h_kind_code_7_rate) for n, row in found.items()}
+    assert rates == {1: (5, 0.5), 2: (1, None), 3: (1, 0), 4: (1, 0)}
+
+    monkeypatch.setattr(rollup, "MAX_INLINE_LEVELS", len(many))
+    inline = roll_up(rows, "id", "h", levels=levels)
+    assert "Join" in physical_plan(apart) and "Join" not in physical_plan(inline)
+    assert (inline.schema, by_key(inline, "id")) == (apart.schema, found)
