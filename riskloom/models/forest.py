@@ -106,6 +106,8 @@ def fit_forest(
             minInstancesPerNode=settings.min_leaf_rows,
             featureSubsetStrategy=str(settings.inputs_per_split),
             weightCol="weight",
+            # Each row remembers its nodes, instead of descending every tree again for each level.
+            cacheNodeIds=True,
             seed=seed,
         )
         for settings in candidates
