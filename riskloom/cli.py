@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -44,6 +45,7 @@ _OPTIONS = {
     "feeds": ("--feeds", {"nargs": "+", "help": "the history feeds to load"}),
     "single_line": ("--single-line", {"nargs": "+", "help": "feeds without line breaks in fields"}),
     "bundle_path": ("--bundle", {"help": "a table of exported model bundles"}),
+    "model_path": ("--model", {"help": "a SentencePiece model file"}),
     "threshold": ("--threshold", {"type": float, "help": "the probability from which to flag"}),
     "seed": ("--seed", {"type": int, "help": "the seed of the shuffle"}),
     "pace": (
@@ -53,11 +55,11 @@ _OPTIONS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that take ``(spark, data_dir)``, by name."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
@@ -65,10 +67,12 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="riskloom", description=__doc__)
+def build_parser(
+    program: str = "riskloom", modules: Sequence[ModuleType] = _JOB_MODULES
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -87,8 +91,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    arguments = vars((parser or build_parser()).parse_args(argv))
     job, save, show = (arguments.pop(name) for name in ("job", "save", "show"))
     spark = build_session()
     result = job(spark, **arguments)
