@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import map_slices, run_bounds
 from riskloom.llm.expressions import lower_ascii, text_or_empty, words
-from riskloom.llm.tables import materialize
+from riskloom.llm.tables import look_up, materialize
 from riskloom.llm.vocabulary import Vocabulary
 
 END = ""
 PSEUDO_COUNT = 0.5
 MAX_KEY_BYTES = 64
 LATTICE_BYTES = 1 << 17
+# Rows that agree in these columns are added up together. The version is a hash of the text.
+DOCUMENT = ("doc_id", "held_out", "version")
 
 # Stands between words that are spelled one character per byte, so it is in no piece.
 _SEPARATOR = "\u0100"
@@ -46,19 +48,19 @@ def score_documents(
     ``base_score`` is the same under whole-word counts with half a count added to each. There are
     ``n_tokens``, of which ``n_known`` are among the ``train_tokens``.
 
-    A null text is empty and has only the end. Rows that agree in id, text and ``held_out`` count
-    each time in training and give one result row. Other columns are ignored. Without training
-    rows, the vocabulary's scores stand. Up to ``max_frequent_words`` are looked up in place; the
-    rest are too rare to crowd a task and take a join.
+    A null text is empty and has only the end. Every row has a result row, also without an id, and
+    a repeated one counts each time in training. Other columns are ignored. Without training rows,
+    the vocabulary's scores stand. Up to ``max_frequent_words`` are looked up in place; the rest are
+    too rare to crowd a task and take a join.
     """
     text = text_or_empty()
-    tokens = docs.select(
+    rows = docs.select(
         F.col("doc_id").cast("long"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
-        F.hash(text).alias("version"),
+        F.xxhash64(text).alias("version"),
         text.alias("text"),
     )
-    tokens = tokens.withColumn("word", F.explode(F.array_append(words(F.col("text")), END)))
+    tokens = rows.withColumn("word", F.explode(F.array_append(words(F.col("text")), END)))
     tokens = tokens.withColumn("word", lower_ascii(F.col("word"))).drop("text")
     counts = F.count("*").alias("n_all"), F.count_if(~F.col("held_out")).alias("n_train")
     counted = materialize(tokens.groupBy("word").agg(*counts), "word-counts")
@@ -71,7 +73,7 @@ def score_documents(
 
     n_tokens = F.expr("n_tokens div n_ends")
     denominator = math.log10(n_train + PSEUDO_COUNT * (n_distinct + 1))
-    return sums.select(
+    return _for_each_row(rows, sums).select(
         "doc_id",
         "held_out",
         n_tokens.alias("n_tokens"),
@@ -221,7 +223,6 @@ def _lexicon(counted: DataFrame, model: SubwordModel) -> DataFrame:
 
 def _sum_by_document(tokens: DataFrame, lexicon: DataFrame, frequent_from: int) -> DataFrame:
     """Frequent words collapse into one row per document before the rare ones are shuffled."""
-    document = ["doc_id", "held_out", "version"]
     terms = {
         "n_tokens": F.col("n_train").isNotNull().cast("long"),
         "n_ends": (F.col("n_train").isNotNull() & (F.col("key") == END)).cast("long"),
@@ -234,11 +235,20 @@ def _sum_by_document(tokens: DataFrame, lexicon: DataFrame, frequent_from: int)
     looked_up = tokens.withColumn("key", _key()).join(frequent, "key", "left")
     rare_key = F.when(F.col("n_train").isNull(), F.col("key")).alias("rare_key")
     sums = [F.sum(term).alias(name) for name, term in terms.items()]
-    partial = looked_up.groupBy(*document, rare_key).agg(F.count("*").alias("uses"), *sums)
+    partial = looked_up.groupBy(*DOCUMENT, rare_key).agg(F.count("*").alias("uses"), *sums)
     partial = materialize(partial.withColumnRenamed("rare_key", "key"), "document-words")
 
-    rare = partial.select(*document, "key", "uses").join(lexicon.where(~is_frequent), "key")
+    rare = partial.select(*DOCUMENT, "key", "uses").join(lexicon.where(~is_frequent), "key")
     weighted = [(term * F.col("uses")).alias(name) for name, term in terms.items()]
-    parts = partial.where("key IS NULL").select(*document, *terms)
-    parts = parts.unionByName(rare.select(*document, *weighted))
-    return parts.groupBy(*document).agg(*(F.sum(name).alias(name) for name in terms))
+    parts = partial.where("key IS NULL").select(*DOCUMENT, *terms)
+    parts = parts.unionByName(rare.select(*DOCUMENT, *weighted))
+    totals = parts.groupBy(*DOCUMENT).agg(*(F.sum(name).alias(name) for name in terms))
+    return materialize(totals, "document-sums")
+
+
+def _for_each_row(rows: DataFrame, sums: DataFrame) -> DataFrame:
+    """A document's sums once for each of its rows, which are read again only if some repeat."""
+    if sums.where("n_ends > 1").isEmpty():
+        return sums
+    key = F.concat_ws(" ", *DOCUMENT).alias("key")
+    return look_up(rows.select(key), sums.select("*", key), "key", F.length("key"))

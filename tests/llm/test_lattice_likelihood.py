@@ -63,13 +63,22 @@ def test_score_sums_over_all_segmentations(spark, max_frequent_words):
     unseen = [(10, "babab ab é🙂"), (11, "")]
     docs = with_ids(spark, training + unseen)
     scored = score_documents(docs, UNIGRAM, F.col("doc_id") >= 10, 1, max_frequent_words)
-    found, weights = by_key(scored, "doc_id"), refitted([text for _, text in training])
+    assert scored.count() == len(training + unseen)
+    found, weights = by_key(scored.distinct(), "doc_id"), refitted([text for _, text in training])
     for doc_id, text in training + unseen:
         assert found[doc_id].score == pytest.approx(log10_probability(text, weights))
     assert found[1][1:5] == (False, 5, 5, 14)
     assert found[10][1:5] == (True, 4, 2, 14)
 
 
+def test_every_row_is_scored_even_if_its_id_repeats_or_is_null(spark, no_broadcasts):
+    rows = [*[(1, "ab a")] * 300, (1, "b"), (None, "ab a"), (None, "b"), (None, "b"), (2, None)]
+    scored = score_documents(with_ids(spark, rows), UNIGRAM, F.lit(False), refits=0).collect()
+    weights = piece_log_probabilities(UNIGRAM)
+    expected = [(n, round(log10_probability(text or "", weights), 6)) for n, text in rows]
+    assert Counter((row.doc_id, round(row.score, 6)) for row in scored) == Counter(expected)
+
+
 def test_a_very_long_word_does_not_underflow():
     model = SubwordModel(UNIGRAM)
     expected = model.weights[UNIGRAM.ids[" "]] + 5000 * model.weights[UNIGRAM.ids["b"]]
