@@ -13,13 +13,14 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.sqltext import array_of, identifier, number
 from riskloom.llm.expressions import count_matches, once, texts_of, words
 from riskloom.llm.tables import materialize
 from riskloom.runtime import cached, fresh_folder
+from riskloom.sources.store import Store
 
 FIT_PARTITIONS = 4
 LOTS = 1 << 40
@@ -50,6 +51,23 @@ class RuleModel:
         terms = [f"IF({rule}, {number(weight)}, 0D)" for rule, weight in self.weights.items()]
         return 1 / (1 + F.exp(-F.expr(" + ".join([number(self.intercept), *terms]))))
 
+    def score(self, docs: DataFrame) -> DataFrame:
+        """``doc_id`` and ``score`` for each row of a table or a stream, without a shuffle."""
+        return text_statistics(docs).select("doc_id", self.probability().alias("score"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the rules as readable JSON, as the newest version in ``folder``."""
+        content = {"intercept": self.intercept, "rules": list(self.weights.items())}
+        Store(spark, folder).document("quality_rules").write(content)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> RuleModel:
+        """The model that was last saved in ``folder``."""
+        content = Store(spark, folder).document("quality_rules").read()
+        if content is None:
+            raise FileNotFoundError(f"No quality rules are saved in {folder}")
+        return cls(content["intercept"], dict(content["rules"]))
+
 
 def text_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id`` and statistics of the whole text, for each row. None is null or NaN.

@@ -4,12 +4,20 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from riskloom.llm.jobs import quality_scores
-from riskloom.llm.rule_ensemble import RuleSettings, classify_quality, fit_rules, text_statistics
+from riskloom.llm.rule_ensemble import (
+    RuleModel,
+    RuleSettings,
+    classify_quality,
+    fit_rules,
+    text_statistics,
+)
 from riskloom.sources.catalog import Tables
+from tests.llm.brute_force import words
 from tests.llm.samples import with_ids
-from tests.support import as_pandas, load, pairwise_auc
+from tests.support import as_pandas, by_key, load, pairwise_auc
 
 
 def test_job_is_accurate_on_held_out_labels(spark, small_dir):
@@ -39,6 +47,24 @@ def test_odd_texts_have_finite_statistics(spark, corpus_dir, texts):
     assert len(statistics) == len(texts) and np.isfinite(statistics).all(axis=None)
 
 
+def test_saved_rules_score_documents_as_they_arrive(spark, texts, tmp_path):
+    folder, feed, output = (str(tmp_path / name) for name in ("model", "feed", "scores"))
+    with pytest.raises(FileNotFoundError):
+        RuleModel.load(spark, folder)
+    RuleModel(0.0, {}).save(spark, folder)
+    RuleModel(-1.0, {"`log_words` > 3D": 3.0}).save(spark, folder)
+
+    docs = with_ids(spark, texts.items())
+    docs.write.parquet(feed)
+    scores = RuleModel.load(spark, folder).score(spark.readStream.schema(docs.schema).parquet(feed))
+    writer = scores.writeStream.option("checkpointLocation", str(tmp_path / "progress"))
+    writer.trigger(availableNow=True).start(output).awaitTermination()
+
+    found = {n: row.score for n, row in by_key(spark.read.parquet(output), "doc_id").items()}
+    odds = {n: np.exp(2 if len(words(text)) >= 20 else -1) for n, text in texts.items()}
+    assert found == pytest.approx({n: value / (1 + value) for n, value in odds.items()})
+
+
 def test_one_class_gives_a_constant_and_repeated_rows_count_once(spark):
     docs = with_ids(spark, [(1, "fine"), (1, "fine"), (2, None), (None, "x")])
     labels = [(1, 1), (1, 1), (2, None), (3, 0), (None, 0)]
