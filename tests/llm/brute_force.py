@@ -44,7 +44,7 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     assignments = re.finditer(assign, text, re.IGNORECASE | re.ASCII)
     found = [
-        *(("assign", *m.span(2)) for m in assignments if len(m[2]) >= 12),
+        *(("assign", *m.span()) for m in assignments if len(m[2]) >= 12),
         *(("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18),
         *(("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16),
     ]
