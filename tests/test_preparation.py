@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from riskloom.models.stages import preparation_stages
 from riskloom.operators.preparation import fit_preparation, fit_preparations, pack
+from riskloom.operators.quantiles import series_quantiles
 from riskloom.runtime import small_frame
 from riskloom.sources.catalog import Tables
-from tests.support import by_key
+from tests.support import by_key, session_setting
 
 FORM = "sk_id_curr bigint, gappy double, full int, empty double, job string, car string"
 
@@ -79,3 +80,17 @@ def test_stages_work_in_a_saved_spark_ml_pipeline(spark, tiny_dir, tmp_path):
     assert original == reloaded
     assert {len(row.features) for row in reloaded.values()} == {len(names)}
     assert {"credit_term", "days_employed_anom"} <= set(names) and "target" not in names
+
+
+def test_quantiles_of_series_are_exact_over_many_batches(spark, small_slabs):
+    columns = ["randn(1)", "1 + rand(2) / 1e6", "double(id % 2)", "if(id % 3 = 0, -0D, id - 400D)"]
+    rows = spark.range(0, 600, 1, 2).selectExpr(*columns).toDF(*"abcd")
+
+    def series(batch):
+        return [np.empty(0), *(column.to_numpy() for column in batch.columns)]
+
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "25"):
+        found = by_key(series_quantiles(rows, series, {"median": 0.5, "top": 0.9}), "at")
+    assert found.keys() == {1, 2, 3, 4}
+    for at, values in enumerate(np.array(rows.collect()).T, start=1):
+        assert found[at][1:] == pytest.approx((600, *np.quantile(values, [0.5, 0.9])), rel=1e-14)
