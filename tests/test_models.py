@@ -14,6 +14,7 @@ from riskloom.models.base import Examples
 from riskloom.models.baseline import BASELINE_FEATURES, fit_baselines
 from riskloom.models.boosting import BoostSettings, fit_boosted
 from riskloom.models.families import BOOSTED, FOREST, LINEAR, family
+from riskloom.models.histograms import MAX_BINS, NO_FORK, ROOT, Block, Forks, Frontier
 from riskloom.models.linear import TIGHT_TOLERANCE, LinearSettings, fit_linear
 from riskloom.models.trees import LEAF_TABLE, Check, Leaf, TreeEnsemble
 from riskloom.operators.cleaning import NO_DATE
@@ -116,6 +117,31 @@ def test_a_rare_flag_among_many_rows_and_inputs_is_split_on(spark):
     assert np.argmax(model.gains()) == 0
 
 
+@pytest.mark.parametrize("depth", [0, 2, 8])
+def test_a_block_holds_equal_inputs_once_and_sums_each_input_exactly(depth):
+    random, n_rows = np.random.default_rng(3), 20_000
+    bins = np.uint8([random.integers(size, size=n_rows) for size in (2, 48, 1, 3, 48, 2)] * 2)
+    lots = random.integers(-(2**63), 2**63, n_rows).tolist()
+    block = Block.of([(lot, lot % 2, 1e6, bins[:, n].tobytes()) for n, lot in enumerate(lots)])
+    assert len(block.bins) == 6
+
+    n_nodes = 2 ** (depth + 1)
+    forks = Forks(random.choice([1, 10], n_nodes), np.uint8(random.integers(48, size=n_nodes)))
+    forks.inputs[0] = forks.inputs[2**depth :] = NO_FORK
+    nodes, rows = np.full(n_rows, ROOT), np.arange(n_rows)
+    for _ in range(depth):
+        nodes = 2 * nodes + (bins[forks.inputs[nodes], rows] > forks.last_left_bins[nodes])
+    gradients = block.gradients(random.normal(size=n_rows))
+    drawn = gradients * (block.lots < 2**63)
+    slots = (nodes - 2**depth) * MAX_BINS + bins
+    expected = [
+        [np.bincount(of_input, part, 2**depth * MAX_BINS) for of_input in slots]
+        for part in (drawn.real, drawn.imag)
+    ]
+    frontier = Frontier(forks, np.arange(2**depth, n_nodes), np.arange(12), 0, 0.5)
+    np.testing.assert_array_equal(block.sums(frontier, gradients).reshape(2, 12, -1), expected)
+
+
 def test_boosting_over_many_blocks_grows_the_same_trees(examples, monkeypatch):
     candidates = [
         BoostSettings(n_trees=7, wave_size=4),
