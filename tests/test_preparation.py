@@ -94,3 +94,14 @@ def test_quantiles_of_series_are_exact_over_many_batches(spark, small_slabs):
     assert found.keys() == {1, 2, 3, 4}
     for at, values in enumerate(np.array(rows.collect()).T, start=1):
         assert found[at][1:] == pytest.approx((600, *np.quantile(values, [0.5, 0.9])), rel=1e-14)
+
+
+@pytest.mark.parametrize("features", [None, ["gappy"], ["job"]])
+def test_a_feed_gives_exactly_the_prepared_inputs(spark, fitted, features):
+    rows = [(1, None, 8, 3.0, "unseen", None), (2, 0.1, None, None, "edge", "Y")] * 150
+    packed = pack(small_frame(spark, rows, FORM), only=features)
+    chosen = fitted.of_features(packed.numeric + packed.text)
+    for preparation in (chosen, chosen.unscaled()):
+        feed, table = preparation.feed(packed), preparation.add_inputs(packed).toArrow()
+        values = feed.values(*(table[name].combine_chunks() for name in feed.columns))
+        assert values.T.tolist() == table["inputs"].to_pylist()
