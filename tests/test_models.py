@@ -8,6 +8,7 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from riskloom.models import binning, boosting
 from riskloom.models.base import Examples
@@ -154,6 +155,20 @@ def test_boosting_over_many_blocks_grows_the_same_trees(examples, monkeypatch):
     assert fit_boosted(reshuffled, candidates, 42) == in_two_blocks
 
 
+def test_one_task_merges_small_histograms_and_nothing_stays_cached(spark, examples, monkeypatch):
+    n_tasks, reduce_by_key = [], RDD.reduceByKey
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def recording(rows, merge, n_partitions):
+        n_tasks.append(n_partitions)
+        return reduce_by_key(rows, merge, n_partitions)
+
+    monkeypatch.setattr(RDD, "reduceByKey", recording)
+    fit_boosted(examples, [BoostSettings(n_trees=4, max_depth=1, wave_size=2)], 42)
+    assert set(n_tasks) == {1}
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
 def test_boosting_rebuilds_lost_blocks(spark, examples, monkeypatch):
     candidates, add = [BoostSettings(n_trees=4, wave_size=1)], boosting._TrainingRows.add
     undisturbed = fit_boosted(examples, candidates, 42)
