@@ -169,6 +169,12 @@ def test_one_task_merges_small_histograms_and_nothing_stays_cached(spark, exampl
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
 
 
+def test_a_tuning_fold_is_not_cut_into_blocks_smaller_than_their_histograms(spark):
+    rows = spark.range(33_000).selectExpr("id sk_id_curr", "id % 2 target", "array(1D) inputs")
+    blocks = binning.binned_blocks(Examples.count(rows, ["one"]), [np.empty(0)], 1.0, 42)
+    assert blocks.getNumPartitions() == binning.MIN_BLOCKS
+
+
 def test_boosting_rebuilds_lost_blocks(spark, examples, monkeypatch):
     candidates, add = [BoostSettings(n_trees=4, wave_size=1)], boosting._TrainingRows.add
     undisturbed = fit_boosted(examples, candidates, 42)
