@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from dataclasses import replace
 from itertools import permutations
 
@@ -10,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark import RDD
 
-from riskloom.models import binning, boosting
+from riskloom.models import binning, boosting, trees
 from riskloom.models.base import Examples
 from riskloom.models.baseline import BASELINE_FEATURES, fit_baselines
 from riskloom.models.boosting import BoostSettings, fit_boosted
@@ -222,6 +223,17 @@ def test_tree_attributions_are_the_shapley_values(spark, n_rows):
         assert row.score == pytest.approx(1 / (1 + math.exp(-worth(row.inputs, names))))
 
 
+def test_scoring_does_not_copy_an_input_for_each_of_its_tests():
+    leaves = [Leaf(n, 1.0, (Check("a", n, True, False, 0.5),)) for n in range(100)]
+    arrays, values = trees._LeafArrays(TreeEnsemble(["a"], leaves)), np.arange(20_000.0)[None]
+    tracemalloc.start()
+    margins = arrays.margins(values)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    np.testing.assert_array_equal(margins, (99 - values[0]).clip(0))
+    assert peak < len(leaves) * values.nbytes / 2
+
+
 def test_a_test_with_a_null_field_is_skipped(spark):
     whole = Check("a", 1.0, True, False, 0.5)
     tests = [whole._asdict(), whole._replace(feature="b", cut=None)._asdict(), None]
