@@ -12,6 +12,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def as_pandas(frame: DataFrame) -> pd.DataFrame:
@@ -65,6 +66,10 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_in_largest_task(frame: DataFrame) -> int:
+    return as_pandas(frame.withColumn("task", F.spark_partition_id()))["task"].value_counts().max()
+
+
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a setting that is otherwise unset a value for the length of a ``with`` block."""

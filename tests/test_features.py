@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import rollup
+from riskloom.operators import joins, rollup
 from riskloom.operators.cleaning import NO_DATE, Ratio, add_ratios, clean_form
 from riskloom.operators.history import rank_request_levels, roll_up_payments
 from riskloom.operators.joins import attach
@@ -28,6 +28,7 @@ from tests.support import (
     in_parts,
     load,
     physical_plan,
+    rows_in_largest_task,
     session_setting,
 )
 
@@ -198,3 +199,23 @@ def test_rates_of_many_levels_are_counted_apart_with_the_same_result(spark, monk
     inline = roll_up(rows, "id", "h", levels=levels)
     assert "Join" in physical_plan(apart) and "Join" not in physical_plan(inline)
     assert (inline.schema, by_key(inline, "id")) == (apart.schema, found)
+
+
+@pytest.fixture
+def skewed_history(spark):
+    """One key with 300 rows, and 450 keys with two each."""
+    key = "if(id < 300, -1, id div 2) AS id"
+    return spark.range(1200).selectExpr(key, "id % 7 AS amount", "string(id % 5 % 3) AS kind")
+
+
+@pytest.mark.parametrize("hot_key_rows", [100, 10_000])
+def test_a_large_roll_up_is_spread_over_more_tasks(skewed_history, monkeypatch, hot_key_rows):
+    def rolled_up():
+        return roll_up(skewed_history, "id", "h", ("min", "mean", "sum"), {"kind": ["0", "1"]})
+
+    usual = rolled_up()
+    monkeypatch.setattr(joins, "TASK_CELLS", 500)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_key_rows)
+    spread = rolled_up()
+    assert (spread.schema, by_key(spread, "id")) == (usual.schema, by_key(usual, "id"))
+    assert rows_in_largest_task(spread) < 50
