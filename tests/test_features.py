@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from riskloom.operators import joins, rollup
 from riskloom.operators.cleaning import NO_DATE, Ratio, add_ratios, clean_form
 from riskloom.operators.history import rank_request_levels, roll_up_payments
-from riskloom.operators.joins import attach
-from riskloom.operators.matrix import AggregateCache, write_feature_matrix
+from riskloom.operators.joins import attach, look_up
+from riskloom.operators.matrix import AggregateCache, widen, write_feature_matrix
 from riskloom.operators.rollup import feature_rows, observed_levels, roll_up, top_levels
 from riskloom.plans import features
 from riskloom.runtime import small_frame
@@ -219,3 +219,21 @@ def test_a_large_roll_up_is_spread_over_more_tasks(skewed_history, monkeypatch,
     spread = rolled_up()
     assert (spread.schema, by_key(spread, "id")) == (usual.schema, by_key(usual, "id"))
     assert rows_in_largest_task(spread) < 50
+
+
+def test_levels_of_a_large_table_rank_the_same(skewed_history, monkeypatch):
+    usual = by_key(top_levels(skewed_history, "id", ["kind"], 3), "rank")
+    monkeypatch.setattr(joins, "TASK_CELLS", 2000)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
+    spread = by_key(top_levels(skewed_history, "id", ["kind"], 3), "rank")
+    assert [pytest.approx(tuple(usual[n])) for n in (1, 2, 3)] == [spread[n] for n in (1, 2, 3)]
+
+
+def test_a_large_join_is_spread_over_more_tasks(spark, monkeypatch):
+    rows = spark.range(600).toDF("sk_id_curr")
+    lookup = spark.range(400).selectExpr("id AS sk_id_curr", "id * 2 AS doubled")
+    expected = by_key(rows.join(lookup, "sk_id_curr", "left"), "sk_id_curr")
+    monkeypatch.setattr(joins, "TASK_CELLS", 75)
+    for joined in (widen(rows, [lookup]), look_up(rows, [lookup], "sk_id_curr")):
+        assert by_key(joined, "sk_id_curr") == expected
+        assert rows_in_largest_task(joined) < 50
