@@ -144,6 +144,24 @@ def test_a_block_holds_equal_inputs_once_and_sums_each_input_exactly(depth):
     np.testing.assert_array_equal(block.sums(frontier, gradients).reshape(2, 12, -1), expected)
 
 
+@pytest.mark.parametrize(("row_share", "n_passes"), [(1.0, 2), (0.9, 2), (0.4, 12)])
+def test_trees_that_forked_alike_share_a_pass_over_the_rows(monkeypatch, row_share, n_passes):
+    random, n_rows = np.random.default_rng(5), 3000
+    bins = random.integers(MAX_BINS, size=(n_rows, 5), dtype=np.uint8)
+    lots = random.integers(-(2**63), 2**63, n_rows).tolist()
+    block = Block.of([(lot, lot % 2, 1e6, bins[n].tobytes()) for n, lot in enumerate(lots)])
+    gradients, frontiers = block.gradients(random.normal(size=n_rows)), []
+    for n in range(12):
+        forks = Forks(np.array([NO_FORK, 0, NO_FORK, NO_FORK]), np.uint8([0, 20 + n % 2, 0, 0]))
+        inputs, salt = np.delete(np.arange(5), n % 5), int(random.integers(2**63))
+        frontiers.append(Frontier(forks, np.array([2, 3]), inputs, salt, row_share))
+    singly = [block.sums(frontier, gradients) for frontier in frontiers]
+    passes, nodes = [], Block.nodes
+    monkeypatch.setattr(Block, "nodes", lambda *given: passes.append(1) or nodes(*given))
+    np.testing.assert_array_equal(block.wave_sums(frontiers, gradients), singly)
+    assert len(passes) == n_passes
+
+
 def test_boosting_over_many_blocks_grows_the_same_trees(examples, monkeypatch):
     candidates = [
         BoostSettings(n_trees=7, wave_size=4),
