@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import tracemalloc
 from dataclasses import replace
 from itertools import permutations
@@ -194,6 +195,32 @@ def test_a_tuning_fold_is_not_cut_into_blocks_smaller_than_their_histograms(spar
     assert blocks.getNumPartitions() == binning.MIN_BLOCKS
 
 
+def test_fits_that_run_side_by_side_share_the_cores(spark, examples):
+    n_cores = spark.sparkContext.defaultParallelism
+    large = replace(examples, n_repaid=n_cores * binning.SMALL_BLOCK_ROWS)
+    alone, crowded = (
+        binning.binned_blocks(replace(large, n_fits=n_fits), [np.empty(0)] * len(NAMES), 1.0, 42)
+        for n_fits in (1, n_cores)
+    )
+    assert alone.getNumPartitions() == max(n_cores, binning.MIN_BLOCKS)
+    assert crowded.getNumPartitions() == binning.MIN_BLOCKS
+
+
+def test_blocks_meet_their_margins_straight_from_the_cache(spark):
+    blocks = spark.sparkContext.parallelize([[(1, 1, 1.0, b"a")]]).map(Block.of)
+    with boosting._TrainingRows(blocks, 1) as rows:
+        lineage = rows.whole().toDebugString().decode()
+        cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    steps = set(map(int, re.findall(r"PythonRDD\[(\d+)\]", lineage)))
+    assert len(steps) == 2 and steps <= cached
+
+
+@pytest.mark.parametrize("cuts", [[], [0.0], [-1.0, 0.5, math.inf], range(MAX_BINS - 1)])
+def test_a_value_is_binned_by_the_cuts_that_it_has_reached(cuts):
+    cuts, values = np.array(cuts, float), np.array([-np.inf, -1, -0.0, 0.5, 46, np.inf, np.nan])
+    assert binning._bins_of(values, cuts).tolist() == cuts.searchsorted(values, "right").tolist()
+
+
 def test_boosting_rebuilds_lost_blocks(spark, examples, monkeypatch):
     candidates, add = [BoostSettings(n_trees=4, wave_size=1)], boosting._TrainingRows.add
     undisturbed = fit_boosted(examples, candidates, 42)
