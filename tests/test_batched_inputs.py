@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
 from riskloom.models import training
-from riskloom.models.families import BOOSTED
+from riskloom.models.families import BOOSTED, FAMILIES, LINEAR
 from riskloom.models.trees import Check, Leaf, TreeEnsemble
 from riskloom.operators.preparation import fit_preparation, pack
 from tests.support import by_key, physical_plan
@@ -44,3 +46,15 @@ def test_boosted_candidates_are_scored_in_one_step(packed, preparation):
     singly = [by_key(scorer.score(packed), "sk_id_curr") for scorer in scorers]
     found = {key: row.scores for key, row in by_key(together, "sk_id_curr").items()}
     assert found == {key: [rows[key].score for rows in singly] for key in range(120)}
+
+
+def assert_batched_and_equal(found, expected):
+    assert "transform(" not in physical_plan(found) and "model_inputs" in physical_plan(found)
+    assert by_key(found, "sk_id_curr") == by_key(expected.select(found.columns), "sk_id_curr")
+
+
+def test_a_learner_gets_batched_inputs(packed, preparation, monkeypatch):
+    echo = replace(FAMILIES[LINEAR], fit=lambda examples, candidates, seed: [examples])
+    monkeypatch.setitem(FAMILIES, LINEAR, echo)
+    examples = training.fit_scorer(LINEAR, {}, preparation, packed, 42).model
+    assert_batched_and_equal(examples.balanced().drop("weight"), preparation.apply(packed))
