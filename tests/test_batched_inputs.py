@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 
 from riskloom.models import training
-from riskloom.models.families import BOOSTED, FAMILIES, LINEAR
+from riskloom.models.families import BOOSTED, FAMILIES, FOREST, LINEAR
 from riskloom.models.trees import Check, Leaf, TreeEnsemble
 from riskloom.operators.preparation import fit_preparation, pack
 from tests.support import by_key, physical_plan
@@ -58,3 +58,16 @@ def test_a_learner_gets_batched_inputs(packed, preparation, monkeypatch):
     monkeypatch.setitem(FAMILIES, LINEAR, echo)
     examples = training.fit_scorer(LINEAR, {}, preparation, packed, 42).model
     assert_batched_and_equal(examples.balanced().drop("weight"), preparation.apply(packed))
+
+
+@pytest.fixture(scope="module")
+def forests(packed, preparation):
+    candidates = [{"n_trees": 3, "max_depth": depth, "min_leaf_rows": 2} for depth in (1, 3)]
+    return training.fit_scorers(FOREST, candidates, preparation, packed, 42)
+
+
+def test_forest_candidates_are_scored_on_batched_inputs(packed, forests):
+    rows = forests[0].preparation.apply(packed)
+    rows = forests[1].model.score(forests[0].model.score(rows, "shallow"), "deep")
+    found = training._score_candidates(forests, packed).select("sk_id_curr", "scores")
+    assert_batched_and_equal(found, rows.selectExpr("*", "array(shallow, deep) AS scores"))
