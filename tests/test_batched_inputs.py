@@ -71,3 +71,9 @@ def test_forest_candidates_are_scored_on_batched_inputs(packed, forests):
     rows = forests[1].model.score(forests[0].model.score(rows, "shallow"), "deep")
     found = training._score_candidates(forests, packed).select("sk_id_curr", "scores")
     assert_batched_and_equal(found, rows.selectExpr("*", "array(shallow, deep) AS scores"))
+
+
+def test_a_forest_scores_batched_inputs(packed, forests):
+    scorer = forests[1]
+    expected = scorer.model.score(scorer.preparation.apply(packed), "score")
+    assert_batched_and_equal(scorer.score(packed), expected)
