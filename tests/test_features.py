@@ -13,7 +13,8 @@ from riskloom.operators import joins, rollup
 from riskloom.operators.cleaning import NO_DATE, Ratio, add_ratios, clean_form
 from riskloom.operators.history import rank_request_levels, roll_up_payments
 from riskloom.operators.joins import attach, look_up
-from riskloom.operators.matrix import AggregateCache, widen, write_feature_matrix
+from riskloom.operators.matrix import AggregateCache, widen, widen_packed, write_feature_matrix
+from riskloom.operators.preparation import pack_applications
 from riskloom.operators.rollup import feature_rows, observed_levels, roll_up, top_levels
 from riskloom.plans import features
 from riskloom.runtime import small_frame
@@ -237,3 +238,23 @@ def test_a_large_join_is_spread_over_more_tasks(spark, monkeypatch):
     for joined in (widen(rows, [lookup]), look_up(rows, [lookup], "sk_id_curr")):
         assert by_key(joined, "sk_id_curr") == expected
         assert rows_in_largest_task(joined) < 50
+
+
+@pytest.mark.parametrize("n_sides", [0, 2])
+def test_packing_before_the_join_gives_the_same_rows(spark, n_sides):
+    form = small_frame(
+        spark,
+        [(1, 0, NO_DATE, -9000, "XNA", "train"), (2, 1, -5, None, "F", "test")]
+        + [(3, 0, None, -1, None, "train")],
+        "sk_id_curr bigint, target int, days_employed int, days_birth int, code_gender string, "
+        "split string",
+    )
+    sides = [
+        small_frame(spark, [(1, 2, float("nan")), (9, 1, 1.0)], "sk_id_curr long, a int, b double"),
+        small_frame(spark, [(1, None, 0.5), (2, "x", None)], "sk_id_curr long, c string, d double"),
+    ][:n_sides]
+    found = widen_packed(form, sides, ["split"])
+    expected = pack_applications(widen(form, sides), ["split"])
+    assert (found.numeric, found.text) == (expected.numeric, expected.text)
+    assert found.rows.dtypes == expected.rows.dtypes
+    assert by_key(found.rows, "sk_id_curr") == by_key(expected.rows, "sk_id_curr")
