@@ -6,11 +6,12 @@ from dataclasses import replace
 
 import pytest
 
-from riskloom.models import training
+from riskloom.config import RunConfig
+from riskloom.models import lifecycle, training
 from riskloom.models.families import BOOSTED, FAMILIES, FOREST, LINEAR
 from riskloom.models.trees import Check, Leaf, TreeEnsemble
 from riskloom.operators.preparation import fit_preparation, pack
-from tests.support import by_key, physical_plan
+from tests.support import add_file, by_key, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +78,15 @@ def test_a_forest_scores_batched_inputs(packed, forests):
     scorer = forests[1]
     expected = scorer.model.score(scorer.preparation.apply(packed), "score")
     assert_batched_and_equal(scorer.score(packed), expected)
+
+
+def test_a_model_is_explained_on_batched_inputs(spark, applications, tmp_path, monkeypatch):
+    add_file(tmp_path, "application_train", applications.toArrow())
+    run = lifecycle.ModelRun(spark, str(tmp_path), config=RunConfig(history=()))
+    labelled, _, recipe = run.dataset()
+    scorer, stored = stump(fit_preparation(labelled), 5.0), []
+    run.bundles.save(scorer, recipe)
+    monkeypatch.setattr(lifecycle, "checkpoint", lambda rows: stored.append(rows) or rows)
+    run.explain(run.bundles.load())
+    test = scorer.preparation.apply(labelled).where("split = 'test'")
+    assert_batched_and_equal(*stored, scorer.model.attributions(test))
