@@ -5,12 +5,14 @@ from __future__ import annotations
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.config import RunConfig
-from riskloom.models import lifecycle, training
+from riskloom.models import binning, lifecycle, training
+from riskloom.models.base import Examples
 from riskloom.models.families import BOOSTED, FAMILIES, FOREST, LINEAR
 from riskloom.models.trees import Check, Leaf, TreeEnsemble
-from riskloom.operators.preparation import fit_preparation, pack
+from riskloom.operators.preparation import fit_preparation, fit_preparations, pack
 from tests.support import add_file, by_key, physical_plan
 
 
@@ -49,6 +51,33 @@ def test_boosted_candidates_are_scored_in_one_step(packed, preparation):
     assert found == {key: [rows[key].score for rows in singly] for key in range(120)}
 
 
+def test_the_cuts_of_all_folds_are_those_that_each_would_find(spark):
+    rows = spark.range(0, 900, 1, 2).selectExpr(
+        "id AS sk_id_curr",
+        "int(id % 10 > 6) AS target",
+        "if(id = 5, NULL, int(id % 3)) AS fold",
+        "if(id % 7 < 2, NULL, sin(id) * (1 + id % 3)) AS spread",
+        "if(id % 3 = 0, id, NULL) AS in_one_fold",
+        "array(-0D, 0D, double('inf'), double('-inf'), double('nan'))[id % 5] AS extreme",
+        "double(NULL) AS absent",
+        "1 AS constant",
+        "array('a', 'b')[id % 2] AS job",
+    )
+    folded, others = pack(rows, ["fold"]), {fold: F.col("fold") != fold for fold in range(3)}
+    preparations = fit_preparations(folded, others, scale=False)
+    found = binning.find_fold_cuts(folded, preparations)
+    for fold, fitted in preparations.items():
+        alone = Examples.count(fitted.apply(folded.where(others[fold])), fitted.names)
+        assert list(map(list, found[fold])) == list(map(list, binning.find_cuts(alone)))
+
+
+def test_out_of_fold_scoring_sketches_the_rows_once(packed, monkeypatch):
+    passes, sketch = [], binning.count_in_buckets
+    monkeypatch.setattr(binning, "count_in_buckets", lambda *of: passes.append(1) or sketch(*of))
+    scored = training.score_out_of_fold(packed, BOOSTED, {"n_trees": 2, "max_depth": 1}, 3, 42)
+    assert (len(by_key(scored, "sk_id_curr")), len(passes)) == (120, 1)
+
+
 def assert_batched_and_equal(found, expected):
     assert "transform(" not in physical_plan(found) and "model_inputs" in physical_plan(found)
     assert by_key(found, "sk_id_curr") == by_key(expected.select(found.columns), "sk_id_curr")
