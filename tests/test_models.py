@@ -7,10 +7,12 @@ import re
 import tracemalloc
 from dataclasses import replace
 from itertools import permutations
+from threading import Barrier
 
 import numpy as np
 import pytest
 from pyspark import RDD
+from pyspark.ml.classification import RandomForestClassifier
 
 from riskloom.models import binning, boosting, trees
 from riskloom.models.base import Examples
@@ -72,6 +74,24 @@ def test_model_ranks_new_rows_reloads_and_explains_itself(spark, examples, tmp_p
     assert not parts[:, -1].any() and model.gains()[-1] == 0
 
 
+def test_forests_grow_side_by_side_as_they_would_alone(examples, monkeypatch):
+    learner = family(FOREST)
+    candidates = [learner.settings(n_trees=3, max_depth=depth) for depth in (3, 1)]
+    alone = [learner.fit(examples, [settings], 42)[0] for settings in candidates]
+    all_started, fit = Barrier(len(candidates), timeout=10), RandomForestClassifier.fit
+
+    def fit_once_all_have_started(*given):
+        all_started.wait()
+        return fit(*given)
+
+    def scores(model):
+        return as_pandas(model.score(examples.rows, "score")).sort_values("sk_id_curr")["score"]
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", fit_once_all_have_started)
+    for found, expected in zip(learner.fit(examples, candidates, 42), alone, strict=True):
+        np.testing.assert_allclose(scores(found), scores(expected), rtol=1e-12)
+
+
 def test_boosting_matches_an_exhaustive_search(spark, examples):
     x, y = draw_rows(900, seed=1)
     weights, margins = np.where(y == 1, (y == 0).sum() / y.sum(), 1), np.zeros(len(y))
