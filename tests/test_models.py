@@ -11,7 +11,7 @@ from threading import Barrier
 
 import numpy as np
 import pytest
-from pyspark import RDD
+from pyspark import RDD, SparkContext
 from pyspark.ml.classification import RandomForestClassifier
 
 from riskloom.models import binning, boosting, trees
@@ -226,6 +226,16 @@ def test_fits_that_run_side_by_side_share_the_cores(spark, examples):
     assert crowded.getNumPartitions() == binning.MIN_BLOCKS
 
 
+@pytest.mark.parametrize(("rows_per_block", "n_tasks"), [(180, 4), (75, 4), (60, 8)])
+def test_many_blocks_keep_all_cores_equally_busy(examples, monkeypatch, rows_per_block, n_tasks):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    monkeypatch.setattr(binning, "BLOCK_CELLS", rows_per_block * len(NAMES))
+    blocks = binning.binned_blocks(examples, [np.empty(0)] * len(NAMES), 1.0, 42)
+    sizes = [len(block.lots) for block in blocks.collect()]
+    assert blocks.getNumPartitions() == n_tasks
+    assert (sum(sizes), max(sizes)) == (examples.n_rows, rows_per_block)
+
+
 def test_blocks_meet_their_margins_straight_from_the_cache(spark):
     blocks = spark.sparkContext.parallelize([[(1, 1, 1.0, b"a")]]).map(Block.of)
     with boosting._TrainingRows(blocks, 1) as rows:
