@@ -230,6 +230,20 @@ def test_levels_of_a_large_table_rank_the_same(skewed_history, monkeypatch):
     assert [pytest.approx(tuple(usual[n])) for n in (1, 2, 3)] == [spread[n] for n in (1, 2, 3)]
 
 
+def test_a_large_table_is_sorted_by_row_and_not_by_cell(spark, monkeypatch):
+    rows = [(1, "a", "x"), (1, "a", None), (1, "a", "y"), (1, "b", None), (2, None, "y")]
+    history = small_frame(spark, [*rows, (None, "b", "x")], "id int, size string, level string")
+    monkeypatch.setattr(joins, "TASK_CELLS", 50)
+    ranking = top_levels(history, "id", ["size", "level"], 2)
+    assert "Window" in physical_plan(ranking).partition("Generate")[2]
+    assert sorted(ranking.collect()) == [
+        ("level", 1, "y", 1.5, 2),
+        ("level", 2, "x", 0.5, 1),
+        ("size", 1, "a", 0.75, 3),
+        ("size", 2, "b", 0.25, 1),
+    ]
+
+
 def test_a_large_join_is_spread_over_more_tasks(spark, monkeypatch):
     rows = spark.range(600).toDF("sk_id_curr")
     lookup = spark.range(400).selectExpr("id AS sk_id_curr", "id * 2 AS doubled")
