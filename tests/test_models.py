@@ -22,13 +22,14 @@ from riskloom.models.families import BOOSTED, FOREST, LINEAR, family
 from riskloom.models.histograms import MAX_BINS, NO_FORK, ROOT, Block, Forks, Frontier
 from riskloom.models.linear import TIGHT_TOLERANCE, LinearSettings, fit_linear
 from riskloom.models.trees import LEAF_TABLE, Check, Leaf, TreeEnsemble
+from riskloom.operators.attributions import rank_inputs
 from riskloom.operators.cleaning import NO_DATE
 from riskloom.plans.explanation import linear_model_attributions
 from riskloom.plans.training import logistic_regression_fit
 from riskloom.runtime import small_frame
 from riskloom.sources.catalog import Tables
 from riskloom.sources.store import Store
-from tests.support import as_pandas, load, newton_logistic, pairwise_auc
+from tests.support import as_pandas, load, newton_logistic, pairwise_auc, physical_plan
 
 NAMES = ("steady", "a", "b", "noise", "constant")
 QUICK_SETTINGS = {
@@ -298,6 +299,18 @@ def test_tree_attributions_are_the_shapley_values(spark, n_rows):
         assert row.score == pytest.approx(1 / (1 + math.exp(-worth(row.inputs, names))))
 
 
+def test_inputs_are_named_only_after_their_attributions_are_summed(spark):
+    rows = [([1.0, 5.0, 0.0], [1.0, 0.0, 4.0]), ([3.0, 5.0, 2.0], [3.0, 0.0, -4.0])]
+    explained = small_frame(spark, rows, "inputs array<double>, attributions array<double>")
+    ranking = rank_inputs(explained, ["rising", "unused", "falling"])
+    assert "keys=[feature" not in physical_plan(ranking)
+    assert sorted(ranking.collect()) == [
+        (1, "falling", 4.0, -1.0, "down"),
+        (2, "rising", 2.0, 1.0, "up"),
+        (3, "unused", 0.0, 0.0, "up"),
+    ]
+
+
 def test_scoring_does_not_copy_an_input_for_each_of_its_tests():
     leaves = [Leaf(n, 1.0, (Check("a", n, True, False, 0.5),)) for n in range(100)]
     arrays, values = trees._LeafArrays(TreeEnsemble(["a"], leaves)), np.arange(20_000.0)[None]
